@@ -69,3 +69,8 @@ class TemporaryFolder(SharedPath):
     def remove(self) -> None:
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)
+
+
+def glob_as_regex(spark: SparkSession, glob: str) -> str:
+    """The regular expression that the file systems use for one step of a path pattern."""
+    return spark._jvm.org.apache.hadoop.fs.GlobPattern(glob).compiled().pattern()

@@ -36,6 +36,18 @@ def distinct_terms(text: Column) -> Column:
     return F.array_distinct(terms(text))
 
 
+def occurrences(text: Column, term: str) -> Column:
+    """How often one given term is among the terms of a text.
+
+    A word is sought directly, which is several times faster than splitting the text.
+    """
+    # Java looks behind by whole code points only if the pattern holds one beyond 16 bits.
+    word_char_before = rf"(?:{_WORD_CHAR}|{chr(0x10400)})"
+    as_word = F.regexp_count(text, F.lit(f"{term}(?!{_WORD_CHAR})(?<!{word_char_before}{term})"))
+    as_symbols = F.array_size(F.filter(terms(text), lambda found: found == F.lit(term)))
+    return F.when(is_word(F.lit(term)), as_word).otherwise(as_symbols)
+
+
 def words(text: Column) -> Column:
     """The words of a text in order, without the punctuation between them."""
     return F.regexp_extract_all(text, F.lit(_WORD), 0)

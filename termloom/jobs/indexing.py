@@ -32,13 +32,13 @@ def open_output(corpus: Corpus, output: str) -> OutputFolder:
 def export_counts(corpus: Corpus, output: str) -> DataFrame:
     """Write how often each term occurs in each document, as posting lines."""
     folder = open_output(corpus, output)
-    return _export(count_terms(tokenize(corpus)), "cnt", folder)
+    return _export(stage(count_terms(tokenize(corpus))), "cnt", folder)
 
 
 def export_term_frequencies(corpus: Corpus, output: str) -> DataFrame:
     """Write the log-scaled frequency of each term in each document, as posting lines."""
     folder = open_output(corpus, output)
-    return _export(term_frequency(count_terms(tokenize(corpus))), "tf", folder)
+    return _export(term_frequency(stage(count_terms(tokenize(corpus)))), "tf", folder)
 
 
 def export_tfidf(corpus: Corpus, output: str) -> DataFrame:
@@ -87,6 +87,6 @@ def report_input_files(files: DataFrame, output: str) -> DataFrame:
 
 
 def _export(postings: DataFrame, value: str, folder: OutputFolder) -> DataFrame:
-    stored = stage(postings.select("term", "doc_id", value))
-    folder.write_postings(stored, value)
-    return stored
+    rows = postings.select("term", "doc_id", value)
+    folder.write_postings(rows, value)
+    return rows

@@ -3,11 +3,14 @@
 import logging
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.weights import comparable
-from termloom.learning.vectors import HASHED_WIDTH, WordMatrix, as_features, dense, weighted_sum
+from termloom.learning.latent import place_documents
+from termloom.learning.vectors import WordMatrix, dense, weighted_sum
 from termloom.operators.indexing import term_frequency
 from termloom.plans.joins import Measured, join, measure
 from termloom.plans.ordering import top_k
@@ -17,7 +20,7 @@ from termloom.sources.sinks import OutputFolder
 
 log = logging.getLogger(__name__)
 
-_HASHED_ITERATIONS = 12
+_LATENT_ITERATIONS = 10
 _MAX_EXACT_ITERATIONS = 30
 
 
@@ -26,13 +29,13 @@ def cluster_documents(
 ) -> DataFrame:
     """Give each document with words a ``cluster_id`` and its ``similarity`` to the mean.
 
-    MLlib finds the clusters on hashed rows, which takes no shuffle per iteration. Iterations
-    on the true matrix follow until at most the share ``max_misplaced`` of documents is closer
-    to another cluster. The tables ``centres`` and ``documents`` are stored.
+    On sparse vectors k-means sticks close to where it starts, so it first runs on a few latent
+    dimensions. Iterations on the true matrix follow until at most the share ``max_misplaced``
+    of documents is closer to another cluster. ``centres`` and ``documents`` are stored.
     """
     folder = OutputFolder(corpus.texts.sparkSession, output)
     matrix = WordMatrix.of(corpus)
-    assignment = _hashed_clusters(matrix, n_clusters, seed)
+    assignment = _latent_clusters(matrix, n_clusters, seed)
     for _ in range(_MAX_EXACT_ITERATIONS):
         members = measure(assignment)
         centres = _centres(matrix, members, n_clusters)
@@ -57,18 +60,15 @@ def assign_clusters(counts: DataFrame, model: str) -> DataFrame:
     return closeness.select("doc_id", _nearest().alias("cluster_id"))
 
 
-def _hashed_clusters(matrix: WordMatrix, n_clusters: int, seed: int) -> DataFrame:
+def _latent_clusters(matrix: WordMatrix, n_clusters: int, seed: int) -> DataFrame:
     if not matrix.vocabulary.n_rows:
         return matrix.entries.select("doc_id", F.lit(0).alias("cluster_id"))
-    features = as_features(matrix.hashed(signed=False), HASHED_WIDTH)
-    kmeans = KMeans(
-        k=n_clusters,
-        distanceMeasure="cosine",
-        maxIter=_HASHED_ITERATIONS,
-        seed=seed,
-        predictionCol="cluster_id",
-    )
-    return kmeans.fit(features).transform(features).select("doc_id", "cluster_id")
+    # The first dimension is spent on the words that all documents share.
+    documents, _ = place_documents(matrix, n_clusters + 1, seed)
+    vectors = documents.rows.select("doc_id", array_to_vector("coordinates").alias("vector"))
+    features = Normalizer(inputCol="vector", outputCol="features").transform(vectors)
+    model = KMeans(k=n_clusters, maxIter=_LATENT_ITERATIONS, seed=seed).fit(features)
+    return model.transform(features).select("doc_id", F.col("prediction").alias("cluster_id"))
 
 
 def _centres(matrix: WordMatrix, members: Measured, n_clusters: int) -> Measured:

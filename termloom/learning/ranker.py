@@ -51,16 +51,12 @@ def describe_pairs(corpus: Corpus, queries: DataFrame, pairs: DataFrame) -> Data
     """
     terms = scoring.count_query_terms(queries)
     postings, lengths = bm25_postings(corpus, terms)
-    lookups = measure(join(pairs.select("query_id", "doc_id"), terms, "query_id"))
-    matches = (
-        join(postings, lookups, ["term", "doc_id"])
-        .groupBy("query_id", "doc_id")
-        .agg(
-            F.sum(F.col("repeats") * F.col("tfidf")).alias("score"),
-            F.sum(F.col("repeats") * F.col("bm25")).alias("bm25"),
-            F.count("*").alias("n_held"),
-            F.sqrt(F.sum(F.col("cnt") / F.col("length"))).alias("density"),
-        )
+    found = scoring.look_up(measure(pairs.select("query_id", "doc_id")), terms, postings)
+    matches = found.groupBy("query_id", "doc_id").agg(
+        F.sum(F.col("repeats") * F.col("tfidf")).alias("score"),
+        F.sum(F.col("repeats") * F.col("bm25")).alias("bm25"),
+        F.count("*").alias("n_held"),
+        F.sqrt(F.sum(F.col("cnt") / F.col("length"))).alias("density"),
     )
     query_sizes = terms.condense("query_id", F.count("*").alias("n_terms"))
     sized = join(join(pairs, lengths, "doc_id", "left"), query_sizes, "query_id", "left")

@@ -1,6 +1,6 @@
 """From text to counts, document frequencies and TF-IDF weights."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,6 +14,9 @@ from termloom.sources.corpus import Corpus
 
 Splitter = Callable[[Column], Column]
 
+# Up to this many scans for single terms cost less than one that splits the text.
+_MAX_TERM_SCANS = 6
+
 
 @dataclass(frozen=True)
 class Index:
@@ -34,7 +37,8 @@ class Index:
         """Every count with its term's statistics, ``tf`` and ``tfidf``.
 
         When the vocabulary is too large to broadcast, its commonest terms still are. They
-        account for most postings, so only the postings of rare terms are shuffled.
+        account for most postings, so only the postings of rare terms are shuffled, and that
+        just once: the result is always cheap to read again.
         """
         keys = [*self.scope, "term"]
         if self.vocabulary.small:
@@ -43,9 +47,8 @@ class Index:
             is_common = _commonest_terms(self.vocabulary.rows)
             common = measure(self.vocabulary.rows.where(is_common))
             rare_counts = join(self.counts, common, keys, "anti")
-            joined = join(self.counts, common, keys).unionByName(
-                join(rare_counts, self.vocabulary.where(~is_common), keys)
-            )
+            rare = stage(join(rare_counts, self.vocabulary.where(~is_common), keys))
+            joined = join(self.counts, common, keys).unionByName(rare)
         if "tf" not in joined.columns:
             joined = term_frequency(joined)
         return joined.withColumn("tfidf", F.col("idf") * F.col("tf"))
@@ -67,6 +70,17 @@ def count_terms(tokens: DataFrame) -> DataFrame:
     return tokens.groupBy(*scope, "term", "doc_id").agg(F.count("*").alias("cnt"))
 
 
+def count_given_terms(corpus: Corpus, terms: Iterable[str]) -> DataFrame:
+    """``count_terms`` for a few terms that are known when the job is planned."""
+    sought = sorted(set(terms))
+    if not 0 < len(sought) <= _MAX_TERM_SCANS:
+        return count_terms(tokenize(corpus).where(F.col("term").isin(sought)))
+    found = F.array(*(text.occurrences(F.col("text"), term) for term in sought))
+    per_term = F.explode(F.map_from_arrays(F.lit(sought), found)).alias("term", "cnt")
+    pieces = corpus.texts.select(*corpus.scope, "doc_id", per_term).where(F.col("cnt") > 0)
+    return pieces.groupBy(*corpus.scope, "term", "doc_id").agg(F.sum("cnt").alias("cnt"))
+
+
 def term_frequency(counts: DataFrame) -> DataFrame:
     """The counts with their log-scaled ``tf``."""
     return counts.withColumn("tf", weights.tf(F.col("cnt")))

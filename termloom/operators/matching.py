@@ -59,7 +59,8 @@ def phrase_search(corpus: Corpus, queries: DataFrame) -> DataFrame:
         "doc_id", "terms", F.posexplode_outer("terms").alias("start", "first")
     )
     if phrases.small:
-        spans = join(places, phrases.distinct("first", "length"), "first")
+        openings = phrases.distinct("first", "length")
+        spans = join(prefilter(places, phrases, "first"), openings, "first")
     else:
         spans = places.withColumn("length", F.explode(_distinct_lengths(phrases, F.col("length"))))
     complete = spans.where(F.col("start") + F.col("length") <= F.array_size("terms"))

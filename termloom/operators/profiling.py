@@ -29,25 +29,9 @@ def corpus_size(files: DataFrame) -> DataFrame:
 def shelf_profile(files: DataFrame) -> DataFrame:
     """Files, documents, tokens, terms and postings per shelf, and overall under a null shelf."""
     counts = stage(count_terms(tokenize(Corpus.from_table(files, "file_name", scope=["shelf"]))))
-    own_and_overall = F.explode(F.array("shelf", F.lit(None)))
-    files, counts = (rows.withColumn("shelf", own_and_overall) for rows in (files, counts))
-
-    file_figures = files.groupBy("shelf").agg(
-        F.count("*").alias("n_files"),
-        F.count_if(~text.has_terms(F.col("text"))).alias("n_empty_files"),
-        F.count_distinct("file_name").alias("n_docs"),
-    )
-    lengths = counts.groupBy("shelf", "doc_id").agg(F.sum("cnt").alias("length"))
-    token_figures = lengths.groupBy("shelf").agg(
-        F.sum("length").alias("n_tokens"), F.max("length").alias("max_doc_tokens")
-    )
-    frequencies = counts.groupBy("shelf", "term").agg(F.count_distinct("doc_id").alias("df"))
-    term_figures = frequencies.groupBy("shelf").agg(
-        F.count("*").alias("n_terms"), F.sum("df").alias("n_postings")
-    )
-    overall = files.sparkSession.range(1).select(F.lit(None).cast("string").alias("shelf"))
-    profile = _side_by_side("shelf", overall, file_figures, token_figures, term_figures)
-    return profile.select(*file_figures.columns, "n_tokens", "n_terms", "n_postings", "max_doc_tokens")
+    merged = counts.groupBy("term", "doc_id").agg(F.sum("cnt").alias("cnt"))
+    overall = _profile(files, stage(merged), by=[])
+    return _profile(files, counts, by=["shelf"]).unionByName(overall, allowMissingColumns=True)
 
 
 def posting_length_histogram(counts: DataFrame) -> DataFrame:
@@ -77,7 +61,7 @@ def vocabulary_growth(files: DataFrame) -> DataFrame:
     uses = stage(spread(dated).select("month_start", term).groupBy("month_start", "term").count())
     debuts = uses.groupBy("term").agg(F.min("month_start").alias("month_start"))
     months = _side_by_side(
-        "month_start",
+        ["month_start"],
         dated.groupBy("month_start").agg(F.count("*").alias("n_files")),
         uses.groupBy("month_start").agg(
             F.sum("count").alias("n_tokens"), F.count("*").alias("n_terms")
@@ -89,10 +73,32 @@ def vocabulary_growth(files: DataFrame) -> DataFrame:
     return months.withColumn("vocabulary_size", so_far)
 
 
-def _side_by_side(key: str, first: DataFrame, *others: DataFrame) -> DataFrame:
-    """Combine tables of figures by ``key``, which may be null. Missing figures are zero."""
+def _profile(files: DataFrame, counts: DataFrame, by: list[str]) -> DataFrame:
+    documents = counts.groupBy(*by, "doc_id").agg(
+        F.sum("cnt").alias("n_tokens"), F.count("*").alias("n_postings")
+    )
+    figures = _side_by_side(
+        by,
+        files.groupBy(*by).agg(
+            F.count("*").alias("n_files"),
+            F.count_if(~text.has_terms(F.col("text"))).alias("n_empty_files"),
+            F.count_distinct("file_name").alias("n_docs"),
+        ),
+        counts.groupBy(*by).agg(F.count_distinct("term").alias("n_terms")),
+        documents.groupBy(*by).agg(
+            F.sum("n_tokens").alias("n_tokens"),
+            F.sum("n_postings").alias("n_postings"),
+            F.max("n_tokens").alias("max_doc_tokens"),
+        ),
+    )
+    sizes = "n_tokens", "n_terms", "n_postings", "max_doc_tokens"
+    return figures.select(*by, "n_files", "n_empty_files", "n_docs", *sizes)
+
+
+def _side_by_side(keys: list[str], first: DataFrame, *others: DataFrame) -> DataFrame:
+    """Combine tables of figures by their ``keys``. Missing figures are zero."""
     stacked = first
     for other in others:
         stacked = stacked.unionByName(other, allowMissingColumns=True)
-    figures = [column for column in stacked.columns if column != key]
-    return stacked.groupBy(key).agg(*(F.coalesce(F.max(c), F.lit(0)).alias(c) for c in figures))
+    figures = [column for column in stacked.columns if column not in keys]
+    return stacked.groupBy(*keys).agg(*(F.coalesce(F.max(c), F.lit(0)).alias(c) for c in figures))

@@ -21,6 +21,8 @@ from termloom.sources.corpus import Corpus
 # Stands for all terms that no query asks for; no real term is empty.
 _OTHER_TERMS = ""
 
+_TRIAL_WORDS = 1000
+
 
 def cosine_search(corpus: Corpus, queries: DataFrame) -> DataFrame:
     """Score hits by the cosine between the query's term counts and the document's weights."""
@@ -48,7 +50,9 @@ def bm25_postings(corpus: Corpus, needed: Measured) -> tuple[DataFrame, Measured
     """
     tokens = tokenize(corpus)
     if needed.small:
-        marked = join(tokens, needed.distinct("term", F.lit(True).alias("needed")), "term", "left")
+        code = F.xxhash64("term").alias("code")
+        codes = needed.distinct(code, F.lit(True).alias("needed"))
+        marked = join(tokens.select("*", code), codes, "code", "left")
         term = F.when(F.col("needed"), F.col("term")).otherwise(_OTHER_TERMS)
         tokens = marked.select("doc_id", term.alias("term"))
     index = index_counts(count_terms(tokens), corpus.doc_ids)
@@ -77,7 +81,7 @@ def feedback_search(
 
     for step in range(1, n_additions + 1):
         hits = measure(best_hits().select("query_id", "doc_id"))
-        words = _heaviest_new_words(postings, hits, terms)
+        words = _heaviest_new_words(postings, hits, terms, limit)
         terms = measure(terms.rows.union(words.select("query_id", "term", F.lit(1), F.lit(step))))
 
     in_order = F.sort_array(F.collect_list(F.struct("step", "term")))["term"]
@@ -86,12 +90,34 @@ def feedback_search(
     return join(best_hits(), additions, "query_id", "left").fillna("", "added")
 
 
-def _heaviest_new_words(postings: DataFrame, hits: Measured, terms: Measured) -> DataFrame:
-    words = prefilter(postings, hits, "doc_id").where(text.is_word(F.col("term")))
-    if hits.small:
+def _heaviest_new_words(
+    postings: DataFrame, hits: Measured, terms: Measured, limit: int
+) -> DataFrame:
+    """For each query, the word not among its ``terms`` that weighs most over its ``hits``.
+
+    Huge documents are hits of nearly every query, and summing all their words for each would
+    dominate the job. A trial on the likeliest words sets a bar per query; the real run then
+    leaves out the words that cannot reach it.
+    """
+
+    def heaviest(pairs: DataFrame) -> DataFrame:
+        summed = pairs.groupBy("query_id", "term").agg(F.sum("tfidf").alias("weight"))
+        new = join(summed, terms, ["query_id", "term"], "anti")
+        return top_k(new, 1, weights.best_first("weight", "term"), ["query_id"])
+
+    words = stage(prefilter(postings, hits, "doc_id"))
+    total = F.sum("tfidf")
+    ceiling = F.least(total, limit * F.max("tfidf")).alias("ceiling")
+    per_term = words.groupBy("term").agg(total.alias("total"), ceiling)
+    prospects = measure(per_term.where(text.is_word(F.col("term"))))
+
+    likeliest = prospects.first(_TRIAL_WORDS, F.desc("total"), "term")
+    bars = heaviest(join(join(words, likeliest, "term"), hits, "doc_id"))
+    bar = (F.coalesce("weight", F.lit(0.0)) - weights.SCORE_TOLERANCE).alias("bar")
+    barred = measure(hits.rows.join(bars, "query_id", "left").select("query_id", "doc_id", bar))
+
+    bounded = join(words, prospects, "term")
+    if barred.small:
         # A word has no more of these postings than there are hits.
-        words = cluster_by(words, "term")
-    per_query = join(words, hits, "doc_id").groupBy("query_id", "term")
-    summed = per_query.agg(F.sum("tfidf").alias("weight"))
-    new = join(summed, terms, ["query_id", "term"], "anti")
-    return top_k(new, 1, weights.best_first("weight", "term"), ["query_id"])
+        bounded = cluster_by(bounded, "term")
+    return heaviest(join(bounded, barred, "doc_id").where(F.col("ceiling") >= F.col("bar")))

@@ -56,7 +56,8 @@ def hit_snippets(files: DataFrame, queries: DataFrame, limit: int = 3) -> DataFr
     lines = prefilter(texts, wanted, "doc_id").select("doc_id", "file_id", numbered)
     held = lines.withColumn("term", F.explode(text.distinct_terms(F.col("line")))).drop("line")
     hit = ["query_id", "doc_id", "rank"]
-    coverage = join(held, wanted, ["doc_id", "term"]).groupBy(*hit, "file_id", "line_index").count()
+    matches = join(prefilter(held, wanted, "doc_id", "term"), wanted, ["doc_id", "term"])
+    coverage = matches.groupBy(*hit, "file_id", "line_index").count()
     best = top_k(coverage, 1, [F.desc("count"), "file_id", "line_index"], hit, name="place")
 
     winners = measure(best.select(*hit, "file_id", "line_index"))

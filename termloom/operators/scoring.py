@@ -4,34 +4,24 @@ A term typed twice counts twice. Tables of queries have the columns ``query_id``
 ``query_text``.
 """
 
-import operator
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions import text
 from termloom.functions.weights import best_first
-from termloom.operators.indexing import count_terms, index_corpus, index_counts, tokenize
+from termloom.operators.indexing import count_given_terms, index_corpus, index_counts
 from termloom.plans.joins import Measured, join, measure, prefilter
 from termloom.plans.ordering import number_rows, top_k
 from termloom.plans.partitioning import cluster_by
 from termloom.sources.corpus import Corpus
 
-# Up to this many substring searches cost less than tokenising the text.
-_MAX_SUBSTRING_CHECKS = 8
-
 
 def search(corpus: Corpus, query: str) -> DataFrame:
     """``doc_id`` and ``score`` of every hit of one query, indexing only the query's terms."""
-    terms = sorted(set(text.split_query(query)))
-    if len(terms) <= _MAX_SUBSTRING_CHECKS:
-        mentions_term = reduce(operator.or_, map(F.col("text").contains, terms), F.lit(False))
-        corpus = replace(corpus, texts=corpus.texts.where(mentions_term))
-    counts = count_terms(tokenize(corpus).where(F.col("term").isin(terms)))
+    counts = count_given_terms(corpus, text.split_query(query))
     index = index_counts(counts, corpus.doc_ids, corpus.scope)
     return score_query(index.postings, query, corpus.scope)
 
@@ -92,6 +82,13 @@ def score_queries(
     return hits.agg(F.sum(F.col("repeats") * F.col(weight)).alias("score"))
 
 
+def look_up(pairs: Measured, terms: Measured, postings: DataFrame) -> DataFrame:
+    """For given pairs of ``query_id`` and ``doc_id``, the postings of the query's terms."""
+    sought = join(pairs.rows.select("query_id", "doc_id"), terms, "query_id")
+    at_hand = prefilter(prefilter(postings, terms, "term"), pairs, "doc_id")
+    return sought.join(at_hand, ["term", "doc_id"])
+
+
 def explain_scores(corpus: Corpus, queries: DataFrame) -> DataFrame:
     """What each typed term adds to each hit: one row per query, position and document."""
     terms = measure(split_queries(queries))

@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 from termloom.functions import text
 from termloom.functions.dates import utc_date
 from termloom.operators import scoring
-from termloom.operators.indexing import Index, count_terms, index_counts, tokenize
+from termloom.operators.indexing import (
+    Index,
+    count_given_terms,
+    count_terms,
+    index_counts,
+    tokenize,
+)
 from termloom.plans.joins import Measured, join, measure, prefilter
 from termloom.plans.ordering import top_k
 from termloom.sources.corpus import Corpus
@@ -45,8 +51,8 @@ def search_as_of(
     """Rank the hits of a query in the collection as it stood when each UTC date began."""
     changed_on = utc_date(F.col("changed_at"))
     corpus = _corpus_of_states(files, changes, {date: changed_on < F.lit(date) for date in dates})
-    tokens = tokenize(corpus).where(F.col("term").isin(text.split_query(query)))
-    hits = scoring.score_query(_index_states(tokens, corpus).postings, query, ["state"])
+    index = _index_states(count_given_terms(corpus, text.split_query(query)), corpus)
+    hits = scoring.score_query(index.postings, query, ["state"])
     return scoring.rank(hits, within=["state"]).withColumnRenamed("state", "as_of")
 
 
@@ -56,7 +62,7 @@ def ranking_drift(
     """``old_rank`` and ``new_rank`` of each query's best hits before and after all changes."""
     corpus = _corpus_of_states(files, changes, {"old": F.lit(False), "new": F.lit(True)})
     terms = scoring.count_query_terms(queries)
-    index = _index_states(prefilter(tokenize(corpus), terms, "term"), corpus)
+    index = _index_states(count_terms(prefilter(tokenize(corpus), terms, "term")), corpus)
     hits = scoring.score_queries(index.postings, terms, scope=["state"])
     ranks = (
         F.max(F.when(F.col("state") == state, F.col("rank"))).alias(f"{state}_rank")
@@ -95,7 +101,9 @@ def _corpus_of_states(files: DataFrame, changes: DataFrame, applied: dict) -> Co
     return Corpus.from_table(versions, "file_name", scope=["states"])
 
 
-def _index_states(tokens: DataFrame, corpus: Corpus) -> Index:
+def _index_states(counts: DataFrame, corpus: Corpus) -> Index:
+    """Turn counts per array of ``states`` into an index per ``state``."""
     state = F.explode("states").alias("state")
-    counts = count_terms(tokens.select(state, "doc_id", "term"))
-    return index_counts(counts, corpus.doc_ids.select(state, "doc_id"), ["state"])
+    per_state = counts.select(state, "term", "doc_id", "cnt").groupBy("state", "term", "doc_id")
+    doc_ids = corpus.doc_ids.select(state, "doc_id")
+    return index_counts(per_state.agg(F.sum("cnt").alias("cnt")), doc_ids, ["state"])

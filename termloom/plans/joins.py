@@ -43,6 +43,10 @@ class Measured:
     def where(self, condition: Column) -> "Measured":
         return replace(self, rows=self.rows.where(condition))
 
+    def first(self, n_rows: int, *order: str | Column) -> "Measured":
+        rows = self.rows.orderBy(*order).limit(n_rows)
+        return replace(self, rows=rows, n_rows=min(n_rows, self.n_rows))
+
     def distinct(self, *columns: str | Column) -> "Measured":
         return replace(self, rows=self.rows.select(*columns).distinct())
 
@@ -82,13 +86,16 @@ def join(rows: DataFrame, side: Measured, on: str | Sequence[str], how: str = "i
 
 
 def prefilter(rows: DataFrame, wanted: Measured, *keys: str) -> DataFrame:
-    """Drop rows whose keys are not ``wanted``, if that takes no shuffle; else keep all.
+    """Drop most rows whose keys are not ``wanted``, if that takes no shuffle; else keep all.
 
-    This only saves work, so the steps that follow must be right either way.
+    This only saves work, so the steps that follow must be right either way. Keys are
+    compared by their hashes, which are smaller to send and much faster to look up.
     """
-    if not wanted.small:
+    if wanted.n_rows * (_ROW_OVERHEAD_BYTES + _FIELD_BYTES) > broadcast_limit(rows.sparkSession):
         return rows
-    return rows.join(F.broadcast(wanted.rows.select(*keys)), list(keys), "semi")
+    alike = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
+    hashes = wanted.rows.select(F.xxhash64(*alike).alias("_wanted"))
+    return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "semi")
 
 
 def _salted_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:

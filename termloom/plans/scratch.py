@@ -18,6 +18,10 @@ from termloom.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Terms and ids are too varied for dictionaries to repay the time it takes to build them.
+# Small row groups let readers split the files evenly.
+_PARQUET_OPTIONS = {"parquet.enable.dictionary": False, "parquet.block.size": 16 << 20}
+
 _application_folders: dict[str, str] = {}
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
 
@@ -26,8 +30,7 @@ def stage(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
     """Compute ``rows`` once, now, and return them as a stored table."""
     spark = rows.sparkSession
     path = scratch_path(spark)
-    # Terms and ids are too varied for dictionaries to repay the time it takes to build them.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    rows.write.options(**_PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(read_as or rows.schema).parquet(path)
 
 

@@ -12,6 +12,8 @@ REJECTED = "_rejected"
 QUARANTINE = "_quarantine"
 DAMAGED_FILES = "_damaged_files"
 
+_IDS_PER_PARTITION = 1 << 33
+
 
 class OutputFolder:
     """A folder that did not exist when the job began, so no earlier result is ever lost.
@@ -37,7 +39,7 @@ class OutputFolder:
         rows.write.parquet(f"{self.path}/{subfolder}")
 
     def write_postings(self, postings: DataFrame, value: str) -> None:
-        """Write posting lines by term and document. ``postings`` should be a stored table."""
+        """Write posting lines by term and document. ``postings`` is read several times."""
         doc_id = F.col("doc_id")
         line = records.posting_line(F.col("term"), doc_id, F.col(value))
         self._write_lines(postings, line, records.fits_posting_line(doc_id), ["term", "doc_id"])
@@ -53,5 +55,13 @@ class OutputFolder:
     ) -> None:
         """Sort in parallel: the files, read in name order, follow ``order``."""
         self.set_aside(rows.where(~fits), REJECTED)
-        lines = rows.where(fits).orderBy(*per, *order).select(*per, line.alias("line"))
+        in_order = rows.where(fits).orderBy(*per, *order)
+        lines = in_order.select(*per, (line if per else _guard_first_line(line)).alias("line"))
         lines.write.mode("append").partitionBy(*per).text(self.path)
+
+
+def _guard_first_line(line: Column) -> Column:
+    """Readers drop a byte-order mark that opens a file, so one that is data is written twice."""
+    mark = F.lit("\N{BYTE ORDER MARK}")
+    opens_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+    return F.concat(F.when(opens_file & line.startswith(mark), mark).otherwise(""), line)

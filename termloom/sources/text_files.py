@@ -8,8 +8,7 @@ and invalid bytes become U+FFFD. Lines end at CRLF, CR or LF.
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -17,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.filesystem import SharedPath
+from termloom.filesystem import SharedPath, glob_as_regex
 from termloom.functions import text
 from termloom.plans.scratch import stage
 from termloom.sources.compressed import has_gzip_name, inspect_gzip, unpack_text
@@ -25,7 +24,13 @@ from termloom.sources.corpus import Corpus
 
 Paths = str | Sequence[str]
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_READ_OPTIONS = {
+    # Keeps a subfolder that is named like key=value from being read as a partition.
+    "recursiveFileLookup": "true",
+    # Local files are read without seeking checksum files, which fails for names with a colon.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -49,20 +54,34 @@ class TextFiles:
         return Corpus(texts, self.readable.select(doc_id), damaged_files=self.damaged)
 
 
+@dataclass(frozen=True)
+class _Selection:
+    """The files that lie, or whose folder lies, at a ``depth`` under a ``name`` like this."""
+
+    depth: int
+    name: str = ".*"
+
+    def holds(self, uri: Column) -> Column:
+        """Spark applies this to the listing, so the files that it rules out are never opened."""
+        steps = F.split(_readable_path(uri), "/+")
+        is_named = F.get(steps, self.depth).rlike(rf"(?s)\A(?:{self.name})\z")
+        return is_named & (F.array_size(steps) <= self.depth + 2) & ~is_hidden(uri)
+
+
 def read_text_files(spark: SparkSession, paths: Paths) -> TextFiles:
     """Scan the inputs. Plain files of any size are split between tasks; gzip files cannot be."""
     is_packed = has_gzip_name(F.col("_metadata.file_name"))
     path = _readable_path(F.col("_metadata.file_path")).alias("path")
     plain, packed, listed = [], [], []
-    for depth, patterns in _patterns_by_depth(spark, paths).items():
-        is_input = _is_input(F.col("_metadata.file_path"), depth)
-        as_lines, as_bytes = (_load(spark, form, patterns) for form in ("text", "binaryFile"))
+    for selection, roots in _group_inputs(spark, paths).items():
+        is_input = selection.holds(F.col("_metadata.file_path"))
+        as_lines, as_bytes = (_load(spark, form, roots) for form in ("text", "binaryFile"))
         line = F.make_valid_utf8("value").alias("line")
         plain.append(as_lines.where(is_input & ~is_packed).select(path, line))
         packed.append(as_bytes.where(is_input & is_packed).select(path, "content"))
         # No scan gives a row for a file of zero bytes; only the listing shows those.
         uris = pa.table({"uri": pa.array(as_lines.inputFiles(), pa.string())})
-        inputs = spark.createDataFrame(uris).where(_is_input(F.col("uri"), depth))
+        inputs = spark.createDataFrame(uris).where(selection.holds(F.col("uri")))
         listed.append(inputs.select(_readable_path(F.col("uri")).alias("path")))
 
     checked = stage(_union(packed).withColumn("error", inspect_gzip(F.col("content"))["error"]))
@@ -91,39 +110,38 @@ def is_hidden(path: Column) -> Column:
     return F.substring_index(path, "/", -2).rlike(r"(\A|/)[_.]")
 
 
-def _patterns_by_depth(spark: SparkSession, paths: Paths) -> dict[int, list[str]]:
-    """Group the inputs by their number of path levels, which all of a pattern's matches share."""
-    groups = defaultdict(list)
+def _group_inputs(spark: SparkSession, paths: Paths) -> dict[_Selection, list[str]]:
+    """The paths to list, grouped by what is to be selected from their listing.
+
+    A pattern in the last step is matched against the listing of its parent. Left to the
+    file system, it would be expanded serially and each match then looked up on its own.
+    """
+    groups, last_steps = defaultdict(list), defaultdict(list)
     for entry in split_paths(paths):
-        pattern = str(SharedPath(spark, entry))
-        groups[len(re.findall("/+", pattern))].append(pattern)
+        parent, _, name = str(SharedPath(spark, entry)).rpartition("/")
+        if _is_pattern(name):
+            last_steps[f"{parent}/"].append(glob_as_regex(spark, name))
+        else:
+            groups[_Selection(_depth(f"{parent}/"))].append(f"{parent}/{name}")
+    for parent, names in last_steps.items():
+        groups[_Selection(_depth(parent), "|".join(names))].append(parent)
     if not groups:
         raise ValueError("no input path given")
     return groups
 
 
-def _is_input(uri: Column, depth: int) -> Column:
-    """Spark applies this to the listing, so the files that it rules out are never opened."""
-    return (F.regexp_count(uri, F.lit("/+")) <= depth + 1) & ~is_hidden(uri)
+def _depth(path: str) -> int:
+    return len(re.findall("/+", path))
+
+
+def _is_pattern(path: str) -> bool:
+    return any(char in path for char in "*?[{")
 
 
-def _load(spark: SparkSession, form: str, patterns: list[str]) -> DataFrame:
+def _load(spark: SparkSession, form: str, paths: list[str]) -> DataFrame:
     """Open the inputs. A missing file or folder is an error; a pattern may match nothing."""
-    found = [p for p in patterns if not re.search(r"[*?\[{]", p) or SharedPath(spark, p).matches()]
-    # Recursive lookup keeps a subfolder named like key=value from being read as a partition.
-    with _one_listing_task_per_core(spark):
-        return spark.read.format(form).option("recursiveFileLookup", "true").load(found)
-
-
-@contextmanager
-def _one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
-    """By default Spark would start a task for every single file that a pattern matches."""
-    before = spark.conf.get(_LISTING_TASKS)
-    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.set(_LISTING_TASKS, before)
+    found = [path for path in paths if not _is_pattern(path) or SharedPath(spark, path).matches()]
+    return spark.read.format(form).options(**_READ_OPTIONS).load(found)
 
 
 def _readable_path(uri: Column) -> Column:
