@@ -5,6 +5,7 @@ and a batch that is applied again therefore have no effect. Each batch is one co
 what it writes is in proportion to the batch, not to the collection.
 """
 
+from dataclasses import replace
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from termloom.operators.indexing import Index, count_terms, tokenize, with_idf
 from termloom.operators.versions import change_order, deciding_changes, is_put
-from termloom.plans.joins import Measured, join, measure, prefilter
+from termloom.plans.joins import Measured, join, measure, narrow_scan, prefilter
+from termloom.plans.partitioning import cluster_by
 from termloom.plans.scratch import stage
 from termloom.sources.corpus import Corpus
 from termloom.sources.table_set import Snapshot, TableSet, Update, summing
@@ -24,8 +26,8 @@ _DECISION_COLUMNS = ["file_id", "file_name", "change_kind", "changed_at", "chang
 class StoredCorpus:
     """A table of files into which changes are merged.
 
-    A merge only appends to ``files``. The table ``decisions`` tells readers which row of a
-    changed file counts, if any.
+    A merge only appends to ``files``. Until the next compaction, the table ``overrides`` tells
+    readers which row of a changed file counts, if any.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -41,14 +43,16 @@ class StoredCorpus:
             if decisions.n_rows:
                 puts = news.where(is_put()).withColumn("modified_at", F.col("changed_at"))
                 update.append("files", puts.select(*FILE_COLUMNS, "change_id"))
+                update.append("overrides", decisions.rows, deciding_changes)
 
     def compact(self) -> None:
         """Rewrite the table without the rows that changes have overridden."""
         with self.tables.update() as update:
-            update.replace("files", _current_files(update))
+            update.replace("files", _current_files(update).select("*", _no_change_id()))
+            update.drop("overrides")
 
     def read(self) -> DataFrame:
-        return _current_files(self.tables.latest()).select(FILE_COLUMNS)
+        return _current_files(self.tables.latest())
 
 
 class LiveIndex:
@@ -83,14 +87,14 @@ class LiveIndex:
         if not decisions.n_rows:
             return
         stored = update.read("counts")
-        outdated = join(stored, decisions.select("file_id"), "file_id", "semi")
+        outdated = join(narrow_scan(stored, decisions, "file_id"), decisions, "file_id", "semi")
         signed = _file_counts(news.where(is_put())).unionByName(
             outdated.withColumn("cnt", -F.col("cnt"))
         )
         signed = update.append("counts", signed, summing("cnt"))
 
         touched = measure(signed.select("doc_id").distinct())
-        term_changes = _term_changes(prefilter(stored, touched, "doc_id"), signed)
+        term_changes = _term_changes(narrow_scan(stored, touched, "doc_id"), signed)
         update.append("terms", term_changes, summing("df", "n_tokens"))
 
     def compact(self) -> None:
@@ -140,12 +144,12 @@ def _record_decisions(update: Update, changes: DataFrame) -> tuple[DataFrame, Me
 
 def _current_files(snapshot: Snapshot) -> DataFrame:
     files = snapshot.read("files")
-    if "decisions" not in snapshot:
-        return files
+    if "overrides" not in snapshot:
+        return files.select(FILE_COLUMNS)
     deciding = F.col("change_id").alias("deciding")
-    decisions = measure(deciding_changes(snapshot.read("decisions")).select("file_id", deciding))
+    decisions = measure(deciding_changes(snapshot.read("overrides")).select("file_id", deciding))
     decided = join(files, decisions, "file_id", "left")
-    return decided.where(F.col("change_id").eqNullSafe(F.col("deciding"))).drop("deciding")
+    return decided.where(F.col("change_id").eqNullSafe(F.col("deciding"))).select(FILE_COLUMNS)
 
 
 def _no_change_id() -> Column:
@@ -153,7 +157,9 @@ def _no_change_id() -> Column:
 
 
 def _file_counts(files: DataFrame) -> DataFrame:
-    return count_terms(tokenize(Corpus.from_table(files, "file_name", scope=["file_id"])))
+    """Shuffling the text costs less than shuffling its counts, and keeps a file's together."""
+    corpus = Corpus.from_table(files, "file_name", scope=["file_id"])
+    return count_terms(tokenize(replace(corpus, texts=cluster_by(corpus.texts, "file_id"))))
 
 
 def _term_changes(stored: DataFrame, signed: DataFrame) -> DataFrame:

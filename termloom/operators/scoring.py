@@ -83,7 +83,11 @@ def score_queries(
 
 
 def look_up(pairs: Measured, terms: Measured, postings: DataFrame) -> DataFrame:
-    """For given pairs of ``query_id`` and ``doc_id``, the postings of the query's terms."""
+    """For given pairs of ``query_id`` and ``doc_id``, the postings of the query's terms.
+
+    The join key is term and document together, which no more rows share than there are
+    queries, and both sides are plain shuffles that adaptive execution can split further.
+    """
     sought = join(pairs.rows.select("query_id", "doc_id"), terms, "query_id")
     at_hand = prefilter(prefilter(postings, terms, "term"), pairs, "doc_id")
     return sought.join(at_hand, ["term", "doc_id"])

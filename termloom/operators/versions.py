@@ -8,8 +8,7 @@ order of arrival nor repeated deliveries matter.
 """
 
 import datetime
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +23,9 @@ from termloom.operators.indexing import (
     index_counts,
     tokenize,
 )
-from termloom.plans.joins import Measured, join, measure, prefilter
+from termloom.plans.joins import join, measure, prefilter
 from termloom.plans.ordering import top_k
+from termloom.plans.scratch import stage
 from termloom.sources.corpus import Corpus
 
 
@@ -40,9 +40,8 @@ def change_order() -> Column:
 
 def deciding_changes(changes: DataFrame) -> DataFrame:
     """The last put or delete of each file. Each task passes on one row per file at most."""
-    effective = changes.where(F.col("change_kind").isin("put", "delete"))
     last_first = [F.desc("changed_at"), F.desc("change_id")]
-    return top_k(effective, 1, last_first, ["file_id"]).drop("rank")
+    return top_k(changes.where(_is_effective()), 1, last_first, ["file_id"]).drop("rank")
 
 
 def search_as_of(
@@ -50,8 +49,9 @@ def search_as_of(
 ) -> DataFrame:
     """Rank the hits of a query in the collection as it stood when each UTC date began."""
     changed_on = utc_date(F.col("changed_at"))
-    corpus = _corpus_of_states(files, changes, {date: changed_on < F.lit(date) for date in dates})
-    index = _index_states(count_given_terms(corpus, text.split_query(query)), corpus)
+    corpus = _all_versions(files, changes)
+    counts = count_given_terms(corpus, text.split_query(query))
+    index = _index_states(counts, corpus, changes, {day: changed_on < F.lit(day) for day in dates})
     hits = scoring.score_query(index.postings, query, ["state"])
     return scoring.rank(hits, within=["state"]).withColumnRenamed("state", "as_of")
 
@@ -60,9 +60,10 @@ def ranking_drift(
     files: DataFrame, changes: DataFrame, queries: DataFrame, limit: int = 10
 ) -> DataFrame:
     """``old_rank`` and ``new_rank`` of each query's best hits before and after all changes."""
-    corpus = _corpus_of_states(files, changes, {"old": F.lit(False), "new": F.lit(True)})
     terms = scoring.count_query_terms(queries)
-    index = _index_states(count_terms(prefilter(tokenize(corpus), terms, "term")), corpus)
+    corpus = _all_versions(files, changes)
+    counts = count_terms(prefilter(tokenize(corpus), terms, "term"))
+    index = _index_states(counts, corpus, changes, {"old": F.lit(False), "new": F.lit(True)})
     hits = scoring.score_queries(index.postings, terms, scope=["state"])
     ranks = (
         F.max(F.when(F.col("state") == state, F.col("rank"))).alias(f"{state}_rank")
@@ -72,38 +73,35 @@ def ranking_drift(
     return best.groupBy("query_id", "doc_id").agg(*ranks)
 
 
-def _corpus_of_states(files: DataFrame, changes: DataFrame, applied: dict) -> Corpus:
-    """Every text that is part of some state, once, with the array of those ``states``.
+def _all_versions(files: DataFrame, changes: DataFrame) -> Corpus:
+    """Every text that a file ever had, once, however many states it is part of."""
+    columns = ["file_id", "file_name", "text"]
+    puts = changes.where(is_put()).select(*columns, "change_id").distinct()
+    versions = files.select(columns).unionByName(puts, allowMissingColumns=True)
+    return Corpus.from_table(versions, "file_name", scope=["file_id", "change_id"])
 
-    ``applied`` maps the name of each state to the condition that its changes meet. Most
-    files are the same in all states, and this way they are tokenised only once.
+
+def _index_states(
+    counts: DataFrame, corpus: Corpus, changes: DataFrame, applied: Mapping[object, Column]
+) -> Index:
+    """Turn counts per version of a file into an index per ``state``.
+
+    ``applied`` maps the name of each state to the condition that its changes meet. A version
+    belongs to the states in which its change decides, and the original to those without one.
     """
-    decided = reduce(
-        DataFrame.unionByName,
-        (
-            deciding_changes(changes.where(condition)).select(
-                "file_id", "change_id", F.lit(state).alias("state")
-            )
-            for state, condition in applied.items()
-        ),
-    )
-    decisions = measure(decided)
-
-    def states_by(key: str) -> Measured:
-        return decisions.condense(key, F.sort_array(F.collect_set("state")).alias("states"))
-
-    every_state = F.array(*map(F.lit, applied))
-    unchanged_in = F.coalesce(F.array_except(every_state, "states"), every_state)
-    originals = join(files, states_by("file_id"), "file_id", "left").withColumn("states", unchanged_in)
-    puts = join(changes.where(is_put()), states_by("change_id"), "change_id")
-    columns = ["states", "file_name", "text"]
-    versions = originals.select(columns).union(puts.dropDuplicates(["change_id"]).select(columns))
-    return Corpus.from_table(versions, "file_name", scope=["states"])
-
-
-def _index_states(counts: DataFrame, corpus: Corpus) -> Index:
-    """Turn counts per array of ``states`` into an index per ``state``."""
-    state = F.explode("states").alias("state")
-    per_state = counts.select(state, "term", "doc_id", "cnt").groupBy("state", "term", "doc_id")
-    doc_ids = corpus.doc_ids.select(state, "doc_id")
-    return index_counts(per_state.agg(F.sum("cnt").alias("cnt")), doc_ids, ["state"])
+    deciding = [F.max(F.when(meets, change_order()))["change_id"] for meets in applied.values()]
+    per_file = changes.where(_is_effective()).groupBy("file_id")
+    decisions = measure(per_file.agg(F.array(*deciding).alias("deciding")))
+    state = F.posexplode(F.lit(list(applied))).alias("state_no", "state")
+
+    def in_their_states(rows: DataFrame) -> DataFrame:
+        candidates = join(rows, decisions, "file_id", "left").select("*", state)
+        return candidates.where(F.get("deciding", "state_no").eqNullSafe(F.col("change_id")))
+
+    per_state = in_their_states(stage(counts)).groupBy("state", "term", "doc_id")
+    summed = per_state.agg(F.sum("cnt").alias("cnt"))
+    return index_counts(summed, in_their_states(corpus.doc_ids), ["state"])
+
+
+def _is_effective() -> Column:
+    return F.col("change_kind").isin("put", "delete")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions import text
 from termloom.functions.weights import best_first
-from termloom.plans.joins import join, measure
+from termloom.plans.joins import join, measure, repeated_join
 from termloom.plans.ordering import top_k
 from termloom.plans.scratch import stage
 from termloom.sources.corpus import Corpus
@@ -60,9 +60,10 @@ def word_centrality(corpus: Corpus, iterations: int = 10, damping: float = 0.85)
     values = words.select("node", F.lit(even_share).alias("centrality"))
     inflow = F.sum(F.col("centrality") * F.col("share"))
     centrality = ((1 - damping) * even_share + damping * inflow).alias("centrality")
-    for _ in range(iterations):
-        received = join(edges, values, "node").groupBy(F.col("target").alias("node"))
-        values = measure(received.agg(centrality))
+    with repeated_join(edges, values, "node") as edges_with:
+        for _ in range(iterations):
+            received = edges_with(values).groupBy(F.col("target").alias("node"))
+            values = measure(received.agg(centrality))
     return join(words.rows, values, "node").select("word", "strength", "centrality")
 
 

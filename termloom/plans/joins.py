@@ -6,14 +6,15 @@ salted over several. Spark's own estimates cannot make this choice: they do not
 many rows tokenising makes, and adaptive skew handling skips joins that feed an aggregate.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from termloom.plans.partitioning import shuffle_partitions
+from termloom.plans.partitioning import cluster_by, shuffle_partitions
 from termloom.plans.scratch import stage
 
 BROADCAST_SETTING = "spark.termloom.broadcastBytes"
@@ -22,6 +23,7 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 _KEY_BUCKETS = 1 << 16
+_MAX_PUSHED_KEYS = 1000
 
 
 @dataclass(frozen=True)
@@ -82,7 +84,27 @@ def join(rows: DataFrame, side: Measured, on: str | Sequence[str], how: str = "i
     keys = [on] if isinstance(on, str) else list(on)
     if side.small:
         return rows.join(F.broadcast(side.rows), keys, how)
-    return _salted_join(rows, side.rows, keys, how)
+    salt = _Salt(rows, side.rows, keys, cut_right=how == "inner")
+    return salt.join(salt.left(rows), salt.right(side.rows), how)
+
+
+@contextmanager
+def repeated_join(
+    rows: DataFrame, like: Measured, *keys: str
+) -> Iterator[Callable[[Measured], DataFrame]]:
+    """``join`` for an iteration in which ``rows`` meet one table after another, all ``like`` this.
+
+    If those are too large to broadcast, ``rows`` are salted, shuffled and sorted only once.
+    """
+    if like.small:
+        yield lambda side: join(rows, side, keys)
+        return
+    salt = _Salt(rows, like.rows, list(keys), cut_right=False)
+    placed = cluster_by(salt.left(rows), *salt.keys).sortWithinPartitions(*salt.keys).persist()
+    try:
+        yield lambda side: salt.join(placed, salt.right(side.rows), "inner")
+    finally:
+        placed.unpersist()
 
 
 def prefilter(rows: DataFrame, wanted: Measured, *keys: str) -> DataFrame:
@@ -98,47 +120,65 @@ def prefilter(rows: DataFrame, wanted: Measured, *keys: str) -> DataFrame:
     return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "semi")
 
 
-def _salted_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Cut each side's hot keys into pieces and send each piece to all of the other's."""
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS)).alias("_bucket")
-    # At most _KEY_BUCKETS rows of three numbers, however many and however long the keys are.
-    hot = F.broadcast(_hot_buckets(left.select(bucket), right.select(bucket), how == "inner"))
-
-    def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
-        # A retried task must salt alike, and recomputed sums may differ in their last bits.
-        stable = [name for name, kind in rows.dtypes if "double" not in kind]
-        pieces = rows.select("*", bucket).join(hot, "_bucket", "left").fillna(1, [own, other])
-        return pieces.select(
-            *rows.columns,
-            F.pmod(F.xxhash64(F.lit(own), *stable), F.col(own)).alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
-        )
+def narrow_scan(stored: DataFrame, wanted: Measured, key: str) -> DataFrame:
+    """``prefilter`` for a table that is clustered by ``key``.
 
-    salts = ["_left", "_right"]
-    sides = salted(left, "_left", "_right"), salted(right, "_right", "_left")
-    return sides[0].join(sides[1], keys + salts, how).drop(*salts)
+    A few wanted keys are pushed down to the scan, which then skips the other row groups.
+    """
+    if wanted.small and wanted.n_rows <= _MAX_PUSHED_KEYS:
+        return stored.where(F.col(key).isin({row[0] for row in wanted.rows.select(key).collect()}))
+    return prefilter(stored, wanted, key)
 
 
-def _hot_buckets(left: DataFrame, right: DataFrame, cut_right: bool) -> DataFrame:
-    """The hash buckets that hold over half a task's share of a side, and their pieces.
+class _Salt:
+    """Cuts each side's hot keys into pieces and sends each piece to all of the other side's.
 
-    Only an inner join may cut its right side: the others must see a left row just once.
+    Keys are counted in a fixed number of hash buckets, which bounds the shuffle that finds
+    the hot ones and the broadcast that names them. Only an inner join may cut its right
+    side: the others must see each left row just once.
     """
-    tagged = left.withColumn("is_left", F.lit(True)).union(right.select("*", F.lit(False)))
-    sizes = stage(
-        tagged.groupBy("_bucket").agg(
-            F.count_if("is_left").alias("_left"), F.count_if(~F.col("is_left")).alias("_right")
+
+    def __init__(self, left: DataFrame, right: DataFrame, keys: list[str], cut_right: bool):
+        self.keys = [*keys, "_left", "_right"]
+        self._bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS)).alias("_bucket")
+        self._key_types = {key: left.schema[key].dataType for key in keys}
+        both = left.select(self._bucket, F.lit(True).alias("is_left")).union(
+            self._typed_like_left(right).select(self._bucket, F.lit(False))
         )
-    )
-    n_rows = sizes.agg(F.sum(F.col("_left") + F.col("_right"))).first()[0] or 0
-    piece_rows = max(n_rows / (2 * shuffle_partitions(left.sparkSession)), 1)
+        n_left, n_right = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+        sizes = stage(both.groupBy("_bucket").agg(n_left.alias("_left"), n_right.alias("_right")))
+        n_rows = sizes.agg(F.sum(F.col("_left") + F.col("_right"))).first()[0] or 0
+        half_a_task = max(n_rows / (2 * shuffle_partitions(left.sparkSession)), 1)
+
+        def pieces(side: str, cut: bool) -> Column:
+            needed = F.ceil(F.col(side) / half_a_task)
+            return F.when(F.lit(cut) & (needed > 1), needed).otherwise(1).alias(side)
+
+        buckets = sizes.select("_bucket", pieces("_left", True), pieces("_right", cut_right))
+        self._hot = F.broadcast(buckets.where(F.col("_left") * F.col("_right") > 1))
+
+    def left(self, rows: DataFrame) -> DataFrame:
+        return self._salted(rows, own="_left", other="_right")
+
+    def right(self, rows: DataFrame) -> DataFrame:
+        return self._salted(self._typed_like_left(rows), own="_right", other="_left")
+
+    def join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+        return left.join(right, self.keys, how).drop("_left", "_right")
 
-    def pieces(side: str) -> Column:
-        return F.greatest(F.ceil(F.col(side) / piece_rows), F.lit(1))
+    def _typed_like_left(self, rows: DataFrame) -> DataFrame:
+        """Equal values of different types would hash to different buckets."""
+        return rows.withColumns({key: F.col(key).try_cast(to) for key, to in self._key_types.items()})
 
-    right_pieces = pieces("_right") if cut_right else F.lit(1).cast("long")
-    buckets = sizes.select("_bucket", pieces("_left").alias("_left"), right_pieces.alias("_right"))
-    return buckets.where(F.col("_left") * F.col("_right") > 1)
+    def _salted(self, rows: DataFrame, own: str, other: str) -> DataFrame:
+        # A retried task must salt alike, and recomputed sums may differ in their last bits.
+        stable = [name for name, kind in rows.dtypes if "double" not in kind]
+        pieces = rows.select("*", self._bucket).join(self._hot, "_bucket", "left")
+        return pieces.fillna(1, [own, other]).select(
+            *rows.columns,
+            F.pmod(F.xxhash64(F.lit(own), *stable), F.col(own)).alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
+        )
 
 
 def _value_bytes(value: Column, kind: T.DataType) -> Column:

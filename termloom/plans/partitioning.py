@@ -3,25 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 
 _SPLIT_BYTES = 128 << 20
+_CLUSTER_BYTES = 8 << 20
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out an input that has too few splits to occupy every core; leave others alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores) if n_bytes < cores * _SPLIT_BYTES else rows
+    n_cores = cores(rows.sparkSession)
+    return rows.repartition(n_cores) if _input_bytes(rows) < n_cores * _SPLIT_BYTES else rows
 
 
 def cluster_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition rows before a broadcast join multiplies them.
+    """Hash-partition rows before a broadcast join or a split multiplies them.
 
-    An aggregate over ``keys`` that follows the join then runs in the same task, so the
-    multiplied rows are never shuffled. The partition count is explicit because adaptive
-    execution would merge partitions by their size before the join. The caller must know
-    that the rows per key are bounded.
+    An aggregate over ``keys`` that follows then runs in the same task, so the multiplied
+    rows are never shuffled. The partition count is explicit because adaptive execution would
+    merge partitions by their size beforehand. The caller must know that no key is hot.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    spark = rows.sparkSession
+    by_size = min(_input_bytes(rows) // _CLUSTER_BYTES, shuffle_partitions(spark))
+    return rows.repartition(max(by_size, cores(spark)), *keys)
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The stored size of all tables that a plan reads."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(tables.apply(number).stats().sizeInBytes() for number in range(tables.size()))

@@ -90,6 +90,10 @@ class Update(Snapshot):
             segments[-SEGMENTS_PER_FOLD:] = [self._write(table, folded, level)]
         return self._read(table, [added])
 
+    def drop(self, table: str) -> None:
+        """Leave the table out of this and later versions."""
+        self._manifest["tables"].pop(table, None)
+
     def _write(self, table: str, rows: DataFrame, level: int | None) -> dict[str, Any]:
         segment = {"name": f"{self.version:08d}-{uuid.uuid4().hex}", "level": level}
         rows.write.parquet(self._folder(table, segment))

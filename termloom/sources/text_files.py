@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from termloom.filesystem import SharedPath, glob_as_regex
 from termloom.functions import text
-from termloom.plans.scratch import stage
+from termloom.plans.joins import join, measure
 from termloom.sources.compressed import has_gzip_name, inspect_gzip, unpack_text
 from termloom.sources.corpus import Corpus
 
@@ -84,12 +84,13 @@ def read_text_files(spark: SparkSession, paths: Paths) -> TextFiles:
         inputs = spark.createDataFrame(uris).where(selection.holds(F.col("uri")))
         listed.append(inputs.select(_readable_path(F.col("uri")).alias("path")))
 
-    checked = stage(_union(packed).withColumn("error", inspect_gzip(F.col("content"))["error"]))
-    damaged = checked.where(F.col("error").isNotNull()).select("path", "error")
-    blocks = unpack_text(checked.where(F.col("error").isNull()))
+    archives = _union(packed)
+    errors = archives.select("path", inspect_gzip(F.col("content"))["error"].alias("error"))
+    damaged = measure(errors.dropna())
+    blocks = unpack_text(join(archives, damaged, "path", "anti"))
     unpacked = blocks.select("path", F.explode(text.lines(F.col("text"))).alias("line"))
-    readable = _union(listed).join(damaged, "path", "anti")
-    return TextFiles(_union([*plain, unpacked]), readable, damaged)
+    readable = join(_union(listed), damaged, "path", "anti")
+    return TextFiles(_union([*plain, unpacked]), readable, damaged.rows)
 
 
 def split_paths(paths: Paths) -> list[str]:

@@ -13,7 +13,7 @@ from termloom.operators.indexing import (
     with_idf,
 )
 from termloom.operators.versions import is_put
-from termloom.plans.joins import join, measure, prefilter
+from termloom.plans.joins import join, measure, narrow_scan, prefilter
 from termloom.sources.corpus import Corpus
 from termloom.sources.table_set import TableSet, Update
 from termloom.streaming.feeds import commit_batches
@@ -26,7 +26,8 @@ def answer_queries(
     postings = tables.spark.read.parquet(str(index))
 
     def answer(update: Update, batch: DataFrame) -> None:
-        hits = scoring.score_queries(postings, scoring.count_query_terms(batch))
+        terms = scoring.count_query_terms(batch)
+        hits = scoring.score_queries(narrow_scan(postings, terms, "term"), terms)
         update.append("answers", scoring.rank(hits, limit, ["query_id"]))
 
     return commit_batches(queries, tables, answer, interval)
@@ -69,7 +70,7 @@ def raise_alerts(
         alerts = hits.where("complete").drop("complete").withColumnRenamed("doc_id", "file_name")
         if "alerts" in update:
             found = measure(alerts)
-            raised = prefilter(update.read("alerts"), found, "change_id")
+            raised = narrow_scan(update.read("alerts"), found, "change_id")
             alerts = found.rows.join(raised, ["query_id", "change_id"], "anti")
         update.append("alerts", alerts)
 

@@ -18,6 +18,14 @@ STATED = {
     for name, query in vars(module).items()
     if callable(query) and hasattr(module, f"{name.upper()}_SQL")
 }
+WITH_OWN_LARGE_PATH = [
+    "batch_search",
+    "bm25_search",
+    "phrase_search",
+    "prefix_search",
+    "ranking_drift",
+    "term_centrality",
+]
 
 
 def check(spark, name, folder):
@@ -36,8 +44,6 @@ def test_on_odd_rows(spark, odd_folder, name):
 
 
 @pytest.mark.usefixtures("nothing_fits")
-@pytest.mark.parametrize(
-    "name", ["batch_search", "bm25_search", "phrase_search", "prefix_search", "ranking_drift"]
-)
+@pytest.mark.parametrize("name", WITH_OWN_LARGE_PATH)
 def test_without_broadcasts(spark, odd_folder, name):
     check(spark, name, odd_folder)
