@@ -42,8 +42,8 @@ def merge_counts(lines: DataFrame, output: str) -> DataFrame:
     folder = OutputFolder(lines.sparkSession, output)
     valid = valid_rows(_quarantine(parse_postings(lines, records.COUNT), folder))
     per_export = valid.groupBy("export_dir", "term", "doc_id").agg(F.max("value").alias("value"))
-    counts = per_export.groupBy("term", "doc_id").agg(F.sum(F.col("value").cast("long")).alias("cnt"))
-    postings = index_counts(counts).postings
+    total = F.sum(F.col("value").cast("long")).alias("cnt")
+    postings = index_counts(per_export.groupBy("term", "doc_id").agg(total)).postings
     return folder.write_table(postings.select("term", "doc_id", "cnt", "tfidf"))
 
 

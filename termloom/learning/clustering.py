@@ -74,7 +74,8 @@ def _latent_clusters(matrix: WordMatrix, n_clusters: int, seed: int) -> DataFram
 def _centres(matrix: WordMatrix, members: Measured, n_clusters: int) -> Measured:
     """Per ``term``, its value in each of the ``centres``: the means, scaled to length 1."""
     clusters = range(n_clusters)
-    totals = [F.sum(F.when(F.col("cluster_id") == c, F.col("value")).otherwise(0)) for c in clusters]
+    shares = (F.when(F.col("cluster_id") == cluster, F.col("value")) for cluster in clusters)
+    totals = [F.coalesce(F.sum(share), F.lit(0.0)) for share in shares]
     per_word = join(matrix.entries, members, "doc_id").groupBy("term")
     sums = measure(per_word.agg(dense(totals).alias("centres")))
     values = [F.col("centres")[cluster] for cluster in clusters]

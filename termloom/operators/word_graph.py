@@ -54,7 +54,8 @@ def word_centrality(corpus: Corpus, iterations: int = 10, damping: float = 0.85)
     words = measure(_strengths(pairs).withColumn("node", F.monotonically_increasing_id()))
     targets = words.select(F.col("word").alias("other"), F.col("node").alias("target"))
     share = (F.col("n_pairs") / F.col("strength")).alias("share")
-    edges = stage(join(join(pairs, words, "word"), targets, "other").select("node", "target", share))
+    numbered = join(join(pairs, words, "word"), targets, "other")
+    edges = stage(numbered.select("node", "target", share))
 
     even_share = 1 / max(words.n_rows, 1)
     values = words.select("node", F.lit(even_share).alias("centrality"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.plans.joins import Measured, join, measure
+from termloom.plans.scratch import stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,26 +18,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with the logarithm of a component's size, not with the length of its chains.
     """
     remaining = measure(_simple(edges))
-    if not remaining.n_rows:
-        return remaining.rows.toDF("node", "component")
-    merges = []
+    labels = None
     for seed in count():
-        merges.append(_first_neighbours(remaining.rows, seed))
-        merged = _rename(_rename(remaining.rows, "source", merges[-1]), "target", merges[-1])
+        merges = _first_neighbours(remaining.rows, seed)
+        labels = merges.rows if labels is None else _rename(labels, "component", merges)
+        if not merges.small:
+            labels = stage(labels)
+        merged = _rename(_rename(remaining.rows, "source", merges), "target", merges)
         remaining = measure(_simple(merged))
         if not remaining.n_rows:
-            break
-
-    labels = merges.pop()
-    while merges:
-        labels = measure(_rename(merges.pop().rows, "component", labels))
-    return labels.rows
+            return labels
 
 
 def _simple(edges: DataFrame) -> DataFrame:
     """Each edge once, and no loops."""
-    ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
-    return edges.where(F.col("source") != F.col("target")).select(*ends).distinct()
+    ends = "source", "target"
+    ordered = edges.select(F.least(*ends), F.greatest(*ends)).toDF(*ends)
+    return ordered.where(F.col("source") != F.col("target")).distinct()
 
 
 def _first_neighbours(edges: DataFrame, seed: int) -> Measured:

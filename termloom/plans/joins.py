@@ -168,7 +168,8 @@ class _Salt:
 
     def _typed_like_left(self, rows: DataFrame) -> DataFrame:
         """Equal values of different types would hash to different buckets."""
-        return rows.withColumns({key: F.col(key).try_cast(to) for key, to in self._key_types.items()})
+        keys = {key: F.col(key).try_cast(kind) for key, kind in self._key_types.items()}
+        return rows.withColumns(keys)
 
     def _salted(self, rows: DataFrame, own: str, other: str) -> DataFrame:
         # A retried task must salt alike, and recomputed sums may differ in their last bits.

@@ -24,7 +24,8 @@ def top_k(
         raise ValueError(f"the limit must not be negative, got {k}")
     if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         return number_rows(rows, order, within, name).where(F.col(name) <= k)
-    numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(*within).orderBy(*order)))
+    in_order = Window.partitionBy(*within).orderBy(*order)
+    numbered = rows.withColumn(name, F.row_number().over(in_order))
     return numbered.where(F.col(name) <= k).withColumn(name, F.col(name).cast("long"))
 
 

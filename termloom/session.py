@@ -1,6 +1,7 @@
 """A Spark session with the settings that the library is tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,3 +34,19 @@ def local_session(
             **(settings or {}),
         }
     )
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change the session's settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

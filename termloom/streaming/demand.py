@@ -10,7 +10,9 @@ from termloom.functions import text
 from termloom.functions.dates import utc_hour
 from termloom.operators.indexing import tokenize
 from termloom.plans.joins import join, measure, prefilter
+from termloom.plans.partitioning import cores
 from termloom.plans.scratch import stage
+from termloom.session import temporary_settings
 from termloom.sources.corpus import Corpus
 from termloom.sources.table_set import TableSet, Update, summing
 from termloom.streaming.feeds import commit_batches
@@ -49,10 +51,13 @@ def count_searched_terms(
         typed = batch.where(~is_late).select(utc_hour(F.col("asked_at")).alias("hour_start"), term)
         counts = measure(typed.groupBy("hour_start", "term").agg(F.count("*").alias("n_requests")))
         known = prefilter(update.read("vocabulary"), counts, "term")
-        flagged = join(counts.rows, measure(known.withColumn("indexed", F.lit(True))), "term", "left")
-        update.append("hourly_counts", flagged.fillna(False), summing("n_requests"))
+        flags = measure(known.withColumn("indexed", F.lit(True)))
+        flagged = join(counts.rows, flags, "term", "left").fillna(False)
+        update.append("hourly_counts", flagged, summing("n_requests"))
 
-    return commit_batches(unique, tables, count, interval)
+    # Every state partition writes files in every batch, and the state is only a day's ids.
+    with temporary_settings(tables.spark, {"spark.sql.shuffle.partitions": cores(tables.spark)}):
+        return commit_batches(unique, tables, count, interval)
 
 
 def read_hourly_counts(tables: TableSet) -> DataFrame:

@@ -95,7 +95,7 @@ def read_files(files) -> list[tuple[str, str]]:
     """The name and decoded text of each (path, bytes) pair that is read."""
     contents = ((path.split("/")[-1], file_status(path, stored)[1]) for path, stored in files)
     return [
-        (name, content.decode(errors="replace").removeprefix("﻿"))
+        (name, content.decode(errors="replace").removeprefix("\ufeff"))
         for name, content in contents
         if content is not None
     ]

@@ -1,10 +1,9 @@
 import pytest
 
 from termloom.plans.joins import BROADCAST_SETTING
-from termloom.session import local_session
+from termloom.session import local_session, temporary_settings
 from termloom.sources.corpus import Corpus
 from tests.odd_tables import write_odd_tables
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -31,7 +30,15 @@ def queries_of(spark):
 @pytest.fixture
 def nothing_fits(spark):
     """Take the paths meant for tables that are too large to broadcast."""
-    with settings(spark, {BROADCAST_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    limits = {BROADCAST_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with temporary_settings(spark, limits):
+        yield
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keep small results in several partitions and files, as large ones would be."""
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 

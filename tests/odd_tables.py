@@ -51,9 +51,9 @@ ODD_FILES = [
     ("line\nname.txt", "daidev ka"),
     ("k=v +%20.tar.gz", "red , ; fish\r\nred , fish\rred\nfish\n\nred fish red fish\n"),
     ("ends.", "  (x), y.  \n  Promval søprïr RED Fish"),
-    ("жук.txt", "café red fish ze\u0085ul \U0001f41f \U00010400ze ze\U00010400"),
+    ("жук.txt", "cafe\u0301 red\u00a0fish\u2028ze\u0085ul \U0001f41f \U00010400ze ze\U00010400"),
     ("\U0001f41f.txt", "- * | red* a|b -red"),
-    ("～.txt", "- * | red* a|b -red"),
+    ("\uff5e.txt", "- * | red* a|b -red"),
 ]
 QUERIES = [
     *(None, "", "   ", "red fish", "red fish", "  fish   red fish ", "red\tfish", "fish,", "RED"),
@@ -62,15 +62,15 @@ QUERIES = [
     *("rde", "fsh", "fishh", "fosh", "r", "ez", "\U00010400z", "søprir", "w1 w2 w3 ze ul ka"),
 ]
 
-_SOUND = gzip.compress("﻿daidev ul\r\npromval\r\rlast".encode())
+_SOUND = gzip.compress("\ufeffdaidev ul\r\npromval\r\rlast".encode())
 RAW_FILES = [
     ("in/plain.txt", b"x y\r\nul\rdaidev\n"),
     ("in/gaps.md", b"\n\nul\n\n"),
     ("in/null.txt", None),
     ("in/zero.txt.gz", b""),
     ("in/nothing.txt.gz", gzip.compress(b"")),
-    ("in/mark.txt", "﻿promval\n﻿again".encode()),
-    ("in/mark_only.txt", "﻿".encode()),
+    ("in/mark.txt", "\ufeffpromval\n\ufeffagain".encode()),
+    ("in/mark_only.txt", "\ufeff".encode()),
     ("in/latin.txt", b"a\xe9b \xf0\x90"),
     ("in/latin.gz", gzip.compress(b"a\xe9b \xf0\x90")),
     ("in/sound.txt.gz", _SOUND),
@@ -80,7 +80,7 @@ RAW_FILES = [
     ("in/b c+d%20=#1.txt", b"ul ul"),
     ("in/[a]{b,c}*.txt", b"promval"),
     ("in/12:30.txt", b"daidev"),
-    ("in/жук.TXT", "ul ul\x85".encode()),
+    ("in/жук.TXT", "ul\u2028ul\x85".encode()),
     ("in/same.txt", b"daidev"),
     ("k=v x/same.txt", b"daidev ul"),
     ("in/_SUCCESS", b""),

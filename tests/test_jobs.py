@@ -8,7 +8,7 @@ from termloom.jobs.resumable import ResumableSearch, StageFailed
 from termloom.sources.corpus import Corpus
 from termloom.sources.exports import parse_postings, read_export_folders
 from tests import brute_force
-from tests.support import assert_same_rows, physical_plan, rows_of, settings, written_lines
+from tests.support import assert_same_rows, physical_plan, rows_of, written_lines
 
 EIGHT_DOCUMENTS = [
     ("a.html", "alpha beta" + " gamma" * 3),
@@ -17,19 +17,16 @@ EIGHT_DOCUMENTS = [
     *((f"pad{number}.txt", "filler") for number in range(5)),
 ]
 RANKED_LINES = {
-    "alpha beta": ["b.txt\t2.616802963316167", "a.html\t1.128542860877125", "c.txt\t1.128542860877125"],
+    "alpha beta": [
+        "b.txt\t2.616802963316167",
+        "a.html\t1.128542860877125",
+        "c.txt\t1.128542860877125",
+    ],
     "gamma delta": ["b.txt\t4.355816884975425", "a.html\t1.032463449816228"],
 }
 MANY_DOCUMENTS = [(f"d {n}", f"w{n % 50} " + "fish " * (1 + n % 3)) for n in range(400)]
 
 
-@pytest.fixture
-def many_files(spark):
-    """Keep small outputs in several files, as large ones would be."""
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        yield
-
-
 @pytest.mark.parametrize("query", RANKED_LINES)
 def test_hits_are_written_to_the_last_digit(corpus_of, tmp_path, query):
     searching.export_ranking(corpus_of(EIGHT_DOCUMENTS), query, tmp_path / "ranking")
@@ -58,7 +55,7 @@ def test_a_failing_stage_is_an_error_and_leaves_no_success_mark(spark, tmp_path)
     assert not (tmp_path / "out" / "_SUCCESS").exists()
 
 
-@pytest.mark.usefixtures("many_files")
+@pytest.mark.usefixtures("many_partitions")
 def test_order_holds_across_output_files(corpus_of, tmp_path):
     corpus = corpus_of(MANY_DOCUMENTS)
     searching.export_ranking(corpus, "fish", tmp_path / "ranking")
@@ -77,7 +74,7 @@ def test_order_holds_across_output_files(corpus_of, tmp_path):
 
 
 def test_exports_read_back_exactly_and_unfit_ids_are_set_aside(spark, corpus_of, tmp_path):
-    documents = [("k=v #1", "﻿"), ("#lead", "a.### b."), ("a\tb", "c")]
+    documents = [("k=v #1", "\ufeff"), ("#lead", "a.### b."), ("a\tb", "c")]
     weights = rows_of(indexing.export_tfidf(corpus_of(documents), tmp_path / "out"))
     assert_same_rows(weights, brute_force.weights(documents))
 
@@ -100,7 +97,7 @@ def test_a_limit_applies_to_each_query(corpus_of, queries_of, tmp_path):
     assert sorted(rows_of(best.select("query_id", "doc_id"))) == [(0, "b.txt"), (1, "b.txt")]
 
 
-@pytest.mark.usefixtures("many_files")
+@pytest.mark.usefixtures("many_partitions")
 def test_each_run_is_ranked_in_its_own_folder_and_bad_lines_are_kept(spark, tmp_path):
     # The malformed line is made up for the test.
     lines = [(f"run{n % 2}", f"d{n}\t{n * 37 % 400}.5") for n in range(400)] + [("run1", "d\tNaN")]

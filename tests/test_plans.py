@@ -1,4 +1,5 @@
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -6,10 +7,18 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from termloom.plans.components import connected_components
-from termloom.plans.joins import BROADCAST_SETTING, join, measure, prefilter
+from termloom.plans.joins import (
+    BROADCAST_SETTING,
+    join,
+    measure,
+    narrow_scan,
+    prefilter,
+    repeated_join,
+)
 from termloom.plans.ordering import number_rows, top_k
 from termloom.plans.scratch import CHECKPOINT_SETTING, scratch_path, scratch_scope, stage
-from tests.support import assert_same_rows, physical_plan, rows_of, settings
+from termloom.session import temporary_settings
+from tests.support import assert_same_rows, physical_plan, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +33,7 @@ def test_a_side_is_broadcast_only_within_the_limit(spark, skewed):
     side = measure(spark.range(10).select(F.col("id").alias("key"), F.lit("x" * 1000).alias("pad")))
     assert side.n_rows == 10 and 10_000 < side.n_bytes < 11_000
     assert "BroadcastHashJoin" in physical_plan(join(skewed, side, "key"))
-    with settings(spark, {BROADCAST_SETTING: 10_000}):
+    with temporary_settings(spark, {BROADCAST_SETTING: 10_000}):
         assert not side.small
 
 
@@ -41,7 +50,7 @@ def test_salting_changes_no_row_even_if_both_sides_are_hot(skewed, how):
 def test_salting_spreads_a_hot_key(spark, skewed):
     side = measure(spark.range(2000).select(F.col("id").alias("key")))
     fixed = {"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.enabled": "false"}
-    with settings(spark, fixed):
+    with temporary_settings(spark, fixed):
         loads = join(skewed, side, "key").groupBy(F.spark_partition_id()).count()
         assert max(count for _, count in rows_of(loads)) < skewed.count() / 8
 
@@ -52,13 +61,29 @@ def test_prefilter_keeps_wanted_keys_of_another_integer_type(spark, skewed):
     assert_same_rows(rows_of(kept), rows_of(skewed.where("key IN (2, 4)")))
 
 
+def test_a_few_wanted_keys_reach_the_scan(spark, skewed):
+    wanted = measure(spark.createDataFrame([(2,), (4,)], "key long"))
+    assert "PushedFilters: [In(key, [2,4])]" in physical_plan(narrow_scan(skewed, wanted, "key"))
+
+
+@pytest.mark.usefixtures("nothing_fits")
+def test_a_repeated_join_shuffles_only_the_changing_side(spark, skewed):
+    side = measure(spark.range(2000).select(F.col("id").alias("key")))
+    with repeated_join(skewed, side, "key") as joined_with:
+        joined_with(side).collect()
+        again = joined_with(side)
+        assert len(again.collect()) == skewed.dropna().count()
+        assert "Exchange" not in physical_plan(again).partition("InMemoryTableScan")[0]
+
+
+@pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("within", [[], ["key"]])
 def test_parallel_numbering_equals_a_window(skewed, within):
     rows, order = skewed.dropna(), [F.desc("value"), F.col("id")]
     group = Window.partitionBy(*within)
-    expected = rows.select("id", F.row_number().over(group.orderBy(order)), F.count("*").over(group))
-    with settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = number_rows(rows, order, within, size_name="size")
+    rank, size = F.row_number().over(group.orderBy(order)), F.count("*").over(group)
+    expected = rows.select("id", rank, size)
+    numbered = number_rows(rows, order, within, size_name="size")
     assert_same_rows(rows_of(numbered.select("id", "rank", "size")), rows_of(expected))
 
 
@@ -86,6 +111,12 @@ def test_scratch_tables_lie_in_the_configured_folder(spark):
     assert spark.conf.get(CHECKPOINT_SETTING, "") in scratch_path(spark)
 
 
+def test_a_cluster_without_a_shared_folder_is_an_error():
+    context = SimpleNamespace(applicationId="other", master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
+        scratch_path(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_scope_removes_its_own_tables_only(spark):
     def exists(table):
         return Path(urlparse(table.inputFiles()[0]).path).exists()

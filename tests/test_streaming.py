@@ -1,4 +1,5 @@
 import math
+from functools import partial
 
 import pytest
 
@@ -66,7 +67,8 @@ def test_each_arriving_query_is_answered_once(corpus_of, deliver, tables, tmp_pa
     index = tmp_path / "index"
     store_index(corpus_of(DOCUMENTS), index)
     deliveries = [[(0, "fish"), (7, None)], [(1, "red fish")]]
-    deliver(feeds.QUERY_SCHEMA, deliveries, lambda new: searching.answer_queries(new, index, tables))
+    answer = partial(searching.answer_queries, index=index, tables=tables)
+    deliver(feeds.QUERY_SCHEMA, deliveries, answer)
     postings = brute_force.postings(DOCUMENTS)
     rankings = [brute_force.ranking(postings, query) for query in ("fish", "red fish")]
     expected = [(number, *hit) for number, ranking in enumerate(rankings) for hit in ranking]

@@ -17,17 +17,17 @@ TERM_CASES = {
     "   ": ["   "],
     "": [],
     "café Über": ["café", "Über"],
-    "cafés": ["cafe", "́", "s"],
+    "cafe\u0301s": ["cafe", "\u0301", "s"],
     "a,\t;b": ["a", ",\t;", "b"],
     "end.\n(next\r\n \rlast": ["end", ".", "(", "next", " ", "last"],
-    "a b c": ["a", " ", "b", " ", "c"],
+    "a\u00a0b\u2028c": ["a", "\u00a0", "b", "\u2028", "c"],
 }
 
 
 @pytest.fixture(scope="module")
 def random_texts():
     chance = random.Random(1)
-    alphabet = "aab_7٣éж\U00010400́\U0001f41f²   \t\v\f\r\n\n.,#\x85  "
+    alphabet = "aab_7٣éж\U00010400\u0301\U0001f41f²   \t\v\f\r\n\n.,#\x85\u00a0\u2028"
     return ["".join(chance.choices(alphabet, k=chance.randrange(12))) for _ in range(5000)]
 
 

@@ -7,10 +7,11 @@ from pyspark.errors import AnalysisException
 
 from termloom.jobs.indexing import export_tfidf
 from termloom.queries.indexing import validate_input_files
+from termloom.session import temporary_settings
 from termloom.sources.text_files import read_text_files, split_paths
 from tests import brute_force
 from tests.odd_tables import RAW_FILES
-from tests.support import assert_same_rows, data_folder, rows_of, run_sql, settings
+from tests.support import assert_same_rows, data_folder, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -70,7 +71,7 @@ def test_large_files_are_read_in_pieces_without_losing_a_line(spark, tmp_path):
     (tmp_path / "plain.txt").write_bytes(content)
     (tmp_path / "packed.gz").write_bytes(gzip.compress(content))
     (tmp_path / "packed.bz2").write_bytes(bz2.compress(content))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 300_000}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": 300_000}):
         found = rows_of(read_text_files(spark, [tmp_path]).lines)
     assert Counter(line for _, line in found) == Counter(lines * 3)
 
