@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from termloom.operators import scoring
 from termloom.operators.evaluation import pairwise_accuracy
-from termloom.operators.relevance import bm25_postings
+from termloom.operators.relevance import bm25_postings, index_with_lengths
 from termloom.plans.joins import join, measure
 from termloom.plans.scratch import stage
 from termloom.sources.corpus import Corpus
@@ -50,7 +50,7 @@ def describe_pairs(corpus: Corpus, queries: DataFrame, pairs: DataFrame) -> Data
     the root of the share of the document that these make up, and the document's size.
     """
     terms = scoring.count_query_terms(queries)
-    postings, lengths = bm25_postings(corpus, terms)
+    postings, lengths = bm25_postings(index_with_lengths(corpus, terms))
     found = scoring.look_up(measure(pairs.select("query_id", "doc_id")), terms, postings)
     matches = found.groupBy("query_id", "doc_id").agg(
         F.sum(F.col("repeats") * F.col("tfidf")).alias("score"),

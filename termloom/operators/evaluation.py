@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.weights import comparable
-from termloom.plans.ordering import number_rows
+from termloom.functions.weights import best_first, comparable
+from termloom.plans.ordering import number_rows, top_k
 from termloom.plans.scratch import stage
 
 
@@ -45,12 +45,31 @@ def evaluate_ranking(ranking: DataFrame, grades: DataFrame, cutoff: int = 10) ->
     )
 
 
+def ndcg(rankings: DataFrame, grades: DataFrame, cutoff: int = 10) -> DataFrame:
+    """Normalised discounted cumulative gain of each ``ranker`` on each query that it answers.
+
+    A grade g at rank r gains (2^g - 1) / log2(1 + r). Unjudged hits gain nothing, so
+    ``n_judged`` tells how far the figure can be trusted. Queries without a document graded
+    above 0 get no row.
+    """
+    gain = F.coalesce(F.sum((F.pow(2, "grade") - 1) / F.log2(1 + F.col("rank"))), F.lit(0.0))
+    stored = stage(grades)
+    ideal = top_k(stored.where(F.col("grade") > 0), cutoff, best_first("grade"), ["query_id"])
+    most = ideal.groupBy("query_id").agg(gain.alias("most"))
+    graded = rankings.where(F.col("rank") <= cutoff).join(stored, ["query_id", "doc_id"], "left")
+    gains = graded.groupBy("ranker", "query_id").agg(
+        F.count("grade").alias("n_judged"), gain.alias("gain")
+    )
+    normalised = (F.col("gain") / F.col("most")).alias("ndcg")
+    return gains.join(most, "query_id").select("ranker", "query_id", "n_judged", normalised)
+
+
 def pairwise_accuracy(graded: DataFrame, scores: Sequence[str]) -> DataFrame:
     """How often each score column orders two differently graded documents of a query right.
 
     One row per ``ranker`` with ``n_comparisons`` and ``share_right``; equal scores count half.
     No pairs are formed. For every two grades, the sum of the better documents' ranks tells
-    how many worse ones they beat, as in the Mann-Whitney test.
+    how many worse ones they beat, as in the Mann-Whitney test. The scale of grades is short.
     """
     scored = graded.unpivot(["query_id", "grade"], list(scores), "ranker", "value")
     grades = [row[0] for row in graded.select("grade").distinct().collect()]

@@ -1,11 +1,14 @@
 """Rankings that improve on the plain sum of weights, which favours huge documents."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.functions import text, weights
 from termloom.operators import scoring
 from termloom.operators.indexing import (
+    Index,
     count_terms,
     index_corpus,
     index_counts,
@@ -26,27 +29,32 @@ _TRIAL_WORDS = 1000
 
 def cosine_search(corpus: Corpus, queries: DataFrame) -> DataFrame:
     """Score hits by the cosine between the query's term counts and the document's weights."""
-    terms = scoring.count_query_terms(queries)
-    length = F.sqrt(F.sum(F.col("repeats") * F.col("repeats"))).alias("length")
-    postings = index_corpus(corpus).postings
-    normed = join(prefilter(postings, terms, "term"), vector_norms(postings), "doc_id")
-    hits = scoring.score_queries(normed.withColumn("tfidf", F.col("tfidf") / F.col("norm")), terms)
-    scaled = join(hits, terms.condense("query_id", length), "query_id")
-    return scaled.select("query_id", "doc_id", (F.col("score") / F.col("length")).alias("score"))
+    return _cosine_scores(index_corpus(corpus), scoring.count_query_terms(queries))
 
 
 def bm25_search(corpus: Corpus, queries: DataFrame) -> DataFrame:
     """Score hits by the sum of their BM25 weights."""
     terms = scoring.count_query_terms(queries)
-    postings, _ = bm25_postings(corpus, terms)
+    postings, _ = bm25_postings(index_with_lengths(corpus, terms))
     return scoring.score_queries(postings, terms, weight="bm25")
 
 
-def bm25_postings(corpus: Corpus, needed: Measured) -> tuple[DataFrame, Measured]:
-    """The postings of the ``needed`` terms with ``bm25``, and each document's ``length``.
+def score_every_way(corpus: Corpus, queries: DataFrame) -> DataFrame:
+    """The hits under each ``ranker``, ``tfidf``, ``cosine`` and ``bm25``, from one index."""
+    index, terms = index_corpus(corpus), scoring.count_query_terms(queries)
+    hits = {
+        "tfidf": scoring.score_queries(index.postings, terms),
+        "cosine": _cosine_scores(index, terms),
+        "bm25": scoring.score_queries(bm25_postings(index)[0], terms, weight="bm25"),
+    }
+    labelled = (rows.withColumn("ranker", F.lit(ranker)) for ranker, rows in hits.items())
+    return reduce(DataFrame.unionByName, labelled)
+
 
-    Lengths take every term, but the others can be counted together, so that the shuffle
-    stays as small as for a plain search.
+def index_with_lengths(corpus: Corpus, needed: Measured) -> Index:
+    """An index of the ``needed`` terms whose counts still add up to each document's length.
+
+    The other terms are counted together, so the shuffle is as small as for a plain search.
     """
     tokens = tokenize(corpus)
     if needed.small:
@@ -55,9 +63,12 @@ def bm25_postings(corpus: Corpus, needed: Measured) -> tuple[DataFrame, Measured
         marked = join(tokens.select("*", code), codes, "code", "left")
         term = F.when(F.col("needed"), F.col("term")).otherwise(_OTHER_TERMS)
         tokens = marked.select("doc_id", term.alias("term"))
-    index = index_counts(count_terms(tokens), corpus.doc_ids)
-    lengths = measure(index.counts.groupBy("doc_id").agg(F.sum("cnt").alias("length")))
+    return index_counts(count_terms(tokens), corpus.doc_ids)
 
+
+def bm25_postings(index: Index) -> tuple[DataFrame, Measured]:
+    """The postings with ``bm25``, and the ``length`` of each document that has terms."""
+    lengths = measure(index.counts.groupBy("doc_id").agg(F.sum("cnt").alias("length")))
     n_docs = F.col("n_docs")
     mean_length = lengths.rows.agg(F.sum("length")).scalar() / n_docs
     bm25 = weights.bm25(F.col("cnt"), n_docs, F.col("df"), F.col("length") / mean_length)
@@ -74,7 +85,7 @@ def feedback_search(
     ``limit``. The column ``added`` lists these words in order, separated by spaces.
     """
     postings = stage(index_corpus(corpus).postings.select("term", "doc_id", "tfidf"))
-    terms = scoring.count_query_terms(queries).select("*", F.lit(0).alias("step"))
+    terms = measure(scoring.count_query_terms(queries).rows.withColumn("step", F.lit(0)))
 
     def best_hits() -> DataFrame:
         return scoring.rank(scoring.score_queries(postings, terms), limit, ["query_id"])
@@ -90,6 +101,15 @@ def feedback_search(
     return join(best_hits(), additions, "query_id", "left").fillna("", "added")
 
 
+def _cosine_scores(index: Index, terms: Measured) -> DataFrame:
+    length = F.sqrt(F.sum(F.col("repeats") * F.col("repeats")).over(Window.partitionBy("query_id")))
+    unit_queries = terms.select("query_id", "term", (F.col("repeats") / length).alias("repeats"))
+    asked_for = prefilter(index.postings, terms, "term")
+    normed = join(asked_for, vector_norms(index.postings), "doc_id")
+    unit_documents = normed.withColumn("value", F.col("tfidf") / F.col("norm"))
+    return scoring.score_queries(unit_documents, unit_queries, weight="value")
+
+
 def _heaviest_new_words(
     postings: DataFrame, hits: Measured, terms: Measured, limit: int
 ) -> DataFrame:

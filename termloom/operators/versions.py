@@ -63,14 +63,29 @@ def ranking_drift(
     terms = scoring.count_query_terms(queries)
     corpus = _all_versions(files, changes)
     counts = count_terms(prefilter(tokenize(corpus), terms, "term"))
-    index = _index_states(counts, corpus, changes, {"old": F.lit(False), "new": F.lit(True)})
+    index = _index_states(counts, corpus, changes, _before_and_after())
     hits = scoring.score_queries(index.postings, terms, scope=["state"])
-    ranks = (
-        F.max(F.when(F.col("state") == state, F.col("rank"))).alias(f"{state}_rank")
-        for state in ("old", "new")
-    )
     best = scoring.rank(hits, limit, ["query_id", "state"])
-    return best.groupBy("query_id", "doc_id").agg(*ranks)
+    return best.groupBy("query_id", "doc_id").agg(*_old_and_new("rank"))
+
+
+def vocabulary_drift(files: DataFrame, changes: DataFrame) -> DataFrame:
+    """``old_df`` and ``new_df`` of each term that the changes bring to more or fewer documents."""
+    corpus = _all_versions(files, changes)
+    index = _index_states(count_terms(tokenize(corpus)), corpus, changes, _before_and_after())
+    frequencies = index.vocabulary.rows.groupBy("term").agg(*_old_and_new("df")).fillna(0)
+    return frequencies.where(F.col("old_df") != F.col("new_df"))
+
+
+def _before_and_after() -> dict[str, Column]:
+    return {"old": F.lit(False), "new": F.lit(True)}
+
+
+def _old_and_new(value: str) -> list[Column]:
+    return [
+        F.max(F.when(F.col("state") == state, F.col(value))).alias(f"{state}_{value}")
+        for state in _before_and_after()
+    ]
 
 
 def _all_versions(files: DataFrame, changes: DataFrame) -> Corpus:

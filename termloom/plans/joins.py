@@ -39,7 +39,7 @@ class Measured:
         return self.n_bytes <= broadcast_limit(self.rows.sparkSession)
 
     def select(self, *columns: str | Column) -> "Measured":
-        """Keep or rename some columns; the bounds still hold."""
+        """Project to columns that are no wider than the stored ones, so the bounds still hold."""
         return replace(self, rows=self.rows.select(*columns))
 
     def where(self, condition: Column) -> "Measured":

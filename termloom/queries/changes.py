@@ -77,5 +77,17 @@ def ranking_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     return versions.ranking_drift(*_files_and_changes(spark, sf_dir), queries, limit=10)
 
 
+VOCABULARY_DRIFT_SQL = f"""
+WITH {sql.index(_BEFORE_AND_AFTER, scope="state")}
+SELECT term, count(*) FILTER (scope = 0) AS old_df, count(*) FILTER (scope = 1) AS new_df
+FROM counts GROUP BY term HAVING old_df <> new_df
+"""
+
+
+def vocabulary_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The terms that the pending changes add, remove, spread or thin out."""
+    return versions.vocabulary_drift(*_files_and_changes(spark, sf_dir))
+
+
 def _files_and_changes(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, sf_dir, "corpus_files"), read_table(spark, sf_dir, "file_changes")

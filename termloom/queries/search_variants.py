@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termloom.operators import matching, relevance, scoring
+from termloom.operators import evaluation, matching, relevance, scoring
 from termloom.queries import sql
 from termloom.queries.tables import read_corpus, read_table
 from termloom.sources.corpus import Corpus
@@ -132,6 +132,33 @@ def bm25_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _top_ten(relevance.bm25_search(*_inputs(spark, sf_dir)))
 
 
+COMPARE_RANKERS_SQL = f"""
+WITH rankings AS (
+    SELECT 'tfidf' AS ranker, * FROM (WITH {sql.index()}, {sql.hits()} {sql.TOP_TEN})
+    UNION ALL SELECT 'cosine', * FROM ({COSINE_SEARCH_SQL})
+    UNION ALL SELECT 'bm25', * FROM ({BM25_SEARCH_SQL})
+),
+grades AS (SELECT query_id, file_name AS doc_id, max(grade) AS grade FROM judgments GROUP BY ALL),
+ideal AS (
+    SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY grade DESC) AS rank
+    FROM grades WHERE grade > 0 QUALIFY rank <= 10
+),
+most AS (SELECT query_id, sum((2 ** grade - 1) / log2(1 + rank)) AS gain FROM ideal GROUP BY ALL)
+SELECT ranker, query_id, count(grade) AS n_judged,
+    coalesce(sum((2 ** grade - 1) / log2(1 + rank)), 0) / gain AS ndcg
+FROM rankings LEFT JOIN grades USING (query_id, doc_id) JOIN most USING (query_id)
+GROUP BY ranker, query_id, gain
+"""
+
+
+def compare_rankers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well the plain sum, the cosine and BM25 each fill every query's top ten, by nDCG."""
+    hits = relevance.score_every_way(*_inputs(spark, sf_dir))
+    rankings = scoring.rank(hits, limit=10, within=["ranker", "query_id"])
+    grades = evaluation.best_grades(read_table(spark, sf_dir, "judgments"))
+    return evaluation.ndcg(rankings, grades, cutoff=10)
+
+
 def _feedback_step_sql(step: int) -> str:
     """The best hits of the terms so far, and those terms with one more."""
     return f"""
