@@ -50,6 +50,8 @@ def _parser() -> argparse.ArgumentParser:
     add("batch", "store the ranked hits of many queries", _batch, corpus, queries, limit)
     add("index", "store an index for lookups", _from_corpus(indexing.store_index), corpus)
     add("lookup", "write a query's ranked hits from a stored index", _lookup, query, limit)
+    add("load-postings", "store posting lines as a table", _from_export(exported.load_postings))
+    add("load-hits", "store hit lines as a table", _from_export(exported.load_hits, "run_dir"))
     add("merge-counts", "index exported counts", _from_export(exported.merge_counts))
     add("weight-tf", "weight exported frequencies", _from_export(exported.weight_frequencies))
     add("search-weights", "answer queries from exported weights", _search_weights, queries)

@@ -42,7 +42,7 @@ def occurrences(text: Column, term: str) -> Column:
     A word is sought directly, which is several times faster than splitting the text.
     """
     # Java looks behind by whole code points only if the pattern holds one beyond 16 bits.
-    word_char_before = rf"(?:{_WORD_CHAR}|{chr(0x10400)})"
+    word_char_before = f"(?:{_WORD_CHAR}|\N{DESERET CAPITAL LETTER LONG I})"
     as_word = F.regexp_count(text, F.lit(f"{term}(?!{_WORD_CHAR})(?<!{word_char_before}{term})"))
     as_symbols = F.array_size(F.filter(terms(text), lambda found: found == F.lit(term)))
     return F.when(is_word(F.lit(term)), as_word).otherwise(as_symbols)

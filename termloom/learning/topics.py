@@ -2,14 +2,13 @@
 
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.functions import text
 from termloom.learning.vectors import as_features, pack_rows
 from termloom.operators.indexing import Index, index_corpus
 from termloom.plans.joins import Measured, join, measure
-from termloom.plans.ordering import top_k
 from termloom.sources.corpus import Corpus
 from termloom.sources.sinks import OutputFolder
 
@@ -63,9 +62,10 @@ def model_topics(
 
 def _topical_words(index: Index, size: int) -> Measured:
     df = F.col("df")
-    usable = index.vocabulary.rows.where((df >= 2) & (df <= _MAX_DOCUMENT_SHARE * F.col("n_docs")))
-    chosen = top_k(usable, size, [F.desc("df"), "term"])
-    return measure(chosen.select("term", (F.col("rank") - 1).cast("int").alias("slot")))
+    usable = index.vocabulary.where((df >= 2) & (df <= _MAX_DOCUMENT_SHARE * F.col("n_docs")))
+    chosen = usable.first(size, df.desc(), "term")
+    slot = F.row_number().over(Window.orderBy("term")) - 1
+    return measure(chosen.rows.select("term", slot.alias("slot")))
 
 
 def _fit(features: DataFrame, n_topics: int, n_iterations: int, seed: int) -> LDAModel:

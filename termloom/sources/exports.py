@@ -8,18 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.functions import records
-from termloom.sources.text_files import Paths, folder_name, read_text_files
+from termloom.sources.text_files import Paths, folder_of, read_text_files
 
 
 def read_export_folders(spark: SparkSession, paths: Paths, folder_column: str) -> DataFrame:
-    """The lines of exported files, with their folder's name in ``folder_column``.
+    """The lines of exported files, with their folder's path in ``folder_column``.
 
     An export with a part missing would give wrong statistics, so a damaged file is an error.
     """
     files = read_text_files(spark, paths)
     if damaged := files.damaged.first():
         raise OSError(f"cannot read {damaged['path']}: {damaged['error']}")
-    folder = folder_name(F.col("path")).alias(folder_column)
+    folder = folder_of(F.col("path")).alias(folder_column)
     return files.lines.select(folder, F.col("line").alias("line_text"))
 
 

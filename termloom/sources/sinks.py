@@ -24,8 +24,7 @@ class OutputFolder:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        if SharedPath(spark, path).exists():
-            raise FileExistsError(f"the output folder {path} already exists")
+        refuse_existing(spark, path)
         self._spark = spark
         self.path = str(path)
 
@@ -60,6 +59,11 @@ class OutputFolder:
         lines.write.mode("append").partitionBy(*per).text(self.path)
 
 
+def refuse_existing(spark: SparkSession, output: str) -> None:
+    if SharedPath(spark, output).exists():
+        raise FileExistsError(f"the output folder {output} already exists")
+
+
 def _guard_first_line(line: Column) -> Column:
     """Readers drop a byte-order mark that opens a file, so one that is data is written twice."""
     mark = F.lit("\N{BYTE ORDER MARK}")

@@ -6,6 +6,7 @@ starts with ``_`` or a dot are hidden. Text is UTF-8: a leading byte-order mark
 and invalid bytes become U+FFFD. Lines end at CRLF, CR or LF.
 """
 
+import logging
 import re
 from collections import defaultdict
 from collections.abc import Sequence
@@ -22,6 +23,8 @@ from termloom.plans.joins import join, measure
 from termloom.sources.compressed import has_gzip_name, inspect_gzip, unpack_text
 from termloom.sources.corpus import Corpus
 
+log = logging.getLogger(__name__)
+
 Paths = str | Sequence[str]
 
 _READ_OPTIONS = {
@@ -87,6 +90,8 @@ def read_text_files(spark: SparkSession, paths: Paths) -> TextFiles:
     archives = _union(packed)
     errors = archives.select("path", inspect_gzip(F.col("content"))["error"].alias("error"))
     damaged = measure(errors.dropna())
+    if damaged.n_rows:
+        log.warning("leaving out %d gzip files that fail to unpack", damaged.n_rows)
     blocks = unpack_text(join(archives, damaged, "path", "anti"))
     unpacked = blocks.select("path", F.explode(text.lines(F.col("text"))).alias("line"))
     readable = join(_union(listed), damaged, "path", "anti")
@@ -103,8 +108,8 @@ def file_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def folder_name(path: Column) -> Column:
-    return F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+def folder_of(path: Column) -> Column:
+    return F.left(path, F.length(path) - F.length(file_name(path)) - 1)
 
 
 def is_hidden(path: Column) -> Column:

@@ -17,6 +17,8 @@ from termloom.sources.corpus import Corpus
 from termloom.sources.table_set import TableSet, Update, summing
 from termloom.streaming.feeds import commit_batches
 
+_LANES_PER_REQUEST = 64
+
 
 def register_vocabulary(corpus: Corpus, tables: TableSet) -> None:
     """Store the corpus's terms, against which searched terms are flagged."""
@@ -38,9 +40,7 @@ def count_searched_terms(
     watermark only bounds how long redeliveries are remembered; the feed must be in order of
     ``received_at`` to within ``feed_disorder``.
     """
-    unique = requests.withWatermark("received_at", feed_disorder).dropDuplicates(
-        ["request_id", "received_at"]
-    )
+    unique = _first_deliveries(requests.withWatermark("received_at", feed_disorder))
     is_late = F.col("received_at") - F.col("asked_at") > F.lit(max_delay)
 
     def count(update: Update, batch: DataFrame) -> None:
@@ -64,3 +64,10 @@ def read_hourly_counts(tables: TableSet) -> DataFrame:
     """``hour_start``, ``term``, ``n_requests`` and ``indexed``, the open hours included."""
     counts = summing("n_requests")(tables.read("hourly_counts"))
     return counts.select("hour_start", "term", "n_requests", "indexed")
+
+
+def _first_deliveries(requests: DataFrame) -> DataFrame:
+    """Drop repeats in two steps, so that a flood of one request does not meet in one task."""
+    request = ["request_id", "received_at"]
+    in_lanes = requests.withColumn("lane", F.spark_partition_id() % _LANES_PER_REQUEST)
+    return in_lanes.dropDuplicates([*request, "lane"]).drop("lane").dropDuplicates(request)

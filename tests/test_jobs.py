@@ -108,6 +108,15 @@ def test_each_run_is_ranked_in_its_own_folder_and_bad_lines_are_kept(spark, tmp_
     assert rows_of(pq.read_table(tmp_path / "out" / "_quarantine")) == [lines[-1]]
 
 
+def test_exports_in_folders_of_one_name_stay_apart(spark, corpus_of, tmp_path):
+    exports = [tmp_path / month / "counts" for month in ("may", "june")]
+    for export in exports:
+        indexing.export_counts(corpus_of([("a", "x x")]), export)
+    lines = read_export_folders(spark, exports, "export_dir")
+    merged = exported.merge_counts(lines, tmp_path / "all")
+    assert rows_of(merged.select("term", "doc_id", "cnt")) == [("x", "a", 4)]
+
+
 class StoppingSearch(ResumableSearch):
     stop_in = None
 
@@ -157,7 +166,8 @@ def test_commands_chain_from_folders_to_a_ranking(spark, tmp_path, monkeypatch):
 
     run("search", "in", "hits")
     run("rank-hits", "hits", "ranked")
-    assert written_lines(tmp_path / "ranked" / "run_dir=hits") == RANKED_LINES["alpha beta"]
+    (ranked,) = (tmp_path / "ranked").glob("run_dir=*hits")
+    assert written_lines(ranked) == RANKED_LINES["alpha beta"]
     run("count", "in", "counts")
     run("merge-counts", "counts", "index")
     run("lookup", "index", "best", "--query", "gamma delta", "--limit", "1")

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.errors import AnalysisException
 
-from termloom.jobs.indexing import export_tfidf
+from termloom.jobs.folders import index_folders
 from termloom.queries.indexing import validate_input_files
 from termloom.session import temporary_settings
 from termloom.sources.text_files import read_text_files, split_paths
@@ -39,8 +39,8 @@ def test_lines_carry_their_exact_file_name(files):
     assert_same_rows(rows_of(files.corpus().texts), expected)
 
 
-def test_empty_files_count_and_damaged_ones_are_reported(spark, files, tmp_path):
-    weights = export_tfidf(files.corpus(), tmp_path / "out")
+def test_empty_files_count_and_damaged_ones_are_reported(spark, root, tmp_path):
+    weights = index_folders(spark, [root / "in", root / "k=v x"], tmp_path / "out")
     assert_same_rows(rows_of(weights), brute_force.weights(brute_force.read_files(RAW_FILES)))
     report = spark.read.parquet(str(tmp_path / "out" / "_damaged_files"))
     assert names(report) == ["cut.txt.gz", "false.txt.gz"]
