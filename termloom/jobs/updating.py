@@ -11,7 +11,9 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termloom.functions.text import split_query
 from termloom.operators.indexing import Index, count_terms, tokenize, with_idf
+from termloom.operators.scoring import score_query
 from termloom.operators.versions import change_order, deciding_changes, is_put
 from termloom.plans.joins import Measured, join, measure, narrow_scan, prefilter
 from termloom.plans.partitioning import cluster_by
@@ -34,10 +36,12 @@ class StoredCorpus:
         self.tables = TableSet(spark, path)
 
     def create(self, files: DataFrame) -> None:
+        """Store the first version. The folder must not hold one yet."""
         with self.tables.create() as update:
             update.replace("files", files.select(*FILE_COLUMNS, _no_change_id()))
 
     def merge(self, changes: DataFrame) -> None:
+        """Upsert a batch of changes in one commit."""
         with self.tables.update() as update:
             news, decisions = _record_decisions(update, changes)
             if decisions.n_rows:
@@ -52,6 +56,7 @@ class StoredCorpus:
             update.drop("overrides")
 
     def read(self) -> DataFrame:
+        """The files as of the last commit."""
         return _current_files(self.tables.latest())
 
 
@@ -67,6 +72,7 @@ class LiveIndex:
         self.tables = TableSet(spark, path)
 
     def create(self, files: DataFrame) -> None:
+        """Index the files as the first version. The folder must not hold one yet."""
         with self.tables.create() as update:
             never = F.lit(None).cast("timestamp").alias("changed_at")
             kind = F.lit("put").alias("change_kind")
@@ -77,6 +83,7 @@ class LiveIndex:
             update.replace("terms", _term_changes(counts.limit(0), counts))
 
     def apply(self, changes: DataFrame) -> None:
+        """Index a batch of changes in one commit."""
         with self.tables.update() as update:
             self.apply_within(update, changes)
 
@@ -109,9 +116,17 @@ class LiveIndex:
         return _vocabulary(self.tables.latest())
 
     def read(self) -> Index:
+        """The whole index as of the last commit."""
         snapshot = self.tables.latest()
-        counts = summing("cnt")(snapshot.read("counts").select("term", "doc_id", "cnt"))
-        return Index(counts, measure(_vocabulary(snapshot)))
+        counts, vocabulary = _document_counts(snapshot), measure(_vocabulary(snapshot))
+        return Index(counts if vocabulary.small else stage(counts), vocabulary)
+
+    def search(self, query: str) -> DataFrame:
+        """``doc_id`` and ``score`` of a query's hits, summing up its own terms' rows only."""
+        snapshot, is_sought = self.tables.latest(), F.col("term").isin(split_query(query))
+        vocabulary = measure(_vocabulary(snapshot).where(is_sought))
+        index = Index(_document_counts(snapshot).where(is_sought), vocabulary)
+        return score_query(index.postings, query)
 
 
 def split_by_arrival(changes: DataFrame, n_batches: int) -> list[DataFrame]:
@@ -177,6 +192,10 @@ def _term_changes(stored: DataFrame, signed: DataFrame) -> DataFrame:
     )
 
 
+def _document_counts(snapshot: Snapshot) -> DataFrame:
+    return summing("cnt")(snapshot.read("counts").select("term", "doc_id", "cnt"))
+
+
 def _vocabulary(snapshot: Snapshot) -> DataFrame:
     files = deciding_changes(snapshot.read("decisions")).where(is_put())
     doc_ids = files.select(F.col("file_name").alias("doc_id"))

@@ -39,7 +39,7 @@ def cluster_documents(
     for _ in range(_MAX_EXACT_ITERATIONS):
         members = measure(assignment)
         centres = _centres(matrix, members, n_clusters)
-        fits = join(_cosines(matrix.entries, centres, n_clusters), members, "doc_id")
+        fits = _cosines(matrix.entries, centres, n_clusters).join(members.rows, "doc_id")
         fits = stage(fits.withColumn("similarity", F.get("cosines", "cluster_id")))
         assignment = _improve(fits, n_clusters, max_misplaced)
         if assignment is None:

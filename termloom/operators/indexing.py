@@ -40,19 +40,22 @@ class Index:
         account for most postings, so only the postings of rare terms are shuffled, and that
         just once: the result is always cheap to read again.
         """
-        keys = [*self.scope, "term"]
         if self.vocabulary.small:
-            joined = join(self.counts, self.vocabulary, keys)
+            joined = join(self.counts, self.vocabulary, [*self.scope, "term"])
         else:
-            is_common = _commonest_terms(self.vocabulary.rows)
-            common = measure(self.vocabulary.rows.where(is_common))
-            rare_counts = join(self.counts, common, keys, "anti")
-            rare = stage(join(rare_counts, self.vocabulary.where(~is_common), keys))
-            joined = join(self.counts, common, keys).unionByName(rare)
+            joined = self._join_in_two_parts()
         if "tf" not in joined.columns:
             joined = term_frequency(joined)
         return joined.withColumn("tfidf", F.col("idf") * F.col("tf"))
 
+    def _join_in_two_parts(self) -> DataFrame:
+        keys, terms = [*self.scope, "term"], self.vocabulary.rows
+        is_common = _commonest_terms(terms)
+        common = measure(terms.where(is_common))
+        # No rare term can be hot: each of the many common ones has more postings.
+        rare = join(self.counts, common, keys, "anti").join(terms.where(~is_common), keys)
+        return join(self.counts, common, keys).unionByName(stage(rare))
+
 
 def tokenize(corpus: Corpus, split: Splitter = text.terms) -> DataFrame:
     """``doc_id`` and ``term``, one row per occurrence."""

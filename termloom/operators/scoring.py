@@ -69,9 +69,8 @@ def match(
     postings that move to their document's task. No document brings more of them than the
     queries have terms.
     """
-    if terms.small:
-        postings = cluster_by(prefilter(postings, terms, *on), *scope, "doc_id")
-    return join(postings, terms, on)
+    asked_for = prefilter(postings, terms, *on)
+    return join(cluster_by(asked_for, *scope, "doc_id") if terms.small else asked_for, terms, on)
 
 
 def score_queries(

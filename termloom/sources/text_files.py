@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from termloom.filesystem import SharedPath, glob_as_regex
 from termloom.functions import text
-from termloom.plans.joins import join, measure
+from termloom.plans.joins import Measured, join, measure
+from termloom.plans.partitioning import spread
 from termloom.sources.compressed import has_gzip_name, inspect_gzip, unpack_text
 from termloom.sources.corpus import Corpus
 
@@ -41,8 +42,8 @@ class TextFiles:
     """What a scan found.
 
     Attributes:
-        lines: ``path`` and ``line``, one row per line of a readable file.
-        readable: ``path`` of every readable file, including those without a line.
+        lines: ``path``, ``name`` and ``line``, one row per line of a readable file.
+        readable: ``path`` and ``name`` of every readable file, including those without a line.
         damaged: ``path`` and ``error`` of every file that failed to decompress.
     """
 
@@ -52,7 +53,7 @@ class TextFiles:
 
     def corpus(self, id_from_path: bool = False) -> Corpus:
         """The files as documents. Those of one name merge, unless ids are full paths."""
-        doc_id = (F.col("path") if id_from_path else file_name(F.col("path"))).alias("doc_id")
+        doc_id = F.col("path" if id_from_path else "name").alias("doc_id")
         texts = self.lines.select(doc_id, F.col("line").alias("text"))
         return Corpus(texts, self.readable.select(doc_id), damaged_files=self.damaged)
 
@@ -73,29 +74,11 @@ class _Selection:
 
 def read_text_files(spark: SparkSession, paths: Paths) -> TextFiles:
     """Scan the inputs. Plain files of any size are split between tasks; gzip files cannot be."""
-    is_packed = has_gzip_name(F.col("_metadata.file_name"))
-    path = _readable_path(F.col("_metadata.file_path")).alias("path")
-    plain, packed, listed = [], [], []
-    for selection, roots in _group_inputs(spark, paths).items():
-        is_input = selection.holds(F.col("_metadata.file_path"))
-        as_lines, as_bytes = (_load(spark, form, roots) for form in ("text", "binaryFile"))
-        line = F.make_valid_utf8("value").alias("line")
-        plain.append(as_lines.where(is_input & ~is_packed).select(path, line))
-        packed.append(as_bytes.where(is_input & is_packed).select(path, "content"))
-        # No scan gives a row for a file of zero bytes; only the listing shows those.
-        uris = pa.table({"uri": pa.array(as_lines.inputFiles(), pa.string())})
-        inputs = spark.createDataFrame(uris).where(selection.holds(F.col("uri")))
-        listed.append(inputs.select(_readable_path(F.col("uri")).alias("path")))
-
-    archives = _union(packed)
-    errors = archives.select("path", inspect_gzip(F.col("content"))["error"].alias("error"))
-    damaged = measure(errors.dropna())
-    if damaged.n_rows:
-        log.warning("leaving out %d gzip files that fail to unpack", damaged.n_rows)
-    blocks = unpack_text(join(archives, damaged, "path", "anti"))
-    unpacked = blocks.select("path", F.explode(text.lines(F.col("text"))).alias("line"))
-    readable = join(_union(listed), damaged, "path", "anti")
-    return TextFiles(_union([*plain, unpacked]), readable, damaged.rows)
+    scans = [_scan(spark, roots, chosen) for chosen, roots in _group_inputs(spark, paths).items()]
+    listed, plain, archives = (reduce(DataFrame.union, tables) for tables in zip(*scans))
+    unpacked, damaged = _unpack(archives)
+    readable = join(listed, damaged, "path", "anti")
+    return TextFiles(plain.unionByName(_with_name(unpacked)), _with_name(readable), damaged.rows)
 
 
 def split_paths(paths: Paths) -> list[str]:
@@ -144,17 +127,53 @@ def _is_pattern(path: str) -> bool:
     return any(char in path for char in "*?[{")
 
 
-def _load(spark: SparkSession, form: str, paths: list[str]) -> DataFrame:
-    """Open the inputs. A missing file or folder is an error; a pattern may match nothing."""
-    found = [path for path in paths if not _is_pattern(path) or SharedPath(spark, path).matches()]
-    return spark.read.format(form).options(**_READ_OPTIONS).load(found)
+def _scan(
+    spark: SparkSession, roots: list[str], chosen: _Selection
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The paths of the chosen files, the lines of plain ones and the content of gzip ones.
+
+    A missing file or folder is an error; a pattern may match nothing.
+    """
+    found = [root for root in roots if not _is_pattern(root) or SharedPath(spark, root).matches()]
+    as_lines = spark.read.load(found, "text", **_READ_OPTIONS)
+    as_bytes = spark.read.load(found, "binaryFile", **_READ_OPTIONS)
+
+    # No scan gives a row for a file of zero bytes; only the listing shows those.
+    listing = spark.createDataFrame(pa.table({"uri": pa.array(as_lines.inputFiles(), pa.string())}))
+    listed_uri, uri = F.col("uri"), F.col("_metadata.file_path")
+    # Spark would test every line again, so the filter is left out if it rules out no file.
+    all_chosen = listing.where(~chosen.holds(listed_uri)).isEmpty()
+    is_input = F.lit(True) if all_chosen else chosen.holds(uri)
+
+    path, name = _readable_path(uri).alias("path"), _decoded(F.col("_metadata.file_name"))
+    plain = as_lines.where(is_input & ~has_gzip_name(name))
+    return (
+        listing.where(chosen.holds(listed_uri)).select(_readable_path(listed_uri).alias("path")),
+        plain.select(path, name.alias("name"), F.make_valid_utf8("value").alias("line")),
+        as_bytes.where(is_input & has_gzip_name(name)).select(path, "content"),
+    )
+
+
+def _unpack(archives: DataFrame) -> tuple[DataFrame, Measured]:
+    """The lines of the sound gzip files, and the errors of the others."""
+    errors = archives.select("path", inspect_gzip(F.col("content"))["error"].alias("error"))
+    damaged = measure(errors.dropna())
+    if damaged.n_rows:
+        log.warning("leaving out %d gzip files that fail to unpack", damaged.n_rows)
+    blocks = spread(unpack_text(join(archives, damaged, "path", "anti")))
+    return blocks.select("path", F.explode(text.lines(F.col("text"))).alias("line")), damaged
+
+
+def _with_name(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("name", file_name(F.col("path")))
 
 
 def _readable_path(uri: Column) -> Column:
-    """Undo a URI's percent-encoding, in which a plus sign stands for itself."""
-    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.replace(decoded, F.lit(":///"), F.lit(":/"))
+    """Scans and listings spell an empty host differently; this settles on one way."""
+    return F.replace(_decoded(uri), F.lit(":///"), F.lit(":/"))
 
 
-def _union(tables: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, tables)
+def _decoded(uri: Column) -> Column:
+    """Undo a URI's percent-encoding, in which a plus sign stands for itself."""
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.when(uri.contains("%"), decoded).otherwise(uri)

@@ -73,7 +73,7 @@ def test_large_files_are_read_in_pieces_without_losing_a_line(spark, tmp_path):
     (tmp_path / "packed.bz2").write_bytes(bz2.compress(content))
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": 300_000}):
         found = rows_of(read_text_files(spark, [tmp_path]).lines)
-    assert Counter(line for _, line in found) == Counter(lines * 3)
+    assert Counter(line for _, _, line in found) == Counter(lines * 3)
 
 
 @pytest.mark.parametrize("odd", [False, True])

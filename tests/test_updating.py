@@ -68,6 +68,8 @@ def test_the_live_index_equals_a_rebuild(spark, files, tmp_path):
     def assert_holds(documents):
         found = index.read().postings.select("term", "doc_id", "tfidf")
         assert_same_rows(rows_of(found), brute_force.weights(documents))
+        ranking = brute_force.ranking(brute_force.postings(documents), "sea fish")
+        assert_same_rows(rows_of(index.search("sea fish")), [hit[:2] for hit in ranking])
 
     index = LiveIndex(spark, tmp_path)
     index.create(files)
