@@ -24,12 +24,14 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def local_session(
     cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session on this machine, with one shuffle partition per core."""
+    """Return a session on this machine, in which even small tables occupy every core."""
     return build_session(
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
             "spark.sql.shuffle.partitions": str(cores),
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+            "spark.sql.files.openCostInBytes": "1m",
             "spark.ui.showConsoleProgress": "false",
             **(settings or {}),
         }
