@@ -6,6 +6,7 @@ that stops half-way thus leaves the previous version readable, and readers need
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
@@ -46,7 +47,7 @@ class Snapshot:
         return self._read(table, self._segments(table))
 
     def folders(self) -> list[str]:
-        """The folders that this version needs. Retention may remove others once unread."""
+        """The folders that this version needs. Retention may remove the other segments."""
         tables = self._manifest["tables"]
         return [self._folder(table, part) for table in tables for part in self._segments(table)]
 
@@ -106,7 +107,6 @@ class TableSet:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
-        self._versions = SharedPath(spark, path) / "_versions"
 
     def latest(self) -> Snapshot:
         return Snapshot(self.spark, self.path, self._latest_manifest())
@@ -121,7 +121,7 @@ class TableSet:
         manifest = {**deepcopy(before), "version": before["version"] + 1}
         yield Update(self.spark, self.path, manifest)
         if (manifest["tables"], manifest["notes"]) != (before["tables"], before["notes"]):
-            (self._versions / f"{manifest['version']:08d}.json").publish_json(manifest)
+            self._manifest_file(manifest["version"]).publish_json(manifest)
 
     @contextmanager
     def create(self) -> Iterator[Update]:
@@ -132,10 +132,21 @@ class TableSet:
             yield update
 
     def _latest_manifest(self) -> dict[str, Any]:
-        published = [name for name in self._versions.names() if name.endswith(".json")]
-        if not published:
+        """Versions have no gaps, so the last is found by bisection instead of a long listing."""
+
+        def is_unused(version: int) -> bool:
+            return not self._manifest_file(version).exists()
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        version = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
+        if not version:
             return {"version": 0, "tables": {}, "notes": {}}
-        return (self._versions / published[-1]).read_json()
+        return self._manifest_file(version).read_json()
+
+    def _manifest_file(self, version: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self.path}/_versions/{version:08d}.json")
 
 
 def summing(*amounts: str) -> Fold:

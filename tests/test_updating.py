@@ -45,7 +45,8 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path):
 def test_appended_segments_are_folded(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(table_set, "SEGMENTS_PER_FOLD", 2)
     tables, row = TableSet(spark, tmp_path), spark.sql("SELECT 'a' AS key, 1L AS amount")
-    for _ in range(5):
+    for version in range(5):
+        assert tables.latest().version == version
         with tables.update() as update:
             update.append("sums", row, summing("amount"))
     assert len(tables.latest().folders()) == 2
