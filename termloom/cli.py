@@ -16,6 +16,7 @@ Command = Callable[[SparkSession, argparse.Namespace], object]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
     arguments = _parser().parse_args(argv)
     arguments.run(SparkSession.getActiveSession() or build_session(), arguments)
 

@@ -8,6 +8,7 @@ _DAY = 86_400
 
 
 def utc_date(instant: Column) -> Column:
+    """The date that holds the instant."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _DAY).cast("int"))
 
 

@@ -17,6 +17,7 @@ COUNT = r"[1-9][0-9]{0,8}"
 
 
 def posting_line(term: Column, doc_id: Column, value: Column) -> Column:
+    """The line for one count, frequency or weight."""
     return F.concat(term, F.lit(KEY_SEPARATOR), hit_line(doc_id, value))
 
 
@@ -26,6 +27,7 @@ def hit_line(doc_id: Column, score: Column) -> Column:
 
 
 def fits_hit_line(doc_id: Column) -> Column:
+    """An id must hold neither the value separator nor a line end."""
     name = doc_id.cast("string")
     return ~(name.contains(VALUE_SEPARATOR) | name.contains("\r") | name.contains("\n"))
 

@@ -54,6 +54,7 @@ def words(text: Column) -> Column:
 
 
 def is_word(term: Column) -> Column:
+    """Whether a term consists of word characters only."""
     return term.rlike(rf"\A{_WORD}\z")
 
 

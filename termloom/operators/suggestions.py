@@ -1,5 +1,7 @@
 """Help while typing: completions of a beginning, and corrections of unknown terms."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from termloom.sources.corpus import Corpus
 # Stands for any one character in a pattern. Neither words nor query terms can hold it.
 _GAP = " "
 
+# Longer patterns are replaced by their digests, so that a term's patterns grow only linearly.
+_MAX_PATTERN_BYTES = 80
+
 
 def word_completions(corpus: Corpus, limit: int = 5, max_typed: int = 5) -> DataFrame:
     """The most widespread words for every ``prefix`` of up to ``max_typed`` characters."""
@@ -38,12 +43,11 @@ def spelling_suggestions(corpus: Corpus, log: DataFrame) -> DataFrame:
     typed = distinct_requests(log, "query_text").select(term)
     demand = typed.groupBy("term").agg(F.count("*").alias("n_requests"))
     unknown = stage(demand.join(vocabulary, "term", "anti"))
-    words = vocabulary.where(text.is_word(F.col("term")))
+    words = stage(_half_alike(vocabulary.where(text.is_word(F.col("term"))), unknown))
 
-    reachable = _patterns(_of_similar_length(unknown, words), _edits).select("term", "pattern")
-    wanted = measure(reachable)
-    filed = _patterns(_of_similar_length(words, unknown), _openings)
-    offers = prefilter(filed, wanted, "pattern").withColumnRenamed("term", "suggestion")
+    wanted = measure(_patterns(_half_alike(unknown, words), _edits).select("term", "pattern"))
+    filed = prefilter(_patterns(words, _openings), wanted, "pattern")
+    offers = filed.withColumnRenamed("term", "suggestion")
 
     def best(rows: DataFrame, key: str) -> DataFrame:
         return top_k(rows, 1, [F.desc("df"), "suggestion"], [key]).select(key, "suggestion", "df")
@@ -52,19 +56,34 @@ def spelling_suggestions(corpus: Corpus, log: DataFrame) -> DataFrame:
     return unknown.join(best(candidates, "term"), "term", "left")
 
 
-def _of_similar_length(terms: DataFrame, others: DataFrame) -> DataFrame:
-    """Spare very long terms, whose patterns are costly, unless one could really match."""
-    length = F.length("term")
-    near = others.select(F.explode(F.sequence(length - 1, length + 1)).alias("length")).distinct()
-    return prefilter(terms.withColumn("length", length), measure(near), "length").drop("length")
+def _half_alike(terms: DataFrame, others: DataFrame) -> DataFrame:
+    """The terms that share a half with some other of about their length.
+
+    One edit always leaves the first or the last half as it is. Checking that spares most
+    terms, and nearly all very long ones, the making of their patterns.
+    """
+
+    def with_halves(rows: DataFrame, slack: int) -> DataFrame:
+        own_length, length = F.length("term"), F.col("length")
+        lengths = F.explode(F.sequence(own_length - slack, own_length + slack))
+        size = F.floor(length / 2).cast("int") - 1
+        halves = F.posexplode(F.array(F.left("term", size), F.right("term", size)))
+        cut = rows.withColumn("length", lengths).select("*", halves.alias("end", "half"))
+        return cut.select(*rows.columns, F.xxhash64(length, "end", "half").alias("half"))
+
+    offered = measure(with_halves(others, slack=1).select("half").distinct())
+    return join(with_halves(terms, slack=0), offered, "half", "semi").drop("half").distinct()
 
 
-def _patterns(terms: DataFrame, at_cut) -> DataFrame:
-    """One row per ``pattern`` that ``at_cut`` makes of the two parts of a term, at any cut."""
+def _patterns(terms: DataFrame, endings: Callable[[Column], list[Column]]) -> DataFrame:
+    """One row per ``pattern``: a term cut anywhere, with its tail changed to each ending."""
     cuts = terms.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("term"))))
     head, tail = F.left("term", "cut"), F.substr("term", F.col("cut") + 1)
-    patterns = F.array(*(F.concat(head, ending) for ending in at_cut(tail)))
-    return cuts.withColumn("pattern", F.explode(patterns)).drop("cut").dropna(subset="pattern")
+    changed = cuts.withColumn("ending", F.explode(F.array(*endings(tail)))).dropna(subset="ending")
+    pattern = F.concat(head, "ending")
+    digest = F.concat(F.lit(_GAP * 2), F.sha2(pattern, 256))
+    bounded = F.when(F.octet_length(pattern) > _MAX_PATTERN_BYTES, digest).otherwise(pattern)
+    return changed.select(*terms.columns, bounded.alias("pattern"))
 
 
 def _openings(tail: Column) -> list[Column]:

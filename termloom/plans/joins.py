@@ -36,6 +36,7 @@ class Measured:
 
     @property
     def small(self) -> bool:
+        """Whether the table may be broadcast."""
         return self.n_bytes <= broadcast_limit(self.rows.sparkSession)
 
     def select(self, *columns: str | Column) -> "Measured":
@@ -58,6 +59,7 @@ class Measured:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a broadcast table may take."""
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 

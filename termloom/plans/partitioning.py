@@ -7,10 +7,12 @@ _CLUSTER_BYTES = 8 << 20
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def cores(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
 
 

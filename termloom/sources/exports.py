@@ -34,6 +34,7 @@ def parse_hits(lines: DataFrame) -> DataFrame:
 
 
 def valid_rows(parsed: DataFrame) -> DataFrame:
+    """The typed fields of the lines that parsed, and where these came from."""
     return parsed.where("valid").drop("valid", "bad_line")
 
 

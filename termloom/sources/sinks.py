@@ -35,6 +35,7 @@ class OutputFolder:
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def set_aside(self, rows: DataFrame, subfolder: str) -> None:
+        """Store rows that are not part of the main result."""
         rows.write.parquet(f"{self.path}/{subfolder}")
 
     def write_postings(self, postings: DataFrame, value: str) -> None:
@@ -60,6 +61,7 @@ class OutputFolder:
 
 
 def refuse_existing(spark: SparkSession, output: str) -> None:
+    """Raise an error rather than touch an earlier result."""
     if SharedPath(spark, output).exists():
         raise FileExistsError(f"the output folder {output} already exists")
 

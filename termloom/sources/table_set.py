@@ -109,6 +109,7 @@ class TableSet:
         self.path = str(path)
 
     def latest(self) -> Snapshot:
+        """The last committed version, which later commits leave as it is."""
         return Snapshot(self.spark, self.path, self._latest_manifest())
 
     def read(self, table: str) -> DataFrame:

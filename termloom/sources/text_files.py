@@ -96,6 +96,7 @@ def folder_of(path: Column) -> Column:
 
 
 def is_hidden(path: Column) -> Column:
+    """Whether the file's name or its folder's starts with an underscore or a dot."""
     return F.substring_index(path, "/", -2).rlike(r"(\A|/)[_.]")
 
 
