@@ -18,6 +18,14 @@ _N_TOP_WORDS = 8
 # Words in a larger share of the documents would head every topic alike.
 _MAX_DOCUMENT_SHARE = 0.15
 
+# Each iteration learns from a fresh random batch. Small batches leave the topics to chance.
+_BATCH_SHARE = 0.2
+_MIN_BATCH_DOCUMENTS = 2000
+
+# Variational inference discounts every count by about a half (Asuncion et al., 2009). Under a
+# smaller prior, a rare word stays in whichever topic it happens to fall into first.
+_WORD_PRIOR = 0.5
+
 
 def model_topics(
     corpus: Corpus,
@@ -72,8 +80,9 @@ def _fit(features: DataFrame, n_topics: int, n_iterations: int, seed: int) -> LD
     lda = LDA(
         k=n_topics,
         maxIter=n_iterations,
-        subsamplingRate=0.2,
+        subsamplingRate=min(1.0, max(_BATCH_SHARE, _MIN_BATCH_DOCUMENTS / features.count())),
         learningOffset=2.0,
+        topicConcentration=_WORD_PRIOR,
         optimizeDocConcentration=False,
         seed=seed,
     )
