@@ -58,13 +58,24 @@ class SharedPath:
 class TemporaryFolder(SharedPath):
     """A new folder of a unique name, removed at the latest when the application ends.
 
-    This is the only kind of path that the library ever deletes.
+    Such folders and their entries are the only paths that the library ever deletes.
     """
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/termloom-{uuid.uuid4().hex}")
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
+        self._entries: set[str] = set()
+
+    def new_entry(self) -> str:
+        """An unused path in this folder, which ``remove_entry`` will accept."""
+        path = f"{self}/{uuid.uuid4().hex}"
+        self._entries.add(path)
+        return path
+
+    def remove_entry(self, path: str) -> None:
+        self._entries.remove(path)
+        self._fs.delete(SharedPath(self._spark, path)._path, True)
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)

@@ -77,17 +77,25 @@ def row_bytes(rows: DataFrame) -> Column:
     return sum(sizes, F.lit(_ROW_OVERHEAD_BYTES).cast("long"))
 
 
-def join(rows: DataFrame, side: Measured, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def join(
+    rows: DataFrame,
+    side: Measured,
+    on: str | Sequence[str],
+    how: str = "inner",
+    hashed: bool = False,
+) -> DataFrame:
     """An inner, left, semi or anti equi-join in which no key overloads a task.
 
     If ``side`` is too large to broadcast, the keys of ``rows`` are read once more to find
-    the hot ones, so ``rows`` should be a stored table or cheap to compute.
+    the hot ones, so ``rows`` should be a stored table or cheap to compute. The shuffled
+    sides are then merged in sorted order, or if ``hashed`` joined by a hash table of ``side``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if side.small:
         return rows.join(F.broadcast(side.rows), keys, how)
     salt = _Salt(rows, side.rows, keys, cut_right=how == "inner")
-    return salt.join(salt.left(rows), salt.right(side.rows), how)
+    right = salt.right(side.rows)
+    return salt.join(salt.left(rows), right.hint("shuffle_hash") if hashed else right, how)
 
 
 @contextmanager
@@ -175,7 +183,7 @@ class _Salt:
 
     def _salted(self, rows: DataFrame, own: str, other: str) -> DataFrame:
         # A retried task must salt alike, and recomputed sums may differ in their last bits.
-        stable = [name for name, kind in rows.dtypes if "double" not in kind]
+        stable = list(_stable_parts(F.struct(*rows.columns), rows.schema))
         pieces = rows.select("*", self._bucket).join(self._hot, "_bucket", "left")
         return pieces.fillna(1, [own, other]).select(
             *rows.columns,
@@ -184,6 +192,15 @@ class _Salt:
         )
 
 
+def _stable_parts(value: Column, kind: T.DataType) -> Iterator[Column]:
+    """The parts of a value that can be hashed and hold no floating-point numbers."""
+    if isinstance(kind, T.StructType):
+        for field in kind:
+            yield from _stable_parts(value[field.name], field.dataType)
+    elif not any(name in kind.simpleString() for name in ("double", "map<", "variant")):
+        yield value
+
+
 def _value_bytes(value: Column, kind: T.DataType) -> Column:
     if isinstance(kind, (T.StringType, T.BinaryType)):
         content = F.octet_length(value)
@@ -191,7 +208,10 @@ def _value_bytes(value: Column, kind: T.DataType) -> Column:
         content = sum(_value_bytes(value[field.name], field.dataType) for field in kind)
     elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
         content = F.array_size(value) * _FIELD_BYTES
-    elif isinstance(kind, T.AtomicType):
+    elif isinstance(kind, T.ArrayType):
+        none = F.lit(0).cast("long")
+        content = F.aggregate(value, none, lambda n, item: n + _value_bytes(item, kind.elementType))
+    elif isinstance(kind, (T.AtomicType, T.NullType)):
         return F.lit(_FIELD_BYTES)
     else:
         raise TypeError(f"cannot measure values of type {kind.simpleString()}")

@@ -22,6 +22,12 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(n_cores) if _input_bytes(rows) < n_cores * _SPLIT_BYTES else rows
 
 
+def spread_files(rows: DataFrame) -> DataFrame:
+    """``spread`` for light work, which repays a shuffle only if there are fewer files than cores."""
+    dealt = spread(rows)
+    return rows if dealt is rows or len(rows.inputFiles()) >= cores(rows.sparkSession) else dealt
+
+
 def cluster_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition rows before a broadcast join or a split multiplies them.
 

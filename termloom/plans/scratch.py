@@ -7,43 +7,53 @@ memory afterwards, and lets each reader prune columns and push down filters.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import is_dataclass
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from termloom.filesystem import TemporaryFolder
+from termloom.session import temporary_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Terms and ids are too varied for dictionaries to repay the time it takes to build them.
 # Small row groups let readers split the files evenly.
 _PARQUET_OPTIONS = {"parquet.enable.dictionary": False, "parquet.block.size": 16 << 20}
+# Nothing reads a stored table's shuffles again, yet they would stay until garbage is collected.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-_application_folders: dict[str, str] = {}
-_scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
+_application_folders: dict[str, TemporaryFolder] = {}
+_scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
+_staged: ContextVar[list[tuple[TemporaryFolder, str]] | None] = ContextVar("staged", default=None)
 
 
 def stage(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
     """Compute ``rows`` once, now, and return them as a stored table."""
     spark = rows.sparkSession
-    path = scratch_path(spark)
-    rows.write.options(**_PARQUET_OPTIONS).parquet(path)
+    folder = _current_folder(spark)
+    path = folder.new_entry()
+    if (staged := _staged.get()) is not None:
+        staged.append((folder, path))
+    with temporary_settings(spark, _FREE_SHUFFLES):
+        rows.write.options(**_PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(read_as or rows.schema).parquet(path)
 
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path that all executors reach and that lasts until the application ends."""
-    return f"{_scoped_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
+    return f"{_current_folder(spark)}/{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the tables staged inside the block at its end, as a long-lived job must."""
-    folder = TemporaryFolder(spark, _application_folder(spark))
-    token = _scoped_folder.set(str(folder))
+    folder = TemporaryFolder(spark, str(_application_folder(spark)))
+    token = _scoped_folder.set(folder)
     try:
         yield
     finally:
@@ -51,10 +61,56 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def _application_folder(spark: SparkSession) -> str:
+def frees_scratch[**P, R](operator: Callable[P, R]) -> Callable[P, R]:
+    """Make a function remove the tables that it staged, but for those that its result reads.
+
+    The result may be a DataFrame, a tuple or dataclass that holds some, or none at all.
+    """
+
+    @wraps(operator)
+    def run(*args: P.args, **kwargs: P.kwargs) -> R:
+        own, callers, result = [], _staged.get(), None
+        token = _staged.set(own)
+        try:
+            result = operator(*args, **kwargs)
+            return result
+        finally:
+            _staged.reset(token)
+            needed = " ".join(_paths_read(result)) if own else ""
+            for folder, path in own:
+                if path.rpartition("/")[2] not in needed:
+                    folder.remove_entry(path)
+                elif callers is not None:
+                    callers.append((folder, path))
+
+    return run
+
+
+def _paths_read(value: object) -> Iterator[str]:
+    if isinstance(value, DataFrame):
+        plan = value._jdf.queryExecution().analyzed()
+        for part in (plan, *_elements(plan.subqueriesAll())):
+            for leaf in _elements(part.collectLeaves()):
+                relation = leaf.relation() if leaf.nodeName() == "LogicalRelation" else leaf
+                if relation.getClass().getSimpleName() == "HadoopFsRelation":
+                    yield relation.location().rootPaths().mkString(" ")
+    elif isinstance(value, tuple) or is_dataclass(value):
+        for part in value if isinstance(value, tuple) else vars(value).values():
+            yield from _paths_read(part)
+
+
+def _elements(sequence) -> list:
+    return [sequence.apply(number) for number in range(sequence.size())]
+
+
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
+    return _scoped_folder.get() or _application_folder(spark)
+
+
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
-        _application_folders[application] = str(TemporaryFolder(spark, _shared_folder(spark)))
+        _application_folders[application] = TemporaryFolder(spark, _shared_folder(spark))
     return _application_folders[application]
 
 

@@ -7,11 +7,15 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 
 def data_folder(scale: str) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(root, scale))
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:
