@@ -110,11 +110,11 @@ class PositionalIndex:
             F.collect_set(F.struct("start", "stop")).alias("spans"),
         )
         ends = lists.withColumns(
-            {"starts": F.sort_array("spans.start"), "stops": F.sort_array("spans.stop")}
+            {"opens": F.sort_array("spans.start"), "closes": F.sort_array("spans.stop")}
         )
-        # With starts and stops sorted apart, coverage ends where a start lies past the stop before.
-        starts = F.filter("starts", lambda at, n: _no_overlap(F.get("stops", n - 1), at))
-        stops = F.filter("stops", lambda at, n: _no_overlap(at, F.get("starts", n + 1)))
+        # With both ends sorted apart, coverage breaks where a span opens after the last one closed.
+        starts = F.filter("opens", lambda at, n: _no_overlap(F.get("closes", n - 1), at))
+        stops = F.filter("closes", lambda at, n: _no_overlap(at, F.get("opens", n + 1)))
         merged = starts.alias("starts"), stops.alias("stops")
         return measure(ends.select(*_DOCUMENT_KEY, "item_ids", *merged))
 

@@ -111,8 +111,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     id_type = pages.schema["page_id"].dataType
 
     def report(record_type: str, size: Column, digest: Column) -> DataFrame:
-        records = warc.read_warc(spark, path, extra_fields, content=record_type == "response")
-        return records.where(F.col("record_type") == record_type).select(
+        of_type, content = F.col("record_type") == record_type, record_type == "response"
+        return warc.read_warc(spark, path, of_type, extra_fields, content).select(
             F.col("page_id").cast(id_type),
             size.cast("long").alias("payload_bytes"),
             digest.alias("payload_digest"),

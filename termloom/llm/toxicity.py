@@ -13,11 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.llm import training
-from termloom.llm.arrays import flatten, sum_runs
+from termloom.llm import arrays, training
+from termloom.llm.arrays import sum_runs
 from termloom.llm.features import N_SLOTS, Rows, Words, sigmoid
 from termloom.llm.frames import column, utf8
 
+_STEM_BYTES = 5, 7
+_SHORT_TEXT_WORDS = 100
+_MIN_LIFT, _MIN_DEVIATIONS = 1.5, 3
 _STEPS = 400
 _LEARNING_RATE = 0.3
 _SPARSITY = 0.1
@@ -66,11 +69,19 @@ def train_toxicity(
 
 
 def describe(texts: pa.Array) -> Rows:
-    """Damped word counts, scaled down for long texts, in which any word may occur by chance."""
-    words = Words.of(flatten(texts))
-    slots, counts, offsets = words.count(N_SLOTS)
-    scale = np.repeat((1 + np.diff(words.offsets) / 100) ** -0.5, np.diff(offsets))
-    return Rows(slots, np.sqrt(counts) * scale, offsets, np.zeros((len(texts), 0)))
+    """How densely a text uses each word and each stem, which the forms of an insult share.
+
+    Plain counts would not do: in a long text, any word may occur by chance.
+    """
+    words, borders = arrays.split_words(arrays.flatten(texts).lower(), arrays.ALPHANUMERIC)
+    beginnings, lengths = arrays.eight_bytes(words.data)[words.offsets[:-1]], np.diff(words.offsets)
+    stems = (arrays.mix(arrays.first_bytes(beginnings, n_bytes)) for n_bytes in _STEM_BYTES)
+    has_form = lengths[:, None] >= (1, *_STEM_BYTES)
+    hashes = np.column_stack([arrays.hash_words(words), *stems])[has_form]
+    n_forms = arrays.sum_runs(has_form.ravel(), borders * has_form.shape[1])
+    slots, counts, offsets = Words(hashes, arrays.offsets_of(n_forms)).count(N_SLOTS)
+    sizes = np.repeat(1 + np.diff(borders) / _SHORT_TEXT_WORDS, np.diff(offsets))
+    return Rows(slots, counts / sizes, offsets, np.zeros((len(texts), 0)))
 
 
 def risk_gradient(margins: np.ndarray, is_confirmed: np.ndarray, prior: float) -> np.ndarray:
@@ -117,5 +128,5 @@ def _telling_slots(rows: Rows, is_confirmed: np.ndarray) -> np.ndarray:
     in_confirmed = is_confirmed[rows.owners]
     seen = np.bincount(rows.slots[in_confirmed], minlength=N_SLOTS)
     elsewhere = np.bincount(rows.slots[~in_confirmed], minlength=N_SLOTS)
-    expected = (elsewhere + 1) * is_confirmed.sum() / (~is_confirmed).sum()
-    return (seen > 1) & (seen > expected + 3 * np.sqrt(expected))
+    expected = _MIN_LIFT * (elsewhere + 1) * is_confirmed.sum() / (~is_confirmed).sum()
+    return (seen > 1) & (seen > expected + _MIN_DEVIATIONS * np.sqrt(expected))

@@ -21,18 +21,25 @@ _BASE32_DIGITS = string.ascii_uppercase + "234567"
 
 
 def read_warc(
-    spark: SparkSession, path: str, extra_fields: str = "", content: bool = True
+    spark: SparkSession,
+    path: str,
+    where: Column | str = "true",
+    extra_fields: str = "",
+    content: bool = True,
 ) -> DataFrame:
     """The records of an archive or a folder of them; an empty folder gives no rows.
 
-    ``extra_fields`` declares columns for further header fields, such as ``"page_id long"``.
-    Without ``content``, only headers are unpacked. Filters on header columns reach the reader.
+    What ``where`` asks of header columns is pushed down to the reader. ``extra_fields`` declares
+    columns for further header fields, such as ``"page_id long"``. Without ``content``, only
+    headers are unpacked.
     """
     _register(spark)
     schema = ", ".join(filter(None, [HEADER_COLUMNS, extra_fields, CONTENT_COLUMNS * content]))
     n_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    reader = spark.read.format("warc").schema(schema).option("partitionBytes", n_bytes)
-    return reader.load(str(SharedPath(spark, path)))
+    reader = spark.read.format("warc").schema(schema).options(partitionBytes=n_bytes, pushdown=True)
+    records = reader.load(str(SharedPath(spark, path))).where(where)
+    # No later filter can pass this one, so all queries on the result push down the same.
+    return records.where(F.spark_partition_id() >= 0)
 
 
 def archive_pages(

@@ -58,7 +58,12 @@ _COMPARISONS = {
 
 
 class WarcSource(api.DataSource):
-    """Options: ``partitionBytes`` for reading and ``fileBytes`` for writing, both 128 MB."""
+    """Options: ``partitionBytes`` for reading and ``fileBytes`` for writing, both 128 MB.
+
+    Predicates are accepted only with the option ``pushdown``. Spark 4.1 reuses one query's
+    reader, predicates included, for other queries on the same loaded table, which then lose
+    rows. ``read_warc`` sets the option and rules that out.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -69,7 +74,8 @@ class WarcSource(api.DataSource):
 
     def reader(self, schema: StructType) -> "WarcReader":
         n_bytes = int(self.options.get("partitionBytes", 128 << 20))
-        return WarcReader(self.options["path"], to_arrow_schema(schema), n_bytes)
+        pushdown = self.options.get("pushdown", "false").lower() == "true"
+        return WarcReader(self.options["path"], to_arrow_schema(schema), n_bytes, pushdown)
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
@@ -80,11 +86,14 @@ class WarcSource(api.DataSource):
 class WarcReader(api.DataSourceReader):
     """Reads one file, or the archives in a folder and its subfolders. Damage fails the job."""
 
-    def __init__(self, path: str, schema: pa.Schema, partition_bytes: int):
-        self._path, self._schema, self._partition_bytes = path, schema, partition_bytes
+    def __init__(self, path: str, schema: pa.Schema, partition_bytes: int, pushdown: bool = False):
+        self._path, self._schema = path, schema
+        self._partition_bytes, self._pushdown = partition_bytes, pushdown
         self._predicates: list[api.Filter] = []
 
     def pushFilters(self, filters: list[api.Filter]) -> list[api.Filter]:
+        if not self._pushdown:
+            return filters
         self._predicates = [predicate for predicate in filters if _is_on_header(predicate)]
         return [predicate for predicate in filters if not _is_on_header(predicate)]
 

@@ -39,7 +39,7 @@ def test_revisits_refer_to_their_response(spark, tmp_path, nothing_fits):
     pages = spark.range(90).selectExpr("id AS page_id", "'http://example.com/' || id AS url", html)
     folder = tmp_path / "a crawl"
     warc.archive_pages(samples.with_clashing_columns(pages), folder, DATE, min_revisit_bytes=5)
-    records = warc.read_warc(spark, folder, "page_id long").toArrow().to_pylist()
+    records = warc.read_warc(spark, folder, extra_fields="page_id long").toArrow().to_pylist()
     first = next(record for record in records if record["page_id"] == 1)
     assert len({record["record_id"] for record in records}) == 90
     for record in records:
@@ -60,9 +60,9 @@ def test_foreign_archives_are_read_and_drafts_are_not(spark, tmp_path):
     (tmp_path / "sub" / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, FOREIGN)))
     (tmp_path / "empty.warc").touch()
     (tmp_path / ".draft.warc").write_bytes(FOREIGN[0][:20])
-    records = warc.read_warc(spark, tmp_path, "note string").select("record_type", "note", "payload")
+    records = warc.read_warc(spark, tmp_path, extra_fields="note string")
     expected = [("warcinfo", None, b"about"), ("response", "a b", b"body")]
-    assert_same_rows(rows_of(records), expected * 3)
+    assert_same_rows(rows_of(records.select("record_type", "note", "payload")), expected * 3)
 
 
 def test_pushed_predicates_select_what_spark_would(spark, tmp_path):
@@ -71,7 +71,6 @@ def test_pushed_predicates_select_what_spark_would(spark, tmp_path):
     archive = b"".join(encode_record(dict(zip(names, values)), b"x") for values in fields)
     (tmp_path / "a.warc.gz").write_bytes(archive)
     columns = "record_type", "target_uri", "n"
-    records = warc.read_warc(spark, tmp_path, "n long").select(*columns)
     plain = spark.createDataFrame(fields, columns)
     conditions = [
         "record_type IN ('response', 'revisit') AND n >= 2",
@@ -80,11 +79,13 @@ def test_pushed_predicates_select_what_spark_would(spark, tmp_path):
         "n NOT IN (1, 3)",
         "NOT target_uri <=> 'ftp://é'",
         "n = 1 OR record_type = 'request'",
-        "true",
     ]
     for condition in conditions:
-        assert_same_rows(rows_of(records.where(condition)), rows_of(plain.where(condition)))
-    assert_same_rows(rows_of(records.where("n = 1").union(records.where("n = 2"))), fields[:2])
+        records = warc.read_warc(spark, tmp_path, condition, "n long").select(*columns)
+        assert_same_rows(rows_of(records), rows_of(plain.where(condition)))
+    # Later filters must not leak from one use of a table into another.
+    either = records.where("n = 1").union(records.where("n IS NULL"))
+    assert_same_rows(rows_of(either) + rows_of(records), fields[::2] * 2)
 
 
 def test_unwanted_payloads_are_never_unpacked(spark, tmp_path):
@@ -92,7 +93,7 @@ def test_unwanted_payloads_are_never_unpacked(spark, tmp_path):
     broken = encode_record({"WARC-Type": "resource"}, samples.prose(9000, 0).encode())
     broken = broken[:-300] + bytes(300)
     (tmp_path / "a.warc.gz").write_bytes(broken + encode_record({"WARC-Type": "response"}, b"ok"))
-    responses = warc.read_warc(spark, tmp_path).where(F.col("record_type") == "response")
+    responses = warc.read_warc(spark, tmp_path, F.col("record_type") == "response")
     assert rows_of(responses.select("payload")) == [(b"ok",)]
     assert warc.read_warc(spark, tmp_path, content=False).count() == 2
     with pytest.raises(PySparkException, match="a.warc.gz is damaged"):
