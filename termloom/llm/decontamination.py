@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from termloom.llm import postings
 from termloom.llm.arrays import Batches, split_batches
-from termloom.llm.frames import ROW_KEY, column, row_key, unwrap, utf8, wrap
+from termloom.llm.frames import ROW_KEY, column, row_key, share, unwrap, utf8, wrap
 from termloom.plans.joins import Measured, join, measure
 from termloom.plans.partitioning import shuffle_partitions, spread_files
 from termloom.plans.scratch import frees_scratch, stage
@@ -128,7 +128,7 @@ class PositionalIndex:
 
         schema = StructType.fromDDL("segment long, document long, start long, stop long")
         schema = schema.add("item_id", items.schema["item_id"].dataType)
-        shared = spark.sparkContext.broadcast((phrases, ids.dictionary))
+        shared = share(spark, (phrases, ids.dictionary))
         arrow_schema = to_arrow_schema(schema)
         segments = lists.repartition(shuffle_partitions(spark), "segment").groupBy("segment")
         search = partial(_search_segment, shared, slop, arrow_schema)

@@ -1,9 +1,11 @@
 """What the operators need to work on tables of any shape."""
 
+import pickle
 from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.llm.arrays import blocks
@@ -60,6 +62,19 @@ def blockwise_udf(compute: Callable[..., pa.Array], result_type: str) -> Callabl
     return F.arrow_udf(in_blocks, result_type).asNondeterministic()
 
 
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of bounded size together with the code of its class."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
+class _WithCode:
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
 @frees_scratch
 def number_within(rows: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 0, in parallel even where many rows are wholly equal."""

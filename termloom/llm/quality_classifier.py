@@ -40,10 +40,6 @@ class FactorisationMachine:
     deviation: np.ndarray
     metadata: tuple[str, ...] = ()
 
-    def score(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
-        """Add ``score``, from 0 to 1. Null text is empty, and null metadata counts as average."""
-        return training.add_scores(docs, self, _inputs(text_column, self.metadata))
-
     def predict(self, texts: pa.Array, *metadata: pa.Array) -> np.ndarray:
         rows = self.standardise(describe(len(self.words), texts, *metadata))
         return sigmoid(self.forward(rows)[0])
@@ -63,6 +59,13 @@ class FactorisationMachine:
         return sums[:, 0] + (_squared_vectors(sums) - squares) / 2, sums
 
 
+def score_quality(
+    docs: DataFrame, model: FactorisationMachine, text_column: str = "text"
+) -> DataFrame:
+    """Add ``score``, from 0 to 1. Null text is empty, and null metadata counts as average."""
+    return training.add_scores(docs, model, _inputs(text_column, model.metadata))
+
+
 def train_quality(
     docs: DataFrame,
     labels: DataFrame,

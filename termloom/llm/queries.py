@@ -14,13 +14,13 @@ from termloom.llm import warc
 from termloom.llm.decontamination import PositionalIndex
 from termloom.llm.frames import utf8
 from termloom.llm.packing import pack_pieces
-from termloom.llm.quality_classifier import train_quality
+from termloom.llm.quality_classifier import score_quality, train_quality
 from termloom.llm.quality_rules import judge_quality
 from termloom.llm.repeats import find_repeats
 from termloom.llm.sharding import assign_shards, shard_of
 from termloom.llm.simhash import find_near_duplicates
 from termloom.llm.tokenizing import tokenize_pieces
-from termloom.llm.toxicity import train_toxicity
+from termloom.llm.toxicity import score_toxicity, train_toxicity
 from termloom.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from termloom.plans.scratch import scratch_path
 from termloom.queries.tables import read_table
@@ -63,14 +63,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_table(spark, folder, "labels").where(~held_out & F.isnotnull("doc_id"))
     prior = labels.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0] or 0.0
     model = train_toxicity(docs.where(~held_out), labels.where(F.col("toxic") == 1), prior)
-    return _predictions(model.score(docs), held_out)
+    return _predictions(score_toxicity(docs, model), held_out)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality by its text and stated length, learnt without a third of them."""
     docs, held_out = _texts(spark, folder, "n_chars"), _in_fold(1, of=3)
     labels = read_table(spark, folder, "labels").where(~held_out)
-    return _predictions(train_quality(docs, labels, metadata=["n_chars"]).score(docs), held_out)
+    model = train_quality(docs, labels, metadata=["n_chars"])
+    return _predictions(score_quality(docs, model), held_out)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

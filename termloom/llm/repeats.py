@@ -15,6 +15,7 @@ billion documents share is thus summed up before every shuffle and never joined
 Hashes only route the bytes, so a collision among keys costs work but changes no result.
 """
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 import numpy as np
@@ -71,8 +72,7 @@ def find_repeats(
 
     size = F.length(text).cast("long")
     judged = join(rows, unique, ROW_KEY, "left").withColumn("kept", _kept(size, min_length))
-    pieces = F.transform("kept", lambda span: _bytes_of(text, span).cast("string"))
-    kept_bytes = F.concat_ws("", pieces).cast("binary")
+    kept_bytes = _concatenate(_per_span(text, F.col("kept"), _bytes_of)).cast("binary")
     return unwrap(judged, {"repeated_spans": _gaps(F.col("kept"), size), "kept_bytes": kept_bytes})
 
 
@@ -88,8 +88,8 @@ def remove_repeats(
     own = own.withColumn("row", F.col("row").withField(f"`{text_column}`", F.lit("")))
     text, spans = utf8("text"), F.col("repeated_spans")
     kept = _gaps(spans, F.length(text).cast("long"))
-    pieces = F.transform(kept, lambda span: _whole_characters(text, span).cast("string"))
-    cleaned = F.when(F.size(spans) == 0, F.col("text")).otherwise(F.concat_ws("", pieces))
+    pieces = _per_span(text, kept, _whole_characters)
+    cleaned = F.when(F.size(spans) == 0, F.col("text")).otherwise(_concatenate(pieces))
     row = F.col("row").withField(f"`{text_column}`", cleaned)
     return unwrap(find_repeats(own, min_length).select(row.alias("row")))
 
@@ -116,10 +116,14 @@ def _per_document(ranges: DataFrame) -> Measured:
 
 def _unsettled_passages(texts: DataFrame, settled: Measured, window: int) -> DataFrame:
     """The stretches of text whose windows are not yet known to be unique."""
+
+    def passage(text: Column, windows: Column) -> Column:
+        covered = _span(windows["start"], windows["stop"] + (window - 1))
+        return F.struct(windows["start"].alias("start"), _bytes_of(text, covered).alias("bytes"))
+
     unsettled = _gaps(F.col("unique"), F.length("bytes").cast("long") - (window - 1))
-    ranges = join(texts, settled, ROW_KEY, "left").select(*ROW_KEY, "bytes", F.inline(unsettled))
-    passage = _bytes_of(F.col("bytes"), _span(F.col("start"), F.col("stop") + (window - 1)))
-    return ranges.select(*ROW_KEY, "start", passage.alias("bytes"), F.lit(1).alias("copies"))
+    passages = F.inline(_per_span(F.col("bytes"), unsettled, passage))
+    return join(texts, settled, ROW_KEY, "left").select(*ROW_KEY, passages, F.lit(1).alias("copies"))
 
 
 def _deal_segments(
@@ -169,6 +173,15 @@ def _kept(size: Column, window: int) -> Column:
     return _non_empty(F.when(size < window, whole).otherwise(F.transform("unique", inner_bytes)))
 
 
+def _per_span(text: Column, spans: Column, cut: Callable[[Column, Column], Column]) -> Column:
+    """``cut`` of each span. The text is bound to a variable, or Spark would copy it for each."""
+    return F.transform(F.array(text), lambda data: F.transform(spans, partial(cut, data)))[0]
+
+
+def _concatenate(pieces: Column) -> Column:
+    return F.concat_ws("", pieces.cast("array<string>"))
+
+
 def _bytes_of(text: Column, span: Column) -> Column:
     start, stop = span["start"].cast("int"), span["stop"].cast("int")
     return F.substring(text, start + 1, stop - start)

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from termloom.llm import arrays
 from termloom.llm.arrays import Batches, Texts
-from termloom.llm.frames import column
+from termloom.llm.frames import column, share
 from termloom.plans.partitioning import spread_files
 
 ID_TYPE = np.dtype("<u4")
@@ -109,7 +109,7 @@ def tokenize_pieces(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     if by_word and not _encodes_words_alone(definition):
         raise ValueError(f"{tokenizer_file} depends on the context of words; unset by_word")
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(definition, by_word))
+    encoder = share(docs.sparkSession, Encoder(definition, by_word))
     text = F.make_valid_utf8(F.coalesce(column(text_column), F.lit(""))).cast("binary")
     texts = spread_files(docs.select(column(id_column).alias("doc_id"), text.alias("text")))
     counts = StructType.fromDDL("start long, length long, ids binary, doc_tokens long")

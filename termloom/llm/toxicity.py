@@ -37,17 +37,18 @@ class ToxicityModel:
         rows = describe(texts)
         return sigmoid(self.bias + sum_runs(self.weights[rows.slots] * rows.values, rows.offsets))
 
-    def score(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
-        """Add ``score``, from 0 to 1, by each whole text alone. Null and empty ones score lowest."""
-        return training.add_scores(docs, self, [utf8(text_column)])
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
+    """Add ``score``, from 0 to 1, by each whole text alone. Null and empty ones score lowest."""
+    return training.add_scores(docs, model, [utf8(text_column)])
 
 
 def train_toxicity(
     docs: DataFrame,
     confirmed: DataFrame,
     prior: float,
-    max_confirmed: int = 4000,
-    max_unlabelled: int = 12000,
+    max_confirmed: int = 2000,
+    max_unlabelled: int = 6000,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> ToxicityModel:
@@ -125,7 +126,7 @@ def fit(rows: Rows, is_confirmed: np.ndarray, prior: float) -> ToxicityModel:
 
 def _telling_slots(rows: Rows, is_confirmed: np.ndarray) -> np.ndarray:
     """The slots that far more confirmed documents use than the unlabelled ones let expect."""
-    in_confirmed = is_confirmed[rows.owners]
+    in_confirmed = np.repeat(is_confirmed, np.diff(rows.offsets))
     seen = np.bincount(rows.slots[in_confirmed], minlength=N_SLOTS)
     elsewhere = np.bincount(rows.slots[~in_confirmed], minlength=N_SLOTS)
     expected = _MIN_LIFT * (elsewhere + 1) * is_confirmed.sum() / (~is_confirmed).sum()

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.llm.features import ROWS_TYPE, Rows
-from termloom.llm.frames import blockwise_udf, column
+from termloom.llm.frames import blockwise_udf, column, share
 from termloom.plans.partitioning import cores, spread_files
 
 
@@ -39,16 +39,14 @@ def collect_examples(
     as_arrow = blockwise_udf(lambda *values: describe(*values).to_arrow(), ROWS_TYPE)
     features = as_arrow(*(F.col(f"inputs.input_{number}") for number in range(len(inputs))))
     digest = F.xxhash64("inputs", "label").alias("digest")
-    sample = examples.select(digest, "label", features.alias("features")).toArrow()
-    _, chosen = np.unique(sample["digest"].to_numpy(), return_index=True)
-    features = Rows.from_arrow(sample["features"].combine_chunks(), n_dense)
-    return features.take(chosen), sample["label"].to_numpy()[chosen]
+    sample = examples.select(digest, "label", features.alias("features")).toArrow().combine_chunks()
+    sample = sample.take(np.unique(sample["digest"].to_numpy(), return_index=True)[1])
+    return Rows.from_arrow(sample["features"].combine_chunks(), n_dense), sample["label"].to_numpy()
 
 
 def add_scores(docs: DataFrame, model: object, inputs: Sequence[Column]) -> DataFrame:
     """Add ``score`` by the ``predict`` method of a model, whose size its settings fix."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    score = blockwise_udf(partial(_predict, shared), "double")(*inputs)
+    score = blockwise_udf(partial(_predict, share(docs.sparkSession, model)), "double")(*inputs)
     return spread_files(docs).withColumn("score", score)
 
 
