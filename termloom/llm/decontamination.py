@@ -83,9 +83,9 @@ class PositionalIndex:
 
         Items are broadcast in blocks of about ``block_bytes``, one pass over the index each.
         """
-        hits = join(self.documents, self._hits(items, window, slop, block_bytes), _DOCUMENT_KEY, "left")
+        hits = self._hits(items, window, slop, block_bytes)
         spans = F.arrays_zip(F.col("starts").alias("start"), F.col("stops").alias("stop"))
-        return hits.select(
+        return join(self.documents, hits, _DOCUMENT_KEY, "left").select(
             "doc_id",
             "n_words",
             F.coalesce(_total("stops") - _total("starts"), F.lit(0)).alias("n_hit"),
@@ -121,7 +121,8 @@ class PositionalIndex:
     def _passages(self, items: DataFrame, window: int, slop: int) -> DataFrame:
         spark, block = items.sparkSession, items.toArrow()
         ids = block["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
-        phrases = postings.cut_phrases(block["text"].combine_chunks(), ids.indices.to_numpy(), window)
+        texts = block["text"].combine_chunks()
+        phrases = postings.cut_phrases(texts, ids.indices.to_numpy(), window)
         numbers = np.arange(len(phrases.vocabulary), dtype=np.int32)
         sought = spark.createDataFrame(pa.table({"term": phrases.vocabulary, "number": numbers}))
         lists = self.rows.join(F.broadcast(sought), "term").select("segment", "number", "gaps")

@@ -46,7 +46,8 @@ class Rows(NamedTuple):
         sizes = self.offsets[examples + 1] - self.offsets[examples]
         example, place = expand(sizes)
         entries = self.offsets[examples][example] + place
-        return Rows(self.slots[entries], self.values[entries], offsets_of(sizes), self.dense[examples])
+        sparse = self.slots[entries], self.values[entries], offsets_of(sizes)
+        return Rows(*sparse, self.dense[examples])
 
     def to_arrow(self) -> pa.Array:
         dense_offsets = np.arange(len(self.dense) + 1) * self.dense.shape[1]

@@ -115,7 +115,7 @@ class Segment:
     def _candidates(
         self, terms: np.ndarray, places: np.ndarray, slop: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Phrases and starts that the lists of their rarest terms allow, a bounded number a time."""
+        """Phrases and starts that the lists of their rarest terms allow, in bounded batches."""
         rarest = terms[np.arange(len(terms)), places]
         rounds = offsets_of(self._sizes[rarest] * (slop + 1))[:-1] // _CANDIDATES_AT_ONCE
         for phrases in np.split(np.arange(len(terms)), run_starts(rounds)[1:]):

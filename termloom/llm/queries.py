@@ -164,7 +164,8 @@ windows AS MATERIALIZED (
     SELECT line, is_item, id, width, start, array_to_string(ahead[1:width], ' ') AS phrase
     FROM views JOIN widths ON width <= len(ahead) AND (NOT is_item OR width = least(n_words, 10))),
 covered AS (
-    SELECT doc.line, item.id::VARCHAR AS item, unnest(range(doc.start, doc.start + doc.width)) AS word
+    SELECT doc.line, item.id::VARCHAR AS item,
+        unnest(range(doc.start, doc.start + doc.width)) AS word
     FROM windows doc JOIN windows item USING (phrase) WHERE item.is_item AND NOT doc.is_item),
 hits AS (
     SELECT line, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item))) AS items
@@ -207,5 +208,5 @@ def _in_fold(fold: int, of: int) -> Column:
 
 
 def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
-    predicted = (F.col("score") >= 0.5).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

@@ -107,8 +107,8 @@ def _merge_copies(rows: DataFrame, *keys: str) -> DataFrame:
 
 def _per_document(ranges: DataFrame) -> Measured:
     """Disjoint ranges as one sorted array ``unique`` per document, with touching ones joined."""
-    lists = ranges.repartition(*ROW_KEY).groupBy(*ROW_KEY)
-    lists = lists.agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
+    ends = F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")
+    lists = ranges.repartition(*ROW_KEY).groupBy(*ROW_KEY).agg(*ends)
     starts = F.sort_array(F.array_except("starts", "stops"))
     stops = F.sort_array(F.array_except("stops", "starts"))
     return measure(lists.select(*ROW_KEY, F.zip_with(starts, stops, _span).alias("unique")))
@@ -123,7 +123,8 @@ def _unsettled_passages(texts: DataFrame, settled: Measured, window: int) -> Dat
 
     unsettled = _gaps(F.col("unique"), F.length("bytes").cast("long") - (window - 1))
     passages = F.inline(_per_span(F.col("bytes"), unsettled, passage))
-    return join(texts, settled, ROW_KEY, "left").select(*ROW_KEY, passages, F.lit(1).alias("copies"))
+    copies = F.lit(1).alias("copies")
+    return join(texts, settled, ROW_KEY, "left").select(*ROW_KEY, passages, copies)
 
 
 def _deal_segments(

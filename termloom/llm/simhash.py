@@ -52,7 +52,8 @@ def find_near_duplicates(
     without words, null ones included, have fingerprint 0 and are linked like any other.
     """
     members = _components(docs, shingle_words, max_distance, id_column, text_column)
-    groups = members.groupBy("component").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    first = F.min("doc_id").alias("first")
+    groups = members.groupBy("component").agg(first, F.count("*").alias("n"))
     firsts = measure(groups.where(F.col("n") > 1).drop("n"))
     component_id = F.coalesce("first", "doc_id").alias("component_id")
     return join(members, firsts, "component", "left").select("doc_id", "fingerprint", component_id)

@@ -117,7 +117,8 @@ def canonical_url(url: Column) -> Column:
     """
     host = F.regexp_replace(url_host(url), r"^([^@]*@)?(www\.)?|\.?(:80|:443)?\z", "")
     path = F.regexp_replace(url_path(url), r"/(?=/|\z)", "")
-    pairs = F.filter(F.split(_part(url, 3), "&"), lambda pair: (pair != "") & ~pair.rlike(_TRACKING))
+    parameters = F.split(_part(url, 3), "&")
+    pairs = F.filter(parameters, lambda pair: (pair != "") & ~pair.rlike(_TRACKING))
     query = F.nullif(F.array_join(F.sort_array(pairs), "&"), F.lit(""))
     return F.when(url.contains("://"), F.concat_ws("?", F.concat(host, path), query))
 

@@ -16,7 +16,9 @@ from termloom.sources.sinks import refuse_existing
 # The standard's name for a revisit whose payload equals that of an earlier record.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-_HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEADER = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _BASE32_DIGITS = string.ascii_uppercase + "234567"
 
 
@@ -62,7 +64,8 @@ def archive_pages(
     spark = pages.sparkSession
     refuse_existing(spark, path)
     _register(spark)
-    page_id, url = column(id_column).alias("page_id"), column(url_column).cast("string").alias("url")
+    page_id = column(id_column).alias("page_id")
+    url = column(url_column).cast("string").alias("url")
     rows = spread_files(pages.select(page_id, url, utf8(html_column).alias("payload")))
     marks = {"digest": F.sha1("payload"), "serial": F.monotonically_increasing_id()}
     with scratch_scope(spark):

@@ -69,7 +69,7 @@ ODD_TEXTS = [
     (2**62, prose(40, 62)),
 ]
 ODD_TABLES = {
-    "documents": [(doc_id, text, None, "s", text and len(text) or None) for doc_id, text in ODD_TEXTS],
+    "documents": [(*row, None, "s", len(row[1] or "") or None) for row in ODD_TEXTS],
     "labels": [(0, 0, 1), (7, 1, 0), (7, 0, 1), (9, None, None), (10, 1, 0), (17, 0, 1), (99, 1, 1)]
     + [(20, 1, 0), (21, 1, 0), (None, 1, 1)],
     "benchmark": [

@@ -50,7 +50,8 @@ def test_a_hot_key_and_clashing_columns(spark, many_partitions):
 def test_written_shards_hold_their_rows_whatever_the_key_type(spark, tmp_path):
     sharding.write_shards(spark.range(200), tmp_path / "out", 4, "id")
     stored = spark.read.parquet(str(tmp_path / "out"))
-    assert stored.where(F.col("shard") == sharding.shard_of(stored.id.cast("int"), 4)).count() == 200
+    expected = sharding.shard_of(F.col("id").cast("int"), 4)
+    assert stored.where(F.col("shard") == expected).count() == 200
 
 
 @pytest.mark.parametrize("shards", [0, [], [0, 0], [1, -1], [float("nan")]])

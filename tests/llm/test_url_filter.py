@@ -56,7 +56,8 @@ def test_the_filter_has_no_false_negatives_and_few_false_positives(spark):
 
 def test_the_join_removes_what_an_overfull_filter_lets_through(spark, nothing_fits):
     number = F.expr("if(id % 3 = 0, 7, id)")
-    pages = spark.range(3000).select(number.alias("page"), F.concat(F.lit("a://b/"), number).alias("url"))
+    url = F.concat(F.lit("a://b/"), number)
+    pages = spark.range(3000).select(number.alias("page"), url.alias("url"))
     listed = pages.where(F.col("page") % 2 == 1)
     result = url_filter.judge_urls(samples.with_clashing_columns(pages), listed)
     assert "ShuffledHashJoin" in physical_plan(result)

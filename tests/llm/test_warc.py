@@ -18,7 +18,8 @@ DATE = "2025-01-01T00:00:00Z"
 FOREIGN = [
     b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 5\r\n\r\nabout\r\n\r\n",
     b"WARC/1.0\r\nwarc-type:response\r\nWARC-Target-URI: http://example.com/\r\nNote: a\r\n b\r\n"
-    b"Content-Type: application/http\r\nContent-Length: 23\r\n\r\nHTTP/1.1 200 OK\r\n\r\nbody\r\n\r\n",
+    b"Content-Type: application/http\r\nContent-Length: 23\r\n\r\n"
+    b"HTTP/1.1 200 OK\r\n\r\nbody\r\n\r\n",
 ]
 
 
