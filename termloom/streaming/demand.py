@@ -2,7 +2,7 @@
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,15 +10,12 @@ from termloom.functions import text
 from termloom.functions.dates import utc_hour
 from termloom.operators.indexing import tokenize
 from termloom.plans.joins import join, measure, prefilter
-from termloom.plans.partitioning import cores
+from termloom.plans.ordering import top_k
 from termloom.plans.scratch import stage
-from termloom.session import temporary_settings
 from termloom.sources.corpus import Corpus
 from termloom.sources.table_set import TableSet, Update, summing
 from termloom.streaming.feeds import commit_batches
 
-_LANES_PER_REQUEST = 64
-
 
 def register_vocabulary(corpus: Corpus, tables: TableSet) -> None:
     """Store the corpus's terms, against which searched terms are flagged."""
@@ -30,34 +27,30 @@ def count_searched_terms(
     requests: DataFrame,
     tables: TableSet,
     max_delay: datetime.timedelta = datetime.timedelta(hours=1),
-    feed_disorder: str = "1 day",
     interval: str | None = None,
 ) -> StreamingQuery:
     """Add each request once to the ``hourly_counts`` of its terms.
 
     Requests received more than ``max_delay`` after they were asked go to ``late_requests``
-    instead. That depends on the row alone, so batch borders cannot change the result. The
-    watermark only bounds how long redeliveries are remembered; the feed must be in order of
-    ``received_at`` to within ``feed_disorder``.
+    instead, as do those that lack either time. That depends on the row alone, so batch borders
+    cannot change the result. There is no watermark: redeliveries are recognised by the stored
+    ``request_ids``, so the feed may be in any order.
     """
-    unique = _first_deliveries(requests.withWatermark("received_at", feed_disorder))
-    is_late = F.col("received_at") - F.col("asked_at") > F.lit(max_delay)
+    on_time = F.col("received_at") - F.col("asked_at") <= F.lit(max_delay)
 
     def count(update: Update, batch: DataFrame) -> None:
-        batch = stage(batch)
-        update.append("late_requests", batch.where(is_late))
+        batch = _first_deliveries(update, batch)
+        update.append("late_requests", batch.where(~on_time.eqNullSafe(True)))
 
         term = F.explode(F.array_distinct(text.query_terms(F.col("query_text")))).alias("term")
-        typed = batch.where(~is_late).select(utc_hour(F.col("asked_at")).alias("hour_start"), term)
+        typed = batch.where(on_time).select(utc_hour(F.col("asked_at")).alias("hour_start"), term)
         counts = measure(typed.groupBy("hour_start", "term").agg(F.count("*").alias("n_requests")))
         known = prefilter(update.read("vocabulary"), counts, "term")
         flags = measure(known.withColumn("indexed", F.lit(True)))
         flagged = join(counts.rows, flags, "term", "left").fillna(False)
         update.append("hourly_counts", flagged, summing("n_requests"))
 
-    # Every state partition writes files in every batch, and the state is only a day's ids.
-    with temporary_settings(tables.spark, {"spark.sql.shuffle.partitions": cores(tables.spark)}):
-        return commit_batches(unique, tables, count, interval)
+    return commit_batches(requests, tables, count, interval)
 
 
 def read_hourly_counts(tables: TableSet) -> DataFrame:
@@ -66,8 +59,21 @@ def read_hourly_counts(tables: TableSet) -> DataFrame:
     return counts.select("hour_start", "term", "n_requests", "indexed")
 
 
-def _first_deliveries(requests: DataFrame) -> DataFrame:
-    """Drop repeats in two steps, so that a flood of one request does not meet in one task."""
-    request = ["request_id", "received_at"]
-    in_lanes = requests.withColumn("lane", F.spark_partition_id() % _LANES_PER_REQUEST)
-    return in_lanes.dropDuplicates([*request, "lane"]).drop("lane").dropDuplicates(request)
+def _first_deliveries(update: Update, batch: DataFrame) -> DataFrame:
+    """Record and return the requests whose ids are new.
+
+    Ids are stored in order and mostly arrive in order, so the range of a batch's ids rules out
+    nearly all row groups.
+    """
+    request_id, ends = F.col("request_id"), Observation()
+    firsts = top_k(batch, 1, ["received_at", "asked_at", "query_text"], ["request_id"]).drop("rank")
+    extremes = F.min(request_id).alias("low"), F.max(request_id).alias("high")
+    unique = measure(firsts.observe(ends, *extremes))
+    news = unique.rows
+    if "request_ids" in update:
+        in_range = request_id.between(ends.get["low"], ends.get["high"])
+        nearby = update.read("request_ids").where(in_range)
+        news = stage(news.join(prefilter(nearby, unique, "request_id"), "request_id", "anti"))
+    ids = news.select(request_id).sortWithinPartitions(request_id)
+    update.append("request_ids", ids, lambda rows: rows.orderBy(request_id))
+    return news

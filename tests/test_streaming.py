@@ -97,3 +97,12 @@ def test_searched_terms_count_once_and_late_requests_are_kept_apart(corpus_of, d
     expected = [(at(0), "fish", 2, True), (at(0), "new", 1, False), (at(3 * DAY), "fish", 1, True)]
     assert_same_rows(rows_of(demand.read_hourly_counts(tables)), expected)
     assert rows_of(tables.read("late_requests").select("request_id")) == [(3,)]
+
+
+def test_requests_count_once_in_whatever_order_they_arrive(corpus_of, deliver, tables):
+    demand.register_vocabulary(corpus_of(DOCUMENTS), tables)
+    days = [[0, 9000], [3], [], [1], [7, 0]]
+    deliveries = [[(n, 5, "fish", at(n * DAY), at(n * DAY)) for n in batch] for batch in days]
+    deliver(feeds.REQUEST_SCHEMA, deliveries, lambda log: demand.count_searched_terms(log, tables))
+    expected = [(at(day * DAY), "fish", 1, True) for day in (0, 1, 3, 7, 9000)]
+    assert_same_rows(rows_of(demand.read_hourly_counts(tables)), expected)
