@@ -16,8 +16,8 @@ from termloom.sources.corpus import Corpus
 # Stands for any one character in a pattern. Neither words nor query terms can hold it.
 _GAP = " "
 
-# Longer patterns are replaced by their digests, so that a term's patterns grow only linearly.
-_MAX_PATTERN_BYTES = 80
+# The patterns of a term take the square of its length, so longer terms are matched without them.
+_MAX_PATTERN_LENGTH = 48
 
 
 def word_completions(corpus: Corpus, limit: int = 5, max_typed: int = 5) -> DataFrame:
@@ -33,46 +33,72 @@ def word_completions(corpus: Corpus, limit: int = 5, max_typed: int = 5) -> Data
 def spelling_suggestions(corpus: Corpus, log: DataFrame) -> DataFrame:
     """For each logged term that the corpus lacks, the most widespread word one edit away.
 
-    An edit inserts, deletes or replaces a character or swaps two neighbours. Terms and words
-    are never compared in pairs. Each word is filed under itself and under every pattern with
-    one character left open, and only the best word of a pattern is kept. A term then looks
-    up the few patterns that its edits can reach.
+    An edit inserts, deletes or replaces a character or swaps two neighbours.
     """
     vocabulary = stage(document_frequency(count_terms(tokenize(corpus))))
     term = F.explode(F.array_distinct(text.query_terms(F.col("query_text")))).alias("term")
     typed = distinct_requests(log, "query_text").select(term)
     demand = typed.groupBy("term").agg(F.count("*").alias("n_requests"))
     unknown = stage(demand.join(vocabulary, "term", "anti"))
-    words = stage(_half_alike(vocabulary.where(text.is_word(F.col("term"))), unknown))
+    words = vocabulary.where(text.is_word(F.col("term")))
 
-    wanted = measure(_patterns(_half_alike(unknown, words), _edits).select("term", "pattern"))
-    filed = prefilter(_patterns(words, _openings), wanted, "pattern")
-    offers = filed.withColumnRenamed("term", "suggestion")
+    length = F.length("term")
+    is_short = length <= _MAX_PATTERN_LENGTH
+    short = _by_patterns(unknown.where(is_short), words.where(length <= _MAX_PATTERN_LENGTH + 1))
+    long = _by_halves(unknown.where(~is_short), words.where(length >= _MAX_PATTERN_LENGTH))
+    return unknown.join(_best(short.union(long), "term"), "term", "left")
 
-    def best(rows: DataFrame, key: str) -> DataFrame:
-        return top_k(rows, 1, [F.desc("df"), "suggestion"], [key]).select(key, "suggestion", "df")
 
-    candidates = join(wanted.rows, measure(best(offers, "pattern")), "pattern")
-    return unknown.join(best(candidates, "term"), "term", "left")
+def _by_patterns(terms: DataFrame, words: DataFrame) -> DataFrame:
+    """Candidates for short terms, which share too much to be compared in pairs.
 
+    Each word is filed under itself and under every pattern with one character left open, and
+    only the best word of a pattern is kept. A term looks up the few that its edits can reach.
+    """
+    wanted = measure(_patterns(terms, _edits).select("term", "pattern"))
+    filed = prefilter(_patterns(words, _openings), wanted, "pattern")
+    offers = _best(filed.withColumnRenamed("term", "suggestion"), "pattern")
+    return join(wanted.rows, measure(offers), "pattern").select("term", "suggestion", "df")
 
-def _half_alike(terms: DataFrame, others: DataFrame) -> DataFrame:
-    """The terms that share a half with some other of about their length.
 
-    One edit always leaves the first or the last half as it is. Checking that spares most
-    terms, and nearly all very long ones, the making of their patterns.
-    """
+def _by_halves(terms: DataFrame, words: DataFrame) -> DataFrame:
+    """Candidates for long terms. One edit leaves the first or the last half as it is."""
 
-    def with_halves(rows: DataFrame, slack: int) -> DataFrame:
+    def halves(rows: DataFrame, slack: int) -> DataFrame:
         own_length, length = F.length("term"), F.col("length")
         lengths = F.explode(F.sequence(own_length - slack, own_length + slack))
         size = F.floor(length / 2).cast("int") - 1
-        halves = F.posexplode(F.array(F.left("term", size), F.right("term", size)))
-        cut = rows.withColumn("length", lengths).select("*", halves.alias("end", "half"))
+        ends = F.posexplode(F.array(F.left("term", size), F.right("term", size)))
+        cut = rows.withColumn("length", lengths).select("*", ends.alias("end", "half"))
         return cut.select(*rows.columns, F.xxhash64(length, "end", "half").alias("half"))
 
-    offered = measure(with_halves(others, slack=1).select("half").distinct())
-    return join(with_halves(terms, slack=0), offered, "half", "semi").drop("half").distinct()
+    offers = halves(words, slack=0).withColumnRenamed("term", "suggestion")
+    pairs = join(offers, measure(halves(terms.select("term"), slack=1)), "half")
+    near = pairs.where(_one_edit_apart(F.col("term"), F.col("suggestion")))
+    return near.select("term", "suggestion", "df")
+
+
+def _one_edit_apart(one: Column, other: Column) -> Column:
+    """Finds by bisection where two different strings part, and tries each edit there."""
+
+    def advance(agreed: Column, step: Column) -> Column:
+        same = F.substr(one, agreed + 1, step) == F.substr(other, agreed + 1, step)
+        return F.when(same, agreed + step).otherwise(agreed)
+
+    def any_edit(agreed: Column) -> Column:
+        def match(skip: int, other_skip: int, length: Column | None = None) -> Column:
+            here, there = agreed + 1 + skip, agreed + 1 + other_skip
+            return F.substr(one, here, length) == F.substr(other, there, length)
+
+        swapped = match(0, 1, F.lit(1)) & match(1, 0, F.lit(1)) & match(2, 2)
+        return match(1, 1) | match(1, 0) | match(0, 1) | swapped
+
+    steps = F.lit([1 << power for power in reversed(range(30))])
+    return F.aggregate(steps, F.lit(0), advance, any_edit)
+
+
+def _best(offers: DataFrame, key: str) -> DataFrame:
+    return top_k(offers, 1, [F.desc("df"), "suggestion"], [key]).select(key, "suggestion", "df")
 
 
 def _patterns(terms: DataFrame, endings: Callable[[Column], list[Column]]) -> DataFrame:
@@ -80,10 +106,7 @@ def _patterns(terms: DataFrame, endings: Callable[[Column], list[Column]]) -> Da
     cuts = terms.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("term"))))
     head, tail = F.left("term", "cut"), F.substr("term", F.col("cut") + 1)
     changed = cuts.withColumn("ending", F.explode(F.array(*endings(tail)))).dropna(subset="ending")
-    pattern = F.concat(head, "ending")
-    digest = F.concat(F.lit(_GAP * 2), F.sha2(pattern, 256))
-    bounded = F.when(F.octet_length(pattern) > _MAX_PATTERN_BYTES, digest).otherwise(pattern)
-    return changed.select(*terms.columns, bounded.alias("pattern"))
+    return changed.select(*terms.columns, F.concat(head, "ending").alias("pattern"))
 
 
 def _openings(tail: Column) -> list[Column]:

@@ -104,3 +104,16 @@ def test_a_change_at_midnight_counts_from_the_next_date(spark):
     dates = [datetime.date(2025, 1, day) for day in (2, 3)]
     hits = versions.search_as_of(files, changes, "x", dates).select("as_of", "doc_id")
     assert sorted(rows_of(hits)) == list(zip(dates, ["old", "new"]))
+
+
+def test_suggestions_for_long_terms(corpus_of, log_of):
+    words = ["".join(random.Random(n).choices("abcé", k=n)) for n in (47, 48, 49, 50, 100_000)]
+    expected = {}
+    for word in words:
+        for head, tail in ((word[:cut], word[cut:]) for cut in (0, len(word) // 2 - 1, -2)):
+            near = ["x" + tail, "x" + tail[1:], tail[1:], tail[1::-1] + tail[2:], tail + "x"]
+            expected |= {head + ending: word for ending in near if ending != tail}
+            expected[head + "xx" + tail[2:]] = None
+    corpus = corpus_of([(str(number), word) for number, word in enumerate(words)])
+    found = suggestions.spelling_suggestions(corpus, log_of((None, term, 0) for term in expected))
+    assert dict(rows_of(found.select("term", "suggestion"))) == expected
