@@ -106,6 +106,10 @@ def test_nearest_documents(spark, folder, documents):
     for doc_id, rank, other_id, similarity in found:
         assert 1 <= rank <= 5 and similarity > 0
         assert math.isclose(similarity, cosines[doc_ids.index(doc_id), doc_ids.index(other_id)])
+    for doc_id in {row[0] for row in found}:
+        own = sorted((row for row in found if row[0] == doc_id), key=lambda row: row[1])
+        assert [row[1] for row in own] == list(range(1, len(own) + 1))
+        assert own == sorted(own, key=lambda row: (-round(row[3], 6), row[2]))
     assert sum(row[3] for row in found) >= 0.85 * np.sort(cosines)[:, -5:].sum()
 
 
