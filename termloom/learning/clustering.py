@@ -1,7 +1,5 @@
 """Spherical k-means: clusters of documents whose word vectors point the same way."""
 
-import logging
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
@@ -14,16 +12,14 @@ from termloom.learning.vectors import WordMatrix, dense, weighted_sum
 from termloom.operators.indexing import term_frequency
 from termloom.plans.joins import Measured, join, measure
 from termloom.plans.ordering import top_k
-from termloom.plans.scratch import stage
+from termloom.plans.scratch import frees_scratch, stage
 from termloom.sources.corpus import Corpus
 from termloom.sources.sinks import OutputFolder
 
-log = logging.getLogger(__name__)
-
 _LATENT_ITERATIONS = 10
-_MAX_EXACT_ITERATIONS = 30
 
 
+@frees_scratch
 def cluster_documents(
     corpus: Corpus, output: str, n_clusters: int = 12, max_misplaced: float = 0.03, seed: int = 0
 ) -> DataFrame:
@@ -31,21 +27,18 @@ def cluster_documents(
 
     On sparse vectors k-means sticks close to where it starts, so it first runs on a few latent
     dimensions. Iterations on the true matrix follow until at most the share ``max_misplaced``
-    of documents is closer to another cluster. ``centres`` and ``documents`` are stored.
+    of documents is closer to another cluster; each raises the sum of the similarities, so they
+    end. ``centres`` and ``documents`` are stored.
     """
     folder = OutputFolder(corpus.texts.sparkSession, output)
     matrix = WordMatrix.of(corpus)
-    assignment = _latent_clusters(matrix, n_clusters, seed)
-    for _ in range(_MAX_EXACT_ITERATIONS):
+    assignment = latent_clusters(matrix, n_clusters, seed)
+    while assignment is not None:
         members = measure(assignment)
         centres = _centres(matrix, members, n_clusters)
         fits = _cosines(matrix.entries, centres, n_clusters).join(members.rows, "doc_id")
         fits = stage(fits.withColumn("similarity", F.get("cosines", "cluster_id")))
         assignment = _improve(fits, n_clusters, max_misplaced)
-        if assignment is None:
-            break
-    else:
-        log.warning("the clusters had not settled after %d iterations", _MAX_EXACT_ITERATIONS)
     folder.write_table(join(centres.rows, matrix.vocabulary, "term"), "centres")
     return folder.write_table(fits.select("doc_id", "cluster_id", "similarity"), "documents")
 
@@ -60,11 +53,12 @@ def assign_clusters(counts: DataFrame, model: str) -> DataFrame:
     return closeness.select("doc_id", _nearest().alias("cluster_id"))
 
 
-def _latent_clusters(matrix: WordMatrix, n_clusters: int, seed: int) -> DataFrame:
+def latent_clusters(matrix: WordMatrix, n_clusters: int, seed: int) -> DataFrame:
+    """A rough ``cluster_id`` for each document, as a start for exact methods."""
     if not matrix.vocabulary.n_rows:
         return matrix.entries.select("doc_id", F.lit(0).alias("cluster_id"))
     # The first dimension is spent on the words that all documents share.
-    documents, _ = place_documents(matrix, n_clusters + 1, seed)
+    documents = place_documents(matrix, n_clusters + 1, seed)
     vectors = documents.rows.select("doc_id", array_to_vector("coordinates").alias("vector"))
     features = Normalizer(inputCol="vector", outputCol="features").transform(vectors)
     model = KMeans(k=n_clusters, maxIter=_LATENT_ITERATIONS, seed=seed).fit(features)

@@ -12,7 +12,7 @@ from termloom.operators import scoring
 from termloom.operators.evaluation import pairwise_accuracy
 from termloom.operators.relevance import bm25_postings, index_with_lengths
 from termloom.plans.joins import join, measure
-from termloom.plans.scratch import stage
+from termloom.plans.scratch import frees_scratch, stage
 from termloom.sources.corpus import Corpus
 from termloom.sources.sinks import OutputFolder
 
@@ -21,6 +21,7 @@ log = logging.getLogger(__name__)
 FEATURES = ["score", "bm25", "coverage", "density", "log_length"]
 
 
+@frees_scratch
 def learn_to_rank(corpus: Corpus, queries: DataFrame, grades: DataFrame, output: str) -> DataFrame:
     """Fit grades on the queries without ``holdout`` and predict them for the others.
 

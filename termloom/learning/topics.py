@@ -1,98 +1,127 @@
-"""Topics as distributions over words, by online latent Dirichlet allocation."""
+"""Topics as distributions over all words, by probabilistic latent semantic analysis.
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+Both halves of the model (Hofmann, 1999) are tables, with a row per word and a row per document,
+so no word has to be left out. Counts are weighted as for searching (Wilson and Chew, 2010), which
+keeps words that are everywhere, and huge documents, from shaping every topic.
+"""
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from termloom.functions import text
-from termloom.learning.vectors import as_features, pack_rows
-from termloom.operators.indexing import Index, index_corpus
+from termloom.learning.clustering import latent_clusters
+from termloom.learning.vectors import WordMatrix, dense, noise, weighted_sum
 from termloom.plans.joins import Measured, join, measure
+from termloom.plans.ordering import top_k
+from termloom.plans.scratch import frees_scratch
 from termloom.sources.corpus import Corpus
 from termloom.sources.sinks import OutputFolder
 
-_TOPIC_SCHEMA = "topic_id int, top_words string"
 _N_TOP_WORDS = 8
 
-# Words in a larger share of the documents would head every topic alike.
-_MAX_DOCUMENT_SHARE = 0.15
-
-# Each iteration learns from a fresh random batch. Small batches leave the topics to chance.
-_BATCH_SHARE = 0.2
-_MIN_BATCH_DOCUMENTS = 2000
-
-# Variational inference discounts every count by about a half (Asuncion et al., 2009). Under a
-# smaller prior, a rare word stays in whichever topic it happens to fall into first.
-_WORD_PRIOR = 0.5
+# At the start, a document has up to this share of topics other than its cluster's.
+_FOREIGN_SHARE = 0.4
+_SMOOTHING = 0.1
+_TINY = 1e-200
 
 
+@frees_scratch
 def model_topics(
-    corpus: Corpus,
-    output: str,
-    n_topics: int = 12,
-    vocabulary_size: int = 1 << 13,
-    n_iterations: int = 30,
-    seed: int = 0,
+    corpus: Corpus, output: str, n_topics: int = 12, min_gain: float = 0.02, seed: int = 0
 ) -> DataFrame:
     """Every document's mixture: a ``weight`` per ``topic_id``, with the topic's ``top_words``.
 
-    The model is over the most widespread words that are not ubiquitous. A document with
-    none of them gets equal weights. The ``model``, its ``vocabulary``, the ``topics`` and
-    the ``mixtures`` are stored.
+    Topics start from rough clusters and improve until a step adds less than ``min_gain`` to the
+    mean log-likelihood of a word. A document without any word gets the corpus's mixture. The
+    ``words`` with their probability in each topic, the ``topics`` and the ``mixtures`` are stored.
     """
-    spark = corpus.texts.sparkSession
-    folder = OutputFolder(spark, output)
-    index = index_corpus(corpus, text.words)
-    vocabulary = _topical_words(index, vocabulary_size)
-    folder.write_table(vocabulary.rows, "vocabulary")
-
-    documents = corpus.doc_ids.distinct()
-    if vocabulary.n_rows:
-        counts = join(index.counts, vocabulary, "term").withColumnRenamed("cnt", "value")
-        features = as_features(pack_rows(counts), vocabulary.n_rows)
-        model = _fit(features, n_topics, n_iterations, seed)
-        model.save(f"{output}/model")
-        topics = _describe(model, vocabulary)
-        mixture = vector_to_array("topicDistribution").alias("mixture")
-        inferred = model.transform(features).select("doc_id", mixture)
-        documents = documents.join(inferred, "doc_id", "left")
-    else:
-        topics = spark.createDataFrame([(topic, "") for topic in range(n_topics)], _TOPIC_SCHEMA)
-        documents = documents.withColumn("mixture", F.lit(None).cast("array<double>"))
-
-    mixture = F.coalesce("mixture", F.array_repeat(F.lit(1 / n_topics), n_topics))
-    weights = documents.select("doc_id", F.posexplode(mixture).alias("topic_id", "weight"))
-    mixtures = folder.write_table(weights, "mixtures")
-    described = join(mixtures, measure(folder.write_table(topics, "topics")), "topic_id")
-    return described.select("doc_id", "topic_id", "weight", "top_words")
-
-
-def _topical_words(index: Index, size: int) -> Measured:
-    df = F.col("df")
-    usable = index.vocabulary.where((df >= 2) & (df <= _MAX_DOCUMENT_SHARE * F.col("n_docs")))
-    chosen = usable.first(size, df.desc(), "term")
-    slot = F.row_number().over(Window.orderBy("term")) - 1
-    return measure(chosen.rows.select("term", slot.alias("slot")))
-
-
-def _fit(features: DataFrame, n_topics: int, n_iterations: int, seed: int) -> LDAModel:
-    lda = LDA(
-        k=n_topics,
-        maxIter=n_iterations,
-        subsamplingRate=min(1.0, max(_BATCH_SHARE, _MIN_BATCH_DOCUMENTS / features.count())),
-        learningOffset=2.0,
-        topicConcentration=_WORD_PRIOR,
-        optimizeDocConcentration=False,
-        seed=seed,
-    )
-    return lda.fit(features)
-
-
-def _describe(model: LDAModel, vocabulary: Measured) -> DataFrame:
-    places = model.describeTopics(_N_TOP_WORDS).select(
-        F.col("topic").alias("topic_id"), F.posexplode("termIndices").alias("place", "slot")
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
-    named = join(places, vocabulary, "slot").groupBy("topic_id")
-    return named.agg(F.array_join(in_order, " ").alias("top_words"))
+    if min_gain <= 0:
+        raise ValueError(f"min_gain must be positive, got {min_gain}")
+    folder = OutputFolder(corpus.texts.sparkSession, output)
+    words, documents, shares = _fit(WordMatrix.of(corpus), n_topics, min_gain, seed)
+    stored_words = folder.write_table(words.rows, "words")
+    topics = measure(folder.write_table(_describe(stored_words, shares), "topics"))
+
+    mixture = F.coalesce("mixture", F.lit(shares))
+    placed = corpus.doc_ids.distinct().join(documents.rows, "doc_id", "left")
+    weights = placed.select("doc_id", F.posexplode(mixture).alias("topic_id", "weight"))
+    described = join(folder.write_table(weights, "mixtures"), topics, "topic_id", "left")
+    return described.select("doc_id", "topic_id", "weight", "top_words").fillna({"top_words": ""})
+
+
+def _fit(
+    matrix: WordMatrix, n_topics: int, min_gain: float, seed: int
+) -> tuple[Measured, Measured, list[float]]:
+    """Expectation maximisation. The likelihood is bounded, so it cannot gain for ever."""
+    value = F.col("value")
+
+    def start(topic: int) -> Column:
+        foreign = (1.5 + noise("doc_id", seed, topic)) * (_FOREIGN_SHARE / 2 / n_topics)
+        return (F.col("cluster_id") == topic).cast("double") + foreign
+
+    def divided() -> DataFrame:
+        """An entry is no evidence for itself, or rare words would hold documents in place."""
+        entries = join(join(matrix.entries, documents, "doc_id"), words, "term")
+        entries = entries.withColumn("pull", F.zip_with("mixture", F.lit(masses), _ratio))
+        with_own = _divide(entries, F.zip_with("pull", "amounts", _product))
+        with_own = with_own.withColumnRenamed("total", "likelihood")
+
+        def of_others(amount: Column, own_share: Column) -> Column:
+            return F.greatest(amount - value * own_share, F.lit(0.0)) + value * _SMOOTHING
+
+        without_own = F.zip_with("amounts", "shares", of_others)
+        return _divide(with_own, F.zip_with("pull", without_own, _product))
+
+    clusters, first = latent_clusters(matrix, n_topics, seed), dense([*map(start, range(n_topics))])
+    documents = measure(clusters.select("doc_id", first.alias("mixture")))
+    by_cluster = _divide(join(matrix.entries, documents, "doc_id"), F.col("mixture"))
+    amounts = weighted_sum("shares", "value", n_topics).alias("amounts")
+    words, masses = _learn_words(by_cluster.groupBy("term").agg(amounts), n_topics)
+
+    evidence = F.sum(value * F.log("likelihood")).alias("evidence"), F.sum(value).alias("mass")
+    mixture = F.transform("amounts", lambda amount: amount / F.col("mass")).alias("mixture")
+    likelihood = float("-inf")
+    while words.n_rows:
+        fit, mean = Observation(), (F.sum("evidence") / F.sum("mass")).alias("mean")
+        learnt = divided().groupBy("doc_id").agg(amounts, *evidence).observe(fit, mean)
+        documents = measure(learnt.select("doc_id", mixture))
+        before, likelihood = likelihood, fit.get["mean"]
+        if likelihood - before < min_gain:
+            break
+        words, masses = _learn_words(divided().groupBy("term").agg(amounts), n_topics)
+    probabilities = F.zip_with("amounts", F.lit(masses), _ratio).alias("probabilities")
+    return words.select("term", probabilities), documents, [mass / sum(masses) for mass in masses]
+
+
+def _divide(entries: DataFrame, claims: Column) -> DataFrame:
+    """Give the topics ``shares`` of each entry, in proportion to their claims."""
+    total = F.aggregate("claims", F.lit(_TINY), lambda so_far, claim: so_far + claim)
+    summed = entries.withColumn("claims", claims).withColumn("total", total)
+    return summed.withColumn("shares", F.transform("claims", lambda claim: claim / F.col("total")))
+
+
+def _learn_words(amounts: DataFrame, n_topics: int) -> tuple[Measured, list[float]]:
+    """Store each ``term``'s ``amounts`` in the topics, and sum them by topic."""
+    totals = Observation()
+    sums = (F.sum(F.col("amounts")[topic]).alias(str(topic)) for topic in range(n_topics))
+    words = measure(amounts.observe(totals, *sums))
+    by_topic = totals.get
+    return words, [by_topic[str(topic)] or _TINY for topic in range(n_topics)]
+
+
+def _product(left: Column, right: Column) -> Column:
+    return left * right
+
+
+def _ratio(left: Column, right: Column) -> Column:
+    return left / right
+
+
+def _describe(words: DataFrame, shares: list[float]) -> DataFrame:
+    """Name each topic by the words that set it apart most from the corpus as a whole."""
+    overall = sum(F.col("probabilities")[topic] * share for topic, share in enumerate(shares))
+    per_topic = F.posexplode("probabilities").alias("topic_id", "probability")
+    rows = words.select("term", overall.alias("overall"), per_topic)
+    telling = F.col("probability") * F.log(F.try_divide("probability", "overall"))
+    best = top_k(rows, _N_TOP_WORDS, [telling.desc(), "term"], ["topic_id"])
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
+    return best.groupBy("topic_id").agg(F.array_join(in_order, " ").alias("top_words"))

@@ -6,11 +6,20 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from termloom.learning import classification, clustering, latent, ranker, semantic
+from termloom.learning import (
+    classification,
+    clustering,
+    latent,
+    neighbours,
+    ranker,
+    semantic,
+    topics,
+)
+from termloom.learning.vectors import HASHED_WIDTH
 from termloom.operators.indexing import count_terms, tokenize
 from termloom.queries import models
 from tests import brute_force
-from tests.support import data_folder, rows_of, run_sql
+from tests.support import assert_same_rows, data_folder, rows_of, run_sql
 
 TWO_THEMES = [
     *((f"sea{n}", text) for n, text in enumerate(["fish boat", "boat wave", "fish wave net"])),
@@ -96,13 +105,40 @@ def test_latent_dimensions(spark, folder, word_matrix):
     assert np.square(matrix @ loadings).sum() >= 0.97 * most
 
 
-@pytest.mark.parametrize(("texts", "rank"), [(["a b", "b a", "c", None], 2), (["?!"], 0)])
+# The words w1293 and w1767 share a slot of the hashed matrix.
+@pytest.mark.parametrize(
+    ("texts", "rank"), [(["a b", "b a", "c", None], 2), (["?!"], 0), (["w1293", "w1767"], 2)]
+)
 def test_no_more_latent_dimensions_than_the_rank(corpus_of, tmp_path, texts, rank):
     corpus = corpus_of([(str(number), text) for number, text in enumerate(texts)])
     words = latent.store_latent_index(corpus, tmp_path / "model").select("loadings")
     assert max((len(row[0]) for row in rows_of(words)), default=0) == rank
 
 
+def test_latent_dimensions_of_more_words_than_slots(corpus_of, tmp_path):
+    chance = np.random.default_rng(0)
+    texts = (" ".join(f"w{n}" for n in chance.integers(1_000_000, size=400)) for _ in range(100))
+    documents = [(f"{n}-{k}", text) for n, text in enumerate(texts) for k in range(1 + n // 90)]
+    _, words, matrix = brute_force.word_matrix(documents)
+    assert len(words) > HASHED_WIDTH
+    stored = latent.store_latent_index(corpus_of(documents), tmp_path / "model")
+    found = dict(rows_of(stored.select("word", "loadings")))
+    loadings = np.array([found[word] for word in words])
+    assert np.allclose(loadings.T @ loadings, np.eye(16), atol=1e-6)
+    most = np.linalg.eigvalsh(matrix @ matrix.T)[-16:].sum()
+    assert np.square(matrix @ loadings).sum() >= 0.97 * most
+
+
+def test_equal_texts_get_equal_subjects(spark, corpus_of, tmp_path):
+    texts = ["fish cow", "unknown", "", "wave hay hay"]
+    documents = TWO_THEMES + [(f"{n} copy {copy}", texts[n]) for n in range(4) for copy in range(5)]
+    labels = [(doc_id, doc_id[:-1], False) for doc_id, _ in TWO_THEMES]
+    table = spark.createDataFrame(labels, "doc_id string, subject string, holdout boolean")
+    corpus = corpus_of(documents)
+    found = rows_of(classification.classify_documents(corpus, table, tmp_path / "out"))
+    assert len(found) == 20 and len({(doc_id[0], guess) for doc_id, guess, _ in found}) == 4
+
+
 def test_subjects(spark, folder, is_sample, documents, subjects):
     usable = "SELECT file_name, subject FROM file_subjects WHERE NOT holdout AND subject NOT NULL"
     training = dict(rows_of(run_sql(usable, folder)))
@@ -150,6 +186,38 @@ def test_without_training_grades_the_plain_score_stands(spark, corpus_of, querie
     assert report == [("predicted", 1, 0), ("score", 1, 0)]
 
 
+def test_a_ranker_beats_the_plain_score_without_seeing_held_out_grades(
+    spark, corpus_of, queries_of, tmp_path
+):
+    # Assessors prefer a short text with both words to one that is stuffed with the first.
+    texts = {"stuffed": "a{0} " * 200 + "pad " * 50, "apt": "a{0} b{0}", "other": "b{0} pad pad"}
+    documents = [(f"{kind}{n}", text.format(n)) for n in range(6) for kind, text in texts.items()]
+    queries = queries_of(f"a{n} b{n}" for n in range(6)).selectExpr("*", "query_id > 3 AS holdout")
+
+    def predictions(output, held_out_grades):
+        marks = ((n, zip(texts, held_out_grades if n > 3 else (0, 3, 1))) for n in range(6))
+        judged = [(n, f"{kind}{n}", grade) for n, pairs in marks for kind, grade in pairs]
+        grades = spark.createDataFrame(judged, "query_id long, doc_id string, grade int")
+        found = ranker.learn_to_rank(corpus_of(documents), queries, grades, tmp_path / output)
+        return rows_of(found.select("doc_id", "predicted"))
+
+    assert_same_rows(predictions("true", (0, 3, 1)), predictions("reversed", (3, 0, 2)))
+    accuracy = {row[0]: row[2] for row in rows_of(pq.read_table(tmp_path / "true" / "report"))}
+    assert accuracy["predicted"] == 1 and accuracy["score"] < 0.5
+
+
+def test_common_and_rare_words_all_shape_the_topics(corpus_of, tmp_path):
+    themes = {"sea": "fish boat wave net", "land": "cow barn field hay"}
+    documents = [(f"{name}{n}", text) for name, text in themes.items() for n in range(20)]
+    documents += [("sea0", "krill"), ("rare", "krill once"), ("empty", None)]
+    mixtures = topics.model_topics(corpus_of(documents), tmp_path / "model", n_topics=2)
+    clear = mixtures.where("weight > if(doc_id = 'rare', 0.6, 0.9)")
+    main = {doc_id: topic for doc_id, topic, *_ in rows_of(clear)}
+    assert main.keys() == dict(documents).keys() - {"empty"}
+    assert all((topic == main["land0"]) == name.startswith("land") for name, topic in main.items())
+    assert pq.read_table(tmp_path / "model" / "words").num_rows == 10
+
+
 def test_topics(spark, folder, is_sample, documents, subjects):
     mixtures = defaultdict(dict)
     for doc_id, topic, weight, _ in rows_of(models.topic_model(spark, folder)):
@@ -183,3 +251,20 @@ def test_semantic_search_finds_documents_through_their_company(corpus_of, querie
     hits = semantic.semantic_search(corpus_of(TWO_THEMES), queries, limit=3, n_dimensions=2)
     found = sorted(rows_of(hits.select("query_id", "doc_id", "n_shared_words")))
     assert found == [(0, "sea0", 0), (0, "sea1", 0), (0, "sea2", 1)]
+
+
+def test_the_closest_documents_of_many_queries_are_exact(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_PART_DOCUMENTS", 40)
+    monkeypatch.setattr(neighbours, "_BLOCK_QUERIES", 700)
+    chance = np.random.default_rng(0)
+    vectors = chance.normal(size=(8, 6))[np.arange(2000) % 8] + chance.normal(0, 0.3, (2000, 6))
+    vectors[:300] = vectors[0]
+    documents, queries = np.split(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), [900])
+    tables = (
+        spark.createDataFrame(list(enumerate(rows.tolist())), [key, "coordinates"])
+        for rows, key in ((documents, "doc_id"), (queries, "query_id"))
+    )
+    found = neighbours.closest_documents(*tables, limit=3).rows.select("query_id", "doc_id", "rank")
+    best = np.argsort(-np.round(queries @ documents.T, 6), kind="stable")[:, :3]
+    expected = [(query, int(doc), place + 1) for (query, place), doc in np.ndenumerate(best)]
+    assert_same_rows(rows_of(found), expected)
