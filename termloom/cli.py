@@ -30,10 +30,17 @@ def _parser() -> argparse.ArgumentParser:
         "--table", nargs=2, metavar=("ID", "TEXT"), help="the input is Parquet with these columns"
     )
     corpus.add_argument("--path-ids", action="store_true", help="keep files of one name apart")
+    corpus.add_argument(
+        "--codecs", default=".gz", help="comma-separated suffixes to unpack: .gz, .bz2, .xz"
+    )
     query = argparse.ArgumentParser(add_help=False)
     query.add_argument("--query", help="terms separated by spaces; asked for if left out")
     queries = argparse.ArgumentParser(add_help=False)
     queries.add_argument("--queries", required=True, help="Parquet with query_id and query_text")
+    either = argparse.ArgumentParser(add_help=False)
+    choice = either.add_mutually_exclusive_group()
+    choice.add_argument("--query", help="write this query's hit lines; asked for if left out")
+    choice.add_argument("--queries", help="store the hits of this Parquet table of queries")
     limit = argparse.ArgumentParser(add_help=False)
     limit.add_argument("--limit", type=int, help="hits to keep per query; all if left out")
 
@@ -55,7 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     add("load-hits", "store hit lines as a table", _from_export(exported.load_hits, "run_dir"))
     add("merge-counts", "index exported counts", _from_export(exported.merge_counts))
     add("weight-tf", "weight exported frequencies", _from_export(exported.weight_frequencies))
-    add("search-weights", "answer queries from exported weights", _search_weights, queries)
+    add("search-weights", "answer queries from exported weights", _search_weights, either)
     add("rank-hits", "order exported hits", _from_export(exported.rank_hits, "run_dir"))
     return parser
 
@@ -83,18 +90,22 @@ def _batch(spark: SparkSession, given: argparse.Namespace) -> None:
 def _lookup(spark: SparkSession, given: argparse.Namespace) -> None:
     folder = OutputFolder(spark, given.output)
     ranking = searching.search_index(spark, given.input, _query(given), given.limit)
-    folder.write_hits(ranking, order="rank")
+    folder.write_hits(ranking, "rank")
 
 
 def _search_weights(spark: SparkSession, given: argparse.Namespace) -> None:
     lines = read_export_folders(spark, given.input, "export_dir")
-    exported.search_weights(lines, spark.read.parquet(given.queries), given.output)
+    if given.queries:
+        exported.search_weights(lines, spark.read.parquet(given.queries), given.output)
+    else:
+        exported.export_weighted_hits(lines, _query(given), given.output)
 
 
 def _corpus(spark: SparkSession, given: argparse.Namespace) -> Corpus:
     if given.table:
         return Corpus.from_table(spark.read.parquet(*split_paths(given.input)), *given.table)
-    return read_text_files(spark, given.input).corpus(id_from_path=given.path_ids)
+    files = read_text_files(spark, given.input, split_paths(given.codecs))
+    return files.corpus(id_from_path=given.path_ids)
 
 
 def _query(given: argparse.Namespace) -> str:

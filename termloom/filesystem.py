@@ -1,6 +1,7 @@
 """Small file operations on any file system that the session can reach."""
 
 import json
+import os
 import uuid
 from typing import Any
 
@@ -24,9 +25,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def matches(self) -> bool:
-        """Whether this path, taken as a glob pattern, matches anything."""
-        return bool(self._fs.globStatus(self._path))
+    def file_size(self) -> int | None:
+        """The bytes in this file; None for a folder."""
+        status = self._fs.getFileStatus(self._path)
+        return None if status.isDirectory() else status.getLen()
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
@@ -42,23 +44,30 @@ class SharedPath:
             stream.close()
 
     def publish_json(self, value: Any) -> None:
-        """Create this file by a rename, so that a reader sees all of it or nothing."""
-        if self.exists():
-            raise FileExistsError(f"{self} already exists")
+        """Create this file so that a reader sees all of it or nothing, unless it exists.
+
+        Of two racing writers only one succeeds on HDFS, where a rename never overwrites, and on
+        local disks, where a hard link is made instead. Object stores promise no such thing.
+        """
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
             stream.write(json.dumps(value, indent=1).encode())
         finally:
             stream.close()
-        if not self._fs.rename(draft, self._path):
-            raise OSError(f"could not publish {self}")
+        try:
+            if self._fs.getUri().getScheme() == "file":
+                os.link(*(self._fs.pathToFile(path).getPath() for path in (draft, self._path)))
+            elif self.exists() or not self._fs.rename(draft, self._path):
+                raise (FileExistsError if self.exists() else OSError)(f"could not publish {self}")
+        finally:
+            self._fs.delete(draft, False)
 
 
 class TemporaryFolder(SharedPath):
     """A new folder of a unique name, removed at the latest when the application ends.
 
-    Such folders and their entries are the only paths that the library ever deletes.
+    Besides its own drafts, the library only ever deletes such folders and their entries.
     """
 
     def __init__(self, spark: SparkSession, parent: str):

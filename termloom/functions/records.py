@@ -46,10 +46,10 @@ def parse_posting_line(line: Column, number: str = DECIMAL) -> Column:
     return F.when(_is(value, number) & (term != "") & (doc_id != ""), F.struct(*fields))
 
 
-def parse_hit_line(line: Column) -> Column:
+def parse_hit_line(line: Column, number: str = DECIMAL) -> Column:
     """A struct of ``doc_id`` and ``score``, or null if the line is invalid."""
     doc_id, score = _cut_at_last(line, VALUE_SEPARATOR)
-    valid = _is(score, DECIMAL) & (doc_id != "") & ~doc_id.contains(VALUE_SEPARATOR)
+    valid = _is(score, number) & (doc_id != "") & ~doc_id.contains(VALUE_SEPARATOR)
     return F.when(valid, F.struct(doc_id.alias("doc_id"), score.try_cast("double").alias("score")))
 
 

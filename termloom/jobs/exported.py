@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions import records
+from termloom.jobs.searching import write_ranking
 from termloom.operators import scoring
 from termloom.operators.indexing import index_counts
-from termloom.plans.joins import prefilter
-from termloom.plans.ordering import number_rows
-from termloom.plans.scratch import stage
+from termloom.plans.joins import join, measure, prefilter
+from termloom.plans.ordering import place_in_partition, sorted_once
+from termloom.plans.scratch import frees_scratch, stage
 from termloom.sources.exports import invalid_lines, parse_hits, parse_postings, valid_rows
-from termloom.sources.sinks import QUARANTINE, OutputFolder
+from termloom.sources.sinks import QUARANTINE, RUNS, OutputFolder, refuse_existing
 
 
 def load_postings(lines: DataFrame, output: str) -> DataFrame:
@@ -28,6 +29,7 @@ def load_hits(lines: DataFrame, output: str) -> DataFrame:
     return _load(parse_hits(lines), output)
 
 
+@frees_scratch
 def weight_frequencies(lines: DataFrame, output: str) -> DataFrame:
     """Store TF-IDF weights from term frequencies; each export is a collection of its own."""
     folder = OutputFolder(lines.sparkSession, output)
@@ -37,6 +39,7 @@ def weight_frequencies(lines: DataFrame, output: str) -> DataFrame:
     return folder.write_table(postings.select("export_dir", "term", "doc_id", "tfidf"))
 
 
+@frees_scratch
 def merge_counts(lines: DataFrame, output: str) -> DataFrame:
     """Add up the counts of many exports and store them with collection-wide weights."""
     folder = OutputFolder(lines.sparkSession, output)
@@ -47,6 +50,7 @@ def merge_counts(lines: DataFrame, output: str) -> DataFrame:
     return folder.write_table(postings.select("term", "doc_id", "cnt", "tfidf"))
 
 
+@frees_scratch
 def search_weights(lines: DataFrame, queries: DataFrame, output: str) -> DataFrame:
     """Store the hits of a table of queries, taking all exported weights as one index."""
     folder = OutputFolder(lines.sparkSession, output)
@@ -56,17 +60,54 @@ def search_weights(lines: DataFrame, queries: DataFrame, output: str) -> DataFra
     return folder.write_table(scoring.score_queries(postings, terms))
 
 
+@frees_scratch
+def export_weighted_hits(lines: DataFrame, query: str, output: str) -> DataFrame:
+    """Write one query's hit lines by document, taking all exported weights as one index."""
+    folder = OutputFolder(lines.sparkSession, output)
+    valid = valid_rows(_quarantine(parse_postings(lines), folder))
+    postings = valid.groupBy("term", "doc_id").agg(F.max("value").alias("tfidf"))
+    hits = stage(scoring.score_query(postings, query))
+    folder.write_hits(hits, "doc_id")
+    return hits
+
+
+def export_weighted_ranking(lines: DataFrame, query: str, output: str) -> DataFrame:
+    """Write ``export_weighted_hits`` to the subfolder ``hits``, and rank these into ``ranking``.
+
+    The ranking is made from the written lines alone. Hits that fit no line have no ``rank``.
+    """
+    spark = lines.sparkSession
+    refuse_existing(spark, output)
+    hits = export_weighted_hits(lines, query, f"{output}/hits")
+    hit = records.parse_hit_line(F.col("value"), number=".+")
+    written = spark.read.text(f"{output}/hits").select(hit.alias("hit")).select("hit.*")
+    ranking = write_ranking(written, OutputFolder(spark, f"{output}/ranking"))
+    unfit = hits.where(~records.fits_hit_line(F.col("doc_id")))
+    return ranking.unionByName(unfit, allowMissingColumns=True)
+
+
+@frees_scratch
 def rank_hits(lines: DataFrame, output: str) -> DataFrame:
-    """Write each run's hit lines best first, in a subfolder of its own.
+    """Write the hit lines of one run after another, each run's best first.
 
-    The scores are read, not summed, so they are compared exactly.
+    Runs share the output files, and a large one spans several. The table ``_runs`` tells where
+    each lies: in the file numbered ``part``, ``n_lines`` lines after the first ``n_before``. The
+    scores are read, not summed, so they are compared exactly.
     """
     folder = OutputFolder(lines.sparkSession, output)
     valid = valid_rows(_quarantine(parse_hits(lines), folder))
     hits = valid.groupBy("run_dir", "doc_id").agg(F.max("score").alias("score"))
-    ranking = number_rows(hits, [F.desc("score"), "doc_id"], ["run_dir"])
-    folder.write_hits(ranking, order="rank", per=["run_dir"])
-    return ranking
+    with sorted_once(hits, ["run_dir", F.desc("score"), "doc_id"], "position") as in_order:
+        places = in_order.where(records.fits_hit_line(F.col("doc_id"))).select(
+            "run_dir", F.spark_partition_id().alias("part"), place_in_partition().alias("place")
+        )
+        stretches = F.min("place").alias("n_before"), F.count("*").alias("n_lines")
+        folder.set_aside(places.groupBy("run_dir", "part").agg(*stretches), RUNS)
+        folder.write_hits(in_order)
+        numbered = stage(in_order)
+    firsts = measure(numbered.groupBy("run_dir").agg(F.min("position").alias("first")))
+    rank = (F.col("position") - F.col("first") + 1).alias("rank")
+    return join(numbered, firsts, "run_dir").select(*hits.columns, rank)
 
 
 def _load(parsed: DataFrame, output: str) -> DataFrame:

@@ -4,16 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termloom.jobs.indexing import export_tfidf
 from termloom.jobs.searching import export_ranking
+from termloom.plans.scratch import frees_scratch
 from termloom.sources.sinks import refuse_existing
 from termloom.sources.text_files import Paths, read_text_files
 
 
-def index_folders(spark: SparkSession, inputs: Paths, output: str) -> DataFrame:
+@frees_scratch
+def index_folders(
+    spark: SparkSession, inputs: Paths, output: str, with_counts: bool = False
+) -> DataFrame:
     """Write the weighted index of the files, and a list of those that failed to unpack."""
     refuse_existing(spark, output)
-    return export_tfidf(read_text_files(spark, inputs).corpus(), output)
+    return export_tfidf(read_text_files(spark, inputs).corpus(), output, with_counts)
 
 
+@frees_scratch
 def rank_folders(spark: SparkSession, inputs: Paths, query: str, output: str) -> DataFrame:
     """Write a query's hits among the files best first, and those that failed to unpack."""
     refuse_existing(spark, output)

@@ -15,8 +15,8 @@ from termloom.operators.indexing import (
     unit_vectors,
 )
 from termloom.operators.validation import check_files
-from termloom.plans.ordering import number_rows
-from termloom.plans.scratch import stage
+from termloom.plans.ordering import sorted_once
+from termloom.plans.scratch import frees_scratch, stage
 from termloom.sources.corpus import Corpus
 from termloom.sources.sinks import DAMAGED_FILES, OutputFolder
 
@@ -29,24 +29,33 @@ def open_output(corpus: Corpus, output: str) -> OutputFolder:
     return folder
 
 
+@frees_scratch
 def export_counts(corpus: Corpus, output: str) -> DataFrame:
     """Write how often each term occurs in each document, as posting lines."""
     folder = open_output(corpus, output)
     return _export(count_terms(tokenize(corpus)), "cnt", folder)
 
 
+@frees_scratch
 def export_term_frequencies(corpus: Corpus, output: str) -> DataFrame:
     """Write the log-scaled frequency of each term in each document, as posting lines."""
     folder = open_output(corpus, output)
     return _export(term_frequency(count_terms(tokenize(corpus))), "tf", folder)
 
 
-def export_tfidf(corpus: Corpus, output: str) -> DataFrame:
-    """Write the weight of each term in each document, as posting lines."""
+@frees_scratch
+def export_tfidf(corpus: Corpus, output: str, with_counts: bool = False) -> DataFrame:
+    """Write the weight of each term in each document, as posting lines.
+
+    ``with_counts`` adds ``cnt`` to the rows that are returned.
+    """
     folder = open_output(corpus, output)
-    return _export(index_corpus(corpus).postings, "tfidf", folder)
+    postings = index_corpus(corpus).postings.select("term", "doc_id", "cnt", "tfidf")
+    folder.write_postings(postings.drop("cnt"), "tfidf")
+    return postings if with_counts else postings.drop("cnt")
 
 
+@frees_scratch
 def store_index(corpus: Corpus, output: str) -> DataFrame:
     """Store ``term``, ``doc_id`` and ``tfidf`` as a table to be searched many times.
 
@@ -61,10 +70,11 @@ def store_index(corpus: Corpus, output: str) -> DataFrame:
 def store_sorted_counts(corpus: Corpus, output: str) -> DataFrame:
     """Store the counts by term and document, with each row's ``position`` in that order."""
     folder = open_output(corpus, output)
-    numbered = number_rows(count_terms(tokenize(corpus)), ["term", "doc_id"], name="position")
-    return folder.write_table(numbered.orderBy("position"))
+    with sorted_once(count_terms(tokenize(corpus)), ["term", "doc_id"], "position") as numbered:
+        return folder.write_table(numbered)
 
 
+@frees_scratch
 def store_posting_blocks(corpus: Corpus, output: str, block_size: int = 128) -> DataFrame:
     """Store the inverted index in blocks of at most ``block_size`` documents."""
     folder = open_output(corpus, output)
@@ -72,6 +82,7 @@ def store_posting_blocks(corpus: Corpus, output: str, block_size: int = 128) ->
     return folder.write_table(posting_lists.posting_blocks(counts, corpus.doc_ids, block_size))
 
 
+@frees_scratch
 def store_document_vectors(corpus: Corpus, output: str) -> DataFrame:
     """Store a ``dictionary`` of numbered terms and the ``matrix`` of unit-length documents."""
     folder = open_output(corpus, output)
@@ -81,6 +92,7 @@ def store_document_vectors(corpus: Corpus, output: str) -> DataFrame:
     return folder.write_table(matrix, "matrix")
 
 
+@frees_scratch
 def report_input_files(files: DataFrame, output: str) -> DataFrame:
     """Store which of the given files would be read, skipped as damaged or merged by name."""
     return OutputFolder(files.sparkSession, output).write_table(check_files(files))

@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termloom.functions.weights import best_first
 from termloom.jobs.indexing import open_output
 from termloom.operators import scoring
-from termloom.plans.scratch import stage
+from termloom.plans.ordering import sorted_once
+from termloom.plans.scratch import frees_scratch, stage
 from termloom.sources.corpus import Corpus
+from termloom.sources.sinks import OutputFolder
 
 
 def top_documents(
@@ -16,22 +19,30 @@ def top_documents(
     return scoring.rank(scoring.search(corpus, query), limit)
 
 
+@frees_scratch
 def export_hits(corpus: Corpus, query: str, output: str) -> DataFrame:
     """Write every hit of a query as a hit line, by document id."""
     folder = open_output(corpus, output)
     hits = stage(scoring.search(corpus, query))
-    folder.write_hits(hits, order="doc_id")
+    folder.write_hits(hits, "doc_id")
     return hits
 
 
+@frees_scratch
 def export_ranking(corpus: Corpus, query: str, output: str) -> DataFrame:
     """Write every hit of a query as a hit line, best first across all output files."""
     folder = open_output(corpus, output)
-    ranking = scoring.rank(scoring.search(corpus, query))
-    folder.write_hits(ranking, order="rank")
-    return ranking
+    return write_ranking(scoring.search(corpus, query), folder)
 
 
+def write_ranking(hits: DataFrame, folder: OutputFolder) -> DataFrame:
+    """Write hit lines best first, and return the hits with their ``rank``."""
+    with sorted_once(hits, best_first(), "rank") as ranking:
+        folder.write_hits(ranking)
+        return stage(ranking)
+
+
+@frees_scratch
 def store_rankings(
     corpus: Corpus, queries: DataFrame, output: str, limit: int | None = None
 ) -> DataFrame:

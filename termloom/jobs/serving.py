@@ -8,6 +8,7 @@ from termloom.operators.indexing import tokenize
 from termloom.operators.query_log import popular_results
 from termloom.operators.sketches import sketch_documents
 from termloom.operators.suggestions import word_completions
+from termloom.plans.scratch import frees_scratch
 from termloom.sources.corpus import Corpus
 from termloom.sources.table_set import TableSet
 
@@ -23,6 +24,7 @@ def store_term_sketches(corpus: Corpus, output: str) -> DataFrame:
     return folder.write_table(sketch_documents(tokenize(corpus, text.distinct_terms), corpus.scope))
 
 
+@frees_scratch
 def refresh_popular_results(corpus: Corpus, log: DataFrame, tables: TableSet) -> DataFrame:
     """Replace the table ``popular_results`` whole. Readers see the old one until then."""
     with tables.update() as update:

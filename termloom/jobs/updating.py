@@ -5,24 +5,23 @@ and a batch that is applied again therefore have no effect. Each batch is one co
 what it writes is in proportion to the batch, not to the collection.
 """
 
-from dataclasses import replace
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from termloom.functions.text import split_query
-from termloom.operators.indexing import Index, count_terms, tokenize, with_idf
+from termloom.functions.text import split_query, terms
+from termloom.operators.indexing import Index, index_counts, with_idf
 from termloom.operators.scoring import score_query
 from termloom.operators.versions import change_order, deciding_changes, is_put
 from termloom.plans.joins import Measured, join, measure, narrow_scan, prefilter
-from termloom.plans.partitioning import cluster_by
-from termloom.plans.scratch import stage
-from termloom.sources.corpus import Corpus
+from termloom.plans.partitioning import sort_by
+from termloom.plans.scratch import frees_scratch, stage
 from termloom.sources.table_set import Snapshot, TableSet, Update, summing
 
 FILE_COLUMNS = ["file_id", "shelf", "folder", "file_name", "modified_at", "text"]
 _DECISION_COLUMNS = ["file_id", "file_name", "change_kind", "changed_at", "change_id"]
+_PAIR = ("term", "doc_id")
 
 
 class StoredCorpus:
@@ -40,6 +39,7 @@ class StoredCorpus:
         with self.tables.create() as update:
             update.replace("files", files.select(*FILE_COLUMNS, _no_change_id()))
 
+    @frees_scratch
     def merge(self, changes: DataFrame) -> None:
         """Upsert a batch of changes in one commit."""
         with self.tables.update() as update:
@@ -61,11 +61,13 @@ class StoredCorpus:
 
 
 class LiveIndex:
-    """Term counts and statistics that are kept current without reading old text again.
+    """Term counts that are kept current without reading old text again.
 
-    ``counts`` (per file and term) and ``terms`` (``df`` and ``n_tokens``) are sums of signed
-    rows: a replaced file's counts are taken back by their negatives, and the two cancel when
-    segments are folded. Weights depend on every document, so they are derived on reading.
+    ``files`` holds each file's last change and its terms, sorted by file. ``counts`` is sorted by
+    term and document, and is a sum of signed rows: a replaced file's counts are taken back by
+    their negatives, and the two cancel when segments are folded. A batch thus reads only its own
+    files, and a search only its own terms. Weights depend on every document, so they are derived
+    on reading.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -76,12 +78,20 @@ class LiveIndex:
         with self.tables.create() as update:
             never = F.lit(None).cast("timestamp").alias("changed_at")
             kind = F.lit("put").alias("change_kind")
-            update.replace(
-                "decisions", files.select("file_id", "file_name", kind, never, _no_change_id())
-            )
-            counts = update.replace("counts", _file_counts(files))
-            update.replace("terms", _term_changes(counts.limit(0), counts))
+            puts = files.select("file_id", "file_name", kind, never, _no_change_id(), "text")
+            stored = update.replace("files", _with_terms(sort_by(puts, "file_id")))
+            update.replace("counts", _by_term(_count(stored, F.lit(1))))
 
+    def keep_statistics(self) -> None:
+        """From now on keep each term's ``df`` and ``n_tokens`` current in the table ``terms``.
+
+        That costs every batch a lookup of its own counts, and spares ``vocabulary`` a scan of all.
+        """
+        with self.tables.update() as update:
+            if "terms" not in update:
+                update.replace("terms", _statistics(_document_counts(update)))
+
+    @frees_scratch
     def apply(self, changes: DataFrame) -> None:
         """Index a batch of changes in one commit."""
         with self.tables.update() as update:
@@ -90,43 +100,42 @@ class LiveIndex:
     @staticmethod
     def apply_within(update: Update, changes: DataFrame) -> None:
         """``apply`` as part of a commit that the caller has opened."""
-        news, decisions = _record_decisions(update, changes)
-        if not decisions.n_rows:
+        swaps = _swapped_versions(update.read("files"), changes)
+        if not swaps.n_rows:
             return
+        added = swaps.rows.where(F.col("sign") > 0).drop("sign")
+        update.append("files", added.sortWithinPartitions("file_id"), _fold_files)
         stored = update.read("counts")
-        outdated = join(narrow_scan(stored, decisions, "file_id"), decisions, "file_id", "semi")
-        signed = _file_counts(news.where(is_put())).unionByName(
-            outdated.withColumn("cnt", -F.col("cnt"))
-        )
-        signed = update.append("counts", signed, summing("cnt"))
-
-        touched = measure(signed.select("doc_id").distinct())
-        term_changes = _term_changes(narrow_scan(stored, touched, "doc_id"), signed)
-        update.append("terms", term_changes, summing("df", "n_tokens"))
+        signed = _count(swaps.rows, F.col("sign")).sortWithinPartitions(*_PAIR)
+        signed = update.append("counts", signed, _fold_counts)
+        if "terms" in update:
+            update.append("terms", _term_changes(stored, signed), summing("df", "n_tokens"))
 
     def compact(self) -> None:
         """Rewrite the tables without the rows that cancel each other."""
+        folds = {"files": _fold_files, "counts": _fold_counts, "terms": summing("df", "n_tokens")}
         with self.tables.update() as update:
-            update.replace("decisions", deciding_changes(update.read("decisions")))
-            update.replace("counts", summing("cnt")(update.read("counts")))
-            update.replace("terms", summing("df", "n_tokens")(update.read("terms")))
+            for table, fold in folds.items():
+                if table in update:
+                    update.replace(table, fold(update.read(table)))
 
     def vocabulary(self) -> DataFrame:
         """``term``, ``df``, ``n_tokens``, ``n_docs`` and ``idf`` of every term still held."""
-        return _vocabulary(self.tables.latest())
+        snapshot = self.tables.latest()
+        if "terms" in snapshot:
+            return with_idf(summing("df", "n_tokens")(snapshot.read("terms")), _doc_ids(snapshot))
+        return with_idf(_statistics(_document_counts(snapshot)), _doc_ids(snapshot))
 
     def read(self) -> Index:
         """The whole index as of the last commit."""
         snapshot = self.tables.latest()
-        counts, vocabulary = _document_counts(snapshot), measure(_vocabulary(snapshot))
-        return Index(counts if vocabulary.small else stage(counts), vocabulary)
+        return index_counts(_document_counts(snapshot), _doc_ids(snapshot))
 
     def search(self, query: str) -> DataFrame:
         """``doc_id`` and ``score`` of a query's hits, summing up its own terms' rows only."""
-        snapshot, is_sought = self.tables.latest(), F.col("term").isin(split_query(query))
-        vocabulary = measure(_vocabulary(snapshot).where(is_sought))
-        index = Index(_document_counts(snapshot).where(is_sought), vocabulary)
-        return score_query(index.postings, query)
+        snapshot = self.tables.latest()
+        counts = _document_counts(snapshot).where(F.col("term").isin(split_query(query)))
+        return score_query(index_counts(counts, _doc_ids(snapshot)).postings, query)
 
 
 def split_by_arrival(changes: DataFrame, n_batches: int) -> list[DataFrame]:
@@ -171,19 +180,51 @@ def _no_change_id() -> Column:
     return F.lit(None).cast("long").alias("change_id")
 
 
-def _file_counts(files: DataFrame) -> DataFrame:
-    """Shuffling the text costs less than shuffling its counts, and keeps a file's together."""
-    corpus = Corpus.from_table(files, "file_name", scope=["file_id"])
-    return count_terms(tokenize(replace(corpus, texts=cluster_by(corpus.texts, "file_id"))))
+def _with_terms(files: DataFrame) -> DataFrame:
+    return files.select(*_DECISION_COLUMNS, F.when(is_put(), terms(F.col("text"))).alias("terms"))
+
+
+def _swapped_versions(stored: DataFrame, changes: DataFrame) -> Measured:
+    """The file versions that a batch brings, with ``sign`` 1, and those they replace, with -1."""
+    news = measure(deciding_changes(changes).select(*_DECISION_COLUMNS, "text"))
+    known = narrow_scan(stored, news, "file_id").withColumn("sign", F.lit(-1))
+    both = known.union(_with_terms(news.rows).withColumn("sign", F.lit(1)))
+    # A file has at most one version in each of the few segments. Of equal ones, the stored wins.
+    newest_first = Window.partitionBy("file_id").orderBy(change_order().desc(), "sign")
+    is_swapped = (F.first("sign").over(newest_first) > 0) & (F.row_number().over(newest_first) <= 2)
+    return measure(both.withColumn("swapped", is_swapped).where("swapped").drop("swapped"))
+
+
+def _count(files: DataFrame, sign: Column) -> DataFrame:
+    term, doc_id = F.explode("terms").alias("term"), F.col("file_name").alias("doc_id")
+    return summing("cnt")(files.select(term, doc_id, sign.alias("cnt")))
+
+
+def _by_term(counts: DataFrame) -> DataFrame:
+    return counts.orderBy(*_PAIR)
+
+
+def _fold_files(files: DataFrame) -> DataFrame:
+    return deciding_changes(files).orderBy("file_id")
+
+
+def _fold_counts(counts: DataFrame) -> DataFrame:
+    return _by_term(summing("cnt")(counts))
+
+
+def _statistics(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("term").agg(F.count("*").alias("df"), F.sum("cnt").alias("n_tokens"))
 
 
 def _term_changes(stored: DataFrame, signed: DataFrame) -> DataFrame:
     """How ``df`` and ``n_tokens`` move when ``signed`` counts are added to ``stored`` ones."""
+    pairs = measure(signed.select(*_PAIR))
+    old = prefilter(narrow_scan(stored, pairs, "term"), pairs, *_PAIR)
     zero = F.lit(0).cast("long")
-    both = stored.select("term", "doc_id", F.col("cnt").alias("old"), zero.alias("added")).union(
-        signed.select("term", "doc_id", zero, "cnt")
+    both = old.select(*_PAIR, F.col("cnt").alias("old"), zero.alias("added")).union(
+        signed.select(*_PAIR, zero, "cnt")
     )
-    sums = both.groupBy("term", "doc_id").agg(*(F.sum(c).alias(c) for c in ("old", "added")))
+    sums = both.groupBy(*_PAIR).agg(*(F.sum(c).alias(c) for c in ("old", "added")))
     held_before, held_after = F.col("old") > 0, F.col("old") + F.col("added") > 0
     moved = sums.where(F.col("added") != 0).groupBy("term")
     return moved.agg(
@@ -193,10 +234,9 @@ def _term_changes(stored: DataFrame, signed: DataFrame) -> DataFrame:
 
 
 def _document_counts(snapshot: Snapshot) -> DataFrame:
-    return summing("cnt")(snapshot.read("counts").select("term", "doc_id", "cnt"))
+    return summing("cnt")(snapshot.read("counts"))
 
 
-def _vocabulary(snapshot: Snapshot) -> DataFrame:
-    files = deciding_changes(snapshot.read("decisions")).where(is_put())
-    doc_ids = files.select(F.col("file_name").alias("doc_id"))
-    return with_idf(summing("df", "n_tokens")(snapshot.read("terms")), doc_ids)
+def _doc_ids(snapshot: Snapshot) -> DataFrame:
+    files = deciding_changes(snapshot.read("files")).where(is_put())
+    return files.select(F.col("file_name").alias("doc_id"))

@@ -1,15 +1,23 @@
 """Row numbers without sending a whole group through one task."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from itertools import accumulate
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.plans.joins import join, measure
 from termloom.plans.scratch import stage
+from termloom.session import temporary_settings
 
 Order = Sequence[str | Column]
 
+_IDS_PER_PARTITION = 1 << 33
+_COALESCE_CACHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def top_k(
     rows: DataFrame, k: int, order: Order, within: Sequence[str] = (), name: str = "rank"
@@ -63,3 +71,27 @@ def number_rows(
         .withColumn(name, F.col("_place") + F.col("_shift"))
         .drop("_slice", "_place", "_shift")
     )
+
+
+@contextmanager
+def sorted_once(rows: DataFrame, order: Order, name: str) -> Iterator[DataFrame]:
+    """The rows in order and numbered from 1, to be written as they lie, without a second sort.
+
+    Files lose the order of their partitions when read back, so the sorted rows are cached for
+    the length of the block instead. The sort's borders are fixed by then, and a lost partition
+    is rebuilt between the same ones. ``order`` must leave no ties.
+    """
+    with temporary_settings(rows.sparkSession, _COALESCE_CACHES):
+        in_order = rows.orderBy(*order).persist(StorageLevel.DISK_ONLY)
+    try:
+        sizes = dict(in_order.groupBy(F.spark_partition_id()).count().collect())
+        firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
+        first = F.from_json(F.lit(json.dumps([*firsts])), "array<long>")[F.spark_partition_id()]
+        yield in_order.withColumn(name, first + place_in_partition())
+    finally:
+        in_order.unpersist()
+
+
+def place_in_partition() -> Column:
+    """How many rows precede a row in its partition."""
+    return F.monotonically_increasing_id() % _IDS_PER_PARTITION

@@ -23,7 +23,7 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def spread_files(rows: DataFrame) -> DataFrame:
-    """``spread`` for light work, which repays a shuffle only if there are fewer files than cores."""
+    """``spread`` for light work, which repays a shuffle only with fewer files than cores."""
     dealt = spread(rows)
     return rows if dealt is rows or len(rows.inputFiles()) >= cores(rows.sparkSession) else dealt
 
@@ -35,9 +35,17 @@ def cluster_by(rows: DataFrame, *keys: str) -> DataFrame:
     rows are never shuffled. The partition count is explicit because adaptive execution would
     merge partitions by their size beforehand. The caller must know that no key is hot.
     """
+    return rows.repartition(_n_partitions(rows), *keys)
+
+
+def sort_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """``orderBy`` for rows that are yet to be split, which keeps every core at work."""
+    return rows.repartitionByRange(_n_partitions(rows), *keys).sortWithinPartitions(*keys)
+
+
+def _n_partitions(rows: DataFrame) -> int:
     spark = rows.sparkSession
-    by_size = min(_input_bytes(rows) // _CLUSTER_BYTES, shuffle_partitions(spark))
-    return rows.repartition(max(by_size, cores(spark)), *keys)
+    return max(min(_input_bytes(rows) // _CLUSTER_BYTES, shuffle_partitions(spark)), cores(spark))
 
 
 def _input_bytes(rows: DataFrame) -> int:

@@ -22,8 +22,8 @@ from termloom.session import temporary_settings
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Terms and ids are too varied for dictionaries to repay the time it takes to build them.
-# Small row groups let readers split the files evenly.
-_PARQUET_OPTIONS = {"parquet.enable.dictionary": False, "parquet.block.size": 16 << 20}
+# Small row groups let readers split the files evenly, and skip most of a sorted table.
+PARQUET_OPTIONS = {"parquet.enable.dictionary": False, "parquet.block.size": 16 << 20}
 # Nothing reads a stored table's shuffles again, yet they would stay until garbage is collected.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -40,7 +40,7 @@ def stage(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
     if (staged := _staged.get()) is not None:
         staged.append((folder, path))
     with temporary_settings(spark, _FREE_SHUFFLES):
-        rows.write.options(**_PARQUET_OPTIONS).parquet(path)
+        rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(read_as or rows.schema).parquet(path)
 
 

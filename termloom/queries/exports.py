@@ -95,6 +95,24 @@ def search_exported_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     return exported.search_weights(lines, queries, scratch_path(spark))
 
 
+EXPORT_QUERY = "daidev ze daidev .###"
+EXPORTED_RANKED_SEARCH_SQL = rf"""
+WITH postings AS (
+    SELECT 0 AS scope, term, doc_id, max(value) AS tfidf
+    FROM ({READ_POSTINGS_TEXT_SQL}) WHERE valid AND export_kind = 'tfidf' GROUP BY ALL
+),
+{sql.hits(sql.given(EXPORT_QUERY))}
+SELECT doc_id, score, {sql.rank()} FROM hits WHERE NOT regexp_matches(doc_id, '[\t\r\n]')
+UNION ALL SELECT doc_id, score, NULL FROM hits WHERE regexp_matches(doc_id, '[\t\r\n]')
+"""
+
+
+def exported_ranked_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Answer one typed query from all exports of weights, and rank its written hit lines."""
+    lines = _lines_of_kind(spark, sf_dir, "tfidf")
+    return exported.export_weighted_ranking(lines, EXPORT_QUERY, scratch_path(spark))
+
+
 RANK_EXPORTED_SCORES_SQL = f"""
 SELECT run_dir, doc_id, max(score) AS score,
     row_number() OVER (PARTITION BY run_dir ORDER BY max(score) DESC, doc_id) AS rank

@@ -1,8 +1,7 @@
-"""Unpacking gzip files so that a damaged one is reported and contributes nothing.
+"""Checking gzip content that is held in a table.
 
-Spark's own readers either fail on such a file or keep the lines before the damage. These
-helpers stream each file in bounded chunks instead. The code that runs in tasks is kept in
-closures over the standard library, so that executors need not have this package installed.
+The code that runs in tasks is kept in a closure over the standard library, so that executors
+need not have this package installed.
 """
 
 import codecs
@@ -10,8 +9,7 @@ import gzip
 import io
 import zlib
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _CHUNK_BYTES = 1 << 20
@@ -48,22 +46,3 @@ def inspect_gzip(content: Column) -> Column:
     inspector = F.udf(inspect, "n_bytes long, is_utf8 boolean, error string", useArrow=True)
     # Keeps the optimiser from unpacking a file once more for every filter on the result.
     return inspector.asNondeterministic()(content)
-
-
-def unpack_text(files: DataFrame) -> DataFrame:
-    """Turn ``path`` and sound gzip ``content`` into ``path`` and ``text``, in blocks of lines."""
-
-    def blocks(packed: bytes):
-        with gzip.open(io.BytesIO(packed), "rt", encoding="utf-8", errors="replace") as file:
-            block = "".join(file.readlines(_CHUNK_BYTES)).removeprefix("\N{BYTE ORDER MARK}")
-            while block:
-                yield block
-                block = "".join(file.readlines(_CHUNK_BYTES))
-
-    def unpack(batches):
-        for batch in batches:
-            for path, packed in zip(batch["path"], batch["content"]):
-                for block in blocks(packed.as_py()):
-                    yield pa.record_batch({"path": [path.as_py()], "text": [block]})
-
-    return files.select("path", "content").mapInArrow(unpack, "path string, text string")

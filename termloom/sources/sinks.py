@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from termloom.filesystem import SharedPath
 from termloom.functions import records
+from termloom.plans.ordering import place_in_partition
 
 REJECTED = "_rejected"
 QUARANTINE = "_quarantine"
 DAMAGED_FILES = "_damaged_files"
-
-_IDS_PER_PARTITION = 1 << 33
+RUNS = "_runs"
 
 
 class OutputFolder:
@@ -44,20 +44,17 @@ class OutputFolder:
         line = records.posting_line(F.col("term"), doc_id, F.col(value))
         self._write_lines(postings, line, records.fits_posting_line(doc_id), ["term", "doc_id"])
 
-    def write_hits(self, hits: DataFrame, order: str, per: Sequence[str] = ()) -> None:
-        """Write hit lines by the column ``order``, in a subfolder for each value of ``per``."""
+    def write_hits(self, hits: DataFrame, *order: str) -> None:
+        """Write hit lines by the columns ``order``; without any, as the rows lie."""
         doc_id = F.col("doc_id")
         line = records.hit_line(doc_id, F.col("score"))
-        self._write_lines(hits, line, records.fits_hit_line(doc_id), [order], per)
+        self._write_lines(hits, line, records.fits_hit_line(doc_id), order)
 
-    def _write_lines(
-        self, rows: DataFrame, line: Column, fits: Column, order: list[str], per: Sequence[str] = ()
-    ) -> None:
+    def _write_lines(self, rows: DataFrame, line: Column, fits: Column, order: Sequence[str]):
         """Sort in parallel: the files, read in name order, follow ``order``."""
         self.set_aside(rows.where(~fits), REJECTED)
-        in_order = rows.where(fits).orderBy(*per, *order)
-        lines = in_order.select(*per, (line if per else _guard_first_line(line)).alias("line"))
-        lines.write.mode("append").partitionBy(*per).text(self.path)
+        in_order = rows.where(fits).orderBy(*order) if order else rows.where(fits)
+        in_order.select(_guard_first_line(line)).write.mode("append").text(self.path)
 
 
 def refuse_existing(spark: SparkSession, output: str) -> None:
@@ -69,5 +66,5 @@ def refuse_existing(spark: SparkSession, output: str) -> None:
 def _guard_first_line(line: Column) -> Column:
     """Readers drop a byte-order mark that opens a file, so one that is data is written twice."""
     mark = F.lit("\N{BYTE ORDER MARK}")
-    opens_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+    opens_file = place_in_partition() == 0
     return F.concat(F.when(opens_file & line.startswith(mark), mark).otherwise(""), line)

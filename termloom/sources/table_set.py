@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from termloom.filesystem import SharedPath
+from termloom.plans.scratch import PARQUET_OPTIONS
 
 Fold = Callable[[DataFrame], DataFrame]
 
@@ -97,7 +98,7 @@ class Update(Snapshot):
 
     def _write(self, table: str, rows: DataFrame, level: int | None) -> dict[str, Any]:
         segment = {"name": f"{self.version:08d}-{uuid.uuid4().hex}", "level": level}
-        rows.write.parquet(self._folder(table, segment))
+        rows.write.options(**PARQUET_OPTIONS).parquet(self._folder(table, segment))
         return segment
 
 
@@ -117,7 +118,10 @@ class TableSet:
 
     @contextmanager
     def update(self) -> Iterator[Update]:
-        """Commit what the block writes, unless it raises or another writer came first."""
+        """Commit what the block writes, unless it raises or another writer came first.
+
+        On an object store, two writers that commit at the same instant may both succeed.
+        """
         before = self._latest_manifest()
         manifest = {**deepcopy(before), "version": before["version"] + 1}
         yield Update(self.spark, self.path, manifest)

@@ -1,40 +1,50 @@
 """Folders of plain and compressed text files.
 
 Inputs are given as a list, or a comma-separated string, of folders, files and glob patterns.
-A folder stands for the files directly in it. Files whose own name or whose folder's name
-starts with ``_`` or a dot are hidden. Text is UTF-8: a leading byte-order mark is dropped
-and invalid bytes become U+FFFD. Lines end at CRLF, CR or LF.
+A folder stands for the files directly in it, and a file that is named twice is read once. Files
+whose own name or whose folder's name starts with ``_`` or a dot are hidden. Text is UTF-8: a
+leading byte-order mark is dropped and invalid bytes become U+FFFD. Lines end at CRLF, CR or LF.
+
+Tasks list the folders, level by level, into a stored manifest, and other tasks read what it
+names. No list of files passes through the driver.
 """
 
 import logging
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from itertools import takewhile
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.filesystem import SharedPath, glob_as_regex
 from termloom.functions import text
-from termloom.plans.joins import Measured, join, measure
-from termloom.plans.partitioning import spread
-from termloom.sources.compressed import has_gzip_name, inspect_gzip, unpack_text
+from termloom.plans.joins import join, measure
+from termloom.plans.partitioning import cores, spread
+from termloom.plans.scratch import stage
+from termloom.sources import file_tasks
 from termloom.sources.corpus import Corpus
 
 log = logging.getLogger(__name__)
 
 Paths = str | Sequence[str]
 
-_READ_OPTIONS = {
-    # Keeps a subfolder that is named like key=value from being read as a partition.
-    "recursiveFileLookup": "true",
-    # Local files are read without seeking checksum files, which fails for names with a colon.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+# Opening a file costs about as much as reading this many bytes.
+_OPENING_BYTES = 1 << 15
+_ANY_NAME = ".*"
+_WILDCARDS = frozenset("*?[{")
+# A file or folder, and the patterns, one per step, that what lies below it must still match.
+_ENTRY_SCHEMA = pa.schema(
+    {
+        "path": pa.string(),
+        "name": pa.string(),
+        "size": pa.int64(),
+        "patterns": pa.list_(pa.list_(pa.string())),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -42,43 +52,62 @@ class TextFiles:
     """What a scan found.
 
     Attributes:
-        lines: ``path``, ``name`` and ``line``, one row per line of a readable file.
+        blocks: ``path``, ``name`` and ``text``: whole lines of a readable file, about a megabyte.
         readable: ``path`` and ``name`` of every readable file, including those without a line.
         damaged: ``path`` and ``error`` of every file that failed to decompress.
     """
 
-    lines: DataFrame
+    blocks: DataFrame
     readable: DataFrame
     damaged: DataFrame
 
+    @property
+    def lines(self) -> DataFrame:
+        """``path``, ``name`` and ``line``, one row per line of a readable file."""
+        line = F.explode(text.lines(F.col("text"))).alias("line")
+        return self.blocks.select("path", "name", line)
+
     def corpus(self, id_from_path: bool = False) -> Corpus:
         """The files as documents. Those of one name merge, unless ids are full paths."""
         doc_id = F.col("path" if id_from_path else "name").alias("doc_id")
-        texts = self.lines.select(doc_id, F.col("line").alias("text"))
+        texts = self.blocks.select(doc_id, "text")
         return Corpus(texts, self.readable.select(doc_id), damaged_files=self.damaged)
 
 
-@dataclass(frozen=True)
-class _Selection:
-    """The files that lie, or whose folder lies, at a ``depth`` under a ``name`` like this."""
-
-    depth: int
-    name: str = ".*"
+def read_text_files(
+    spark: SparkSession, paths: Paths, codecs: Sequence[str] = (".gz",)
+) -> TextFiles:
+    """Scan the inputs. A missing file or folder is an error; a pattern may match nothing.
 
-    def holds(self, uri: Column) -> Column:
-        """Spark applies this to the listing, so the files that it rules out are never opened."""
-        steps = F.split(_readable_path(uri), "/+")
-        is_named = F.get(steps, self.depth).rlike(rf"(?s)\A(?:{self.name})\z")
-        return is_named & (F.array_size(steps) <= self.depth + 2) & ~is_hidden(uri)
-
-
-def read_text_files(spark: SparkSession, paths: Paths) -> TextFiles:
-    """Scan the inputs. Plain files of any size are split between tasks; gzip files cannot be."""
-    scans = [_scan(spark, roots, chosen) for chosen, roots in _group_inputs(spark, paths).items()]
-    listed, plain, archives = (reduce(DataFrame.union, tables) for tables in zip(*scans))
-    unpacked, damaged = _unpack(archives)
-    readable = join(listed, damaged, "path", "anti")
-    return TextFiles(plain.unionByName(_with_name(unpacked)), _with_name(readable), damaged.rows)
+    Only files that end in one of ``codecs`` are unpacked, each by one task and just once:
+    ``.gz``, ``.bz2`` and ``.xz`` are known. All other files are plain, whatever their names,
+    and are split between tasks. Files of either kind may have any size.
+    """
+    if unknown := set(codecs) - file_tasks.CODECS.keys():
+        raise ValueError(f"unknown codecs: {sorted(unknown)}")
+    name, size, codec = file_name(F.col("path")), F.col("size"), F.col("codec")
+    suffix = F.regexp_extract(name, r"\.[^.]*\z", 0)
+    listed = _list_files(spark, paths).withColumns(
+        {"name": name, "codec": F.when(suffix.isin(*codecs), suffix)}
+    )
+    work, cost = Observation(), F.when(size > 0, size + _OPENING_BYTES)
+    totals = F.sum(cost).alias("all"), F.sum(F.when(codec.isNotNull(), cost)).alias("packed")
+    manifest = stage(listed.observe(work, *totals))
+    n_bytes, n_packed_bytes = work.get["all"] or 0, work.get["packed"] or 0
+
+    blocks = _read(manifest.where(codec.isNull()), n_bytes - n_packed_bytes)
+    readable, damaged = manifest.select("path", "name"), blocks.select("path", "error").limit(0)
+    if n_packed_bytes:
+        failures = Observation()
+        unpacked = _read(manifest.where(codec.isNotNull()), n_packed_bytes)
+        unpacked = stage(unpacked.observe(failures, F.count("error").alias("n_files")))
+        if n_files := failures.get["n_files"]:
+            log.warning("leaving out %d files that fail to unpack", n_files)
+            errors = measure(unpacked.select("path", "error").dropna())
+            unpacked = join(unpacked, errors, "path", "anti")
+            readable, damaged = join(readable, errors, "path", "anti"), errors.rows
+        blocks = blocks.union(spread(unpacked))
+    return TextFiles(blocks.drop("error"), readable, damaged)
 
 
 def split_paths(paths: Paths) -> list[str]:
@@ -100,81 +129,61 @@ def is_hidden(path: Column) -> Column:
     return F.substring_index(path, "/", -2).rlike(r"(\A|/)[_.]")
 
 
-def _group_inputs(spark: SparkSession, paths: Paths) -> dict[_Selection, list[str]]:
-    """The paths to list, grouped by what is to be selected from their listing.
-
-    A pattern in the last step is matched against the listing of its parent. Left to the
-    file system, it would be expanded serially and each match then looked up on its own.
-    """
-    groups, last_steps = defaultdict(list), defaultdict(list)
-    for entry in split_paths(paths):
-        parent, _, name = str(SharedPath(spark, entry)).rpartition("/")
-        if _is_pattern(name):
-            last_steps[f"{parent}/"].append(glob_as_regex(spark, name))
-        else:
-            groups[_Selection(_depth(f"{parent}/"))].append(f"{parent}/{name}")
-    for parent, names in last_steps.items():
-        groups[_Selection(_depth(parent), "|".join(names))].append(parent)
-    if not groups:
+def _list_files(spark: SparkSession, paths: Paths) -> DataFrame:
+    """``path`` and ``size`` of the input files. Patterns with one root share its listings."""
+    roots = _roots(spark, paths)
+    entries = spark.createDataFrame(pa.Table.from_pylist(roots, _ENTRY_SCHEMA))
+    name, is_file = F.col("name"), F.col("size").isNotNull()
+    matching = F.filter("patterns", lambda steps: F.rlike(name, F.get(steps, 0)))
+    below = F.transform(matching, lambda steps: F.slice(steps, 2, F.size(steps)))
+    depths = [len(steps) for root in roots for steps in root["patterns"]]
+    for level in range(max(depths, default=0)):
+        folders = entries.repartition(cores(spark), "path") if level else entries
+        entries = (
+            folders.mapInArrow(file_tasks.list_folders, entries.schema.toNullable())
+            .withColumn("patterns", F.when(name.isNull(), F.col("patterns")).otherwise(below))
+            .where(F.exists("patterns", lambda steps: (F.size(steps) == 0) == is_file))
+        )
+    return entries.where(~is_hidden(F.col("path"))).select("path", "size").distinct()
+
+
+def _roots(spark: SparkSession, paths: Paths) -> list[dict]:
+    """Each input's longest leading part without a pattern."""
+    if not split_paths(paths):
         raise ValueError("no input path given")
-    return groups
-
-
-def _depth(path: str) -> int:
-    return len(re.findall("/+", path))
-
-
-def _is_pattern(path: str) -> bool:
-    return any(char in path for char in "*?[{")
-
-
-def _scan(
-    spark: SparkSession, roots: list[str], chosen: _Selection
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The paths of the chosen files, the lines of plain ones and the content of gzip ones.
-
-    A missing file or folder is an error; a pattern may match nothing.
-    """
-    found = [root for root in roots if not _is_pattern(root) or SharedPath(spark, root).matches()]
-    as_lines = spark.read.load(found, "text", **_READ_OPTIONS)
-    as_bytes = spark.read.load(found, "binaryFile", **_READ_OPTIONS)
-
-    # No scan gives a row for a file of zero bytes; only the listing shows those.
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(as_lines.inputFiles(), pa.string())}))
-    listed_uri, uri = F.col("uri"), F.col("_metadata.file_path")
-    # Spark would test every line again, so the filter is left out if it rules out no file.
-    all_chosen = listing.where(~chosen.holds(listed_uri)).isEmpty()
-    is_input = F.lit(True) if all_chosen else chosen.holds(uri)
-
-    path, name = _readable_path(uri).alias("path"), _decoded(F.col("_metadata.file_name"))
-    plain = as_lines.where(is_input & ~has_gzip_name(name))
-    return (
-        listing.where(chosen.holds(listed_uri)).select(_readable_path(listed_uri).alias("path")),
-        plain.select(path, name.alias("name"), F.make_valid_utf8("value").alias("line")),
-        as_bytes.where(is_input & has_gzip_name(name)).select(path, "content"),
-    )
-
-
-def _unpack(archives: DataFrame) -> tuple[DataFrame, Measured]:
-    """The lines of the sound gzip files, and the errors of the others."""
-    errors = archives.select("path", inspect_gzip(F.col("content"))["error"].alias("error"))
-    damaged = measure(errors.dropna())
-    if damaged.n_rows:
-        log.warning("leaving out %d gzip files that fail to unpack", damaged.n_rows)
-    blocks = spread(unpack_text(join(archives, damaged, "path", "anti")))
-    return blocks.select("path", F.explode(text.lines(F.col("text"))).alias("line")), damaged
-
-
-def _with_name(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("name", file_name(F.col("path")))
-
-
-def _readable_path(uri: Column) -> Column:
-    """Scans and listings spell an empty host differently; this settles on one way."""
-    return F.replace(_decoded(uri), F.lit(":///"), F.lit(":/"))
-
-
-def _decoded(uri: Column) -> Column:
-    """Undo a URI's percent-encoding, in which a plus sign stands for itself."""
-    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.when(uri.contains("%"), decoded).otherwise(uri)
+    patterns = defaultdict(list)
+    for entry in (single for given in split_paths(paths) for single in _without_long_braces(given)):
+        steps = str(SharedPath(spark, entry)).split("/")
+        n_plain = len([*takewhile(_WILDCARDS.isdisjoint, steps)])
+        root = "/".join(steps[:n_plain])
+        if SharedPath(spark, f"{root}/").exists():
+            names = [glob_as_regex(spark, step) for step in steps[n_plain:]]
+            whole = [rf"(?s)\A(?:{name})\z" for name in (*names, _ANY_NAME)]
+            patterns[root] += whole[:-1], whole
+        elif n_plain == len(steps):
+            raise FileNotFoundError(f"the input {entry} does not exist")
+    return [
+        {"path": root, "size": SharedPath(spark, f"{root}/").file_size(), "patterns": below}
+        for root, below in patterns.items()
+    ]
+
+
+def _without_long_braces(pattern: str) -> Iterator[str]:
+    """Spell out the alternatives that span several steps of a path."""
+    if braces := re.search(r"\{([^{}]*/[^{}]*)\}", pattern):
+        for choice in braces[1].split(","):
+            yield from _without_long_braces(pattern.replace(braces[0], choice, 1))
+    else:
+        yield pattern
+
+
+def _read(files: DataFrame, n_bytes: int) -> DataFrame:
+    spark, size = files.sparkSession, F.col("size")
+    most = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    share = min(max(n_bytes // cores(spark), _OPENING_BYTES) + 1, most)
+    step = F.when(F.col("codec").isNull(), share).otherwise(size)
+    start = F.explode(F.sequence(F.lit(0).cast("long"), size - 1, step))
+    pieces = files.where(size > 0).withColumn("start", start)
+    pieces = pieces.withColumn("stop", F.least(F.col("start") + step, size))
+    dealt = pieces.repartition(n_bytes // share + 1)
+    return dealt.mapInArrow(file_tasks.read_blocks, file_tasks.BLOCK_SCHEMA)

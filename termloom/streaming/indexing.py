@@ -32,5 +32,6 @@ def read_counts(tables: TableSet) -> DataFrame:
 def follow_changes(
     changes: DataFrame, index: LiveIndex, interval: str | None = None
 ) -> StreamingQuery:
-    """Apply each batch of changes to an index that has been created. None is too late."""
+    """Apply each batch of changes, however late, to an existing index and its statistics."""
+    index.keep_statistics()
     return commit_batches(changes, index.tables, index.apply_within, interval)

@@ -98,14 +98,30 @@ def test_a_limit_applies_to_each_query(corpus_of, queries_of, tmp_path):
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_each_run_is_ranked_in_its_own_folder_and_bad_lines_are_kept(spark, tmp_path):
-    # The malformed line is made up for the test.
-    lines = [(f"run{n % 2}", f"d{n}\t{n * 37 % 400}.5") for n in range(400)] + [("run1", "d\tNaN")]
-    table = spark.createDataFrame(lines, "run_dir string, line_text string")
-    exported.rank_hits(table, tmp_path / "out")
-    written = written_lines(tmp_path / "out" / "run_dir=run0")
-    assert [float(line.split("\t")[1]) for line in written] == [n + 0.5 for n in range(398, -1, -2)]
-    assert rows_of(pq.read_table(tmp_path / "out" / "_quarantine")) == [lines[-1]]
+def test_runs_of_any_name_share_files_and_bad_lines_are_kept(spark, tmp_path):
+    long_name, output = "/a folder" * 56, tmp_path / "out"
+    lines = [(long_name, f"d{n}\t{n * 37 % 2000}.5") for n in range(2000)]
+    lines += [(f"run{n // 2}", f"d{n}\t{n}.0") for n in range(4000)]
+    # The id that fits no line and the malformed line are made up for the test.
+    odd_lines = [("run1", "a\rb\t2.5"), ("run1", "d\tNaN")]
+    exported.rank_hits(spark.createDataFrame(lines + odd_lines, ["run_dir", "line_text"]), output)
+
+    parts = {int(part.name[5:10]): part.read_text().splitlines() for part in output.glob("part-*")}
+    located = [
+        (run, line)
+        for run, part, n_before, n_lines in sorted(rows_of(pq.read_table(output / "_runs")))
+        for line in parts[part][n_before : n_before + n_lines]
+    ]
+    assert located == sorted(lines, key=lambda row: (row[0], -float(row[1].split("\t")[1])))
+    assert 1 < len(parts) < 10
+    assert rows_of(pq.read_table(output / "_quarantine")) == odd_lines[1:]
+
+
+def test_a_leading_byte_order_mark_survives_in_ranked_runs(spark, tmp_path):
+    lines = spark.createDataFrame([("run", "\ufeffa\t1.5")], ["run_dir", "line_text"])
+    exported.rank_hits(lines, tmp_path / "out")
+    read_back = read_export_folders(spark, [tmp_path / "out"], "run_dir")
+    assert rows_of(read_back.select("line_text")) == [("\ufeffa\t1.5",)]
 
 
 def test_exports_in_folders_of_one_name_stay_apart(spark, corpus_of, tmp_path):
@@ -166,8 +182,11 @@ def test_commands_chain_from_folders_to_a_ranking(spark, tmp_path, monkeypatch):
 
     run("search", "in", "hits")
     run("rank-hits", "hits", "ranked")
-    (ranked,) = (tmp_path / "ranked").glob("run_dir=*hits")
-    assert written_lines(ranked) == RANKED_LINES["alpha beta"]
+    assert written_lines(tmp_path / "ranked") == RANKED_LINES["alpha beta"]
+    run("tfidf", "in", "weights")
+    run("search-weights", "weights", "weighted hits", "--query", "gamma delta")
+    run("rank-hits", "weighted hits", "weighted ranking")
+    assert written_lines(tmp_path / "weighted ranking") == RANKED_LINES["gamma delta"]
     run("count", "in", "counts")
     run("merge-counts", "counts", "index")
     run("lookup", "index", "best", "--query", "gamma delta", "--limit", "1")

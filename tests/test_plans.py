@@ -15,8 +15,14 @@ from termloom.plans.joins import (
     prefilter,
     repeated_join,
 )
-from termloom.plans.ordering import number_rows, top_k
-from termloom.plans.scratch import CHECKPOINT_SETTING, scratch_path, scratch_scope, stage
+from termloom.plans.ordering import number_rows, sorted_once, top_k
+from termloom.plans.scratch import (
+    CHECKPOINT_SETTING,
+    frees_scratch,
+    scratch_path,
+    scratch_scope,
+    stage,
+)
 from termloom.session import temporary_settings
 from tests.support import assert_same_rows, physical_plan, rows_of
 
@@ -126,3 +132,22 @@ def test_a_scope_removes_its_own_tables_only(spark):
         inner = stage(spark.range(3))
         assert exists(inner)
     assert exists(outer) and not exists(inner)
+
+
+def test_only_the_tables_that_a_result_reads_are_kept(spark):
+    @frees_scratch
+    def operator():
+        rows, size = stage(stage(spark.range(3))), stage(stage(spark.range(5)))
+        return rows.withColumn("size", size.agg(F.count("*")).scalar())
+
+    with scratch_scope(spark):
+        given, result = stage(spark.range(1)), operator()
+        assert len(list(Path(urlparse(scratch_path(spark)).path).parent.iterdir())) == 3
+        assert sorted(rows_of(result)) == [(0, 5), (1, 5), (2, 5)] and given.count() == 1
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_rows_that_are_sorted_once_lie_in_order(spark):
+    with sorted_once(spark.range(1000), [F.desc("id")], "position") as numbered:
+        assert rows_of(numbered) == [(1000 - position, position) for position in range(1, 1001)]
+        assert "Exchange" not in physical_plan(numbered).partition("InMemoryRelation")[0]

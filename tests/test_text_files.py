@@ -1,13 +1,17 @@
 import bz2
 import gzip
+import io
+import lzma
+import random
 from collections import Counter
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from termloom.jobs.folders import index_folders
+from termloom.operators.validation import check_files
 from termloom.queries.indexing import validate_input_files
 from termloom.session import temporary_settings
+from termloom.sources import file_tasks
 from termloom.sources.text_files import read_text_files, split_paths
 from tests import brute_force
 from tests.odd_tables import RAW_FILES
@@ -36,7 +40,7 @@ def names(paths):
 def test_lines_carry_their_exact_file_name(files):
     read = brute_force.read_files(RAW_FILES)
     expected = [(name, line) for name, text in read for line in brute_force.lines(text)]
-    assert_same_rows(rows_of(files.corpus().texts), expected)
+    assert_same_rows(rows_of(files.lines.select("name", "line")), expected)
 
 
 def test_empty_files_count_and_damaged_ones_are_reported(spark, root, tmp_path):
@@ -56,12 +60,14 @@ def test_a_path_list_mixes_folders_files_and_patterns(spark, root):
     paths = f"{root}/in/sub,{root}/loose.txt,{root}/*/{{gaps,same}}.*,{root}/*/*.none"
     expected = ["deep.txt", "gaps.md", "loose.txt", "same.txt", "same.txt"]
     assert names(read_text_files(spark, paths).readable) == expected
+    across = read_text_files(spark, f"{root}/{{in/sub,loose.txt}},{root}/loose.txt")
+    assert names(across.readable) == ["deep.txt", "loose.txt"]
     assert split_paths("a,,b/{c,d}") == ["a", "b/{c,d}"]
 
 
 def test_patterns_may_match_nothing_but_a_folder_must_exist(spark, root):
     assert read_text_files(spark, f"{root}/*.none").lines.isEmpty()
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError, match="missing"):
         read_text_files(spark, [root / "missing"])
 
 
@@ -72,7 +78,7 @@ def test_large_files_are_read_in_pieces_without_losing_a_line(spark, tmp_path):
     (tmp_path / "packed.gz").write_bytes(gzip.compress(content))
     (tmp_path / "packed.bz2").write_bytes(bz2.compress(content))
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": 300_000}):
-        found = rows_of(read_text_files(spark, [tmp_path]).lines)
+        found = rows_of(read_text_files(spark, [tmp_path], codecs=[".gz", ".bz2"]).lines)
     assert Counter(line for _, _, line in found) == Counter(lines * 3)
 
 
@@ -89,3 +95,41 @@ def test_validation_tells_what_reading_would_do(spark, odd_folder, odd):
         else:
             expected.append((path, status, True, len(content), uses[path.split("/")[1]] > 1))
     assert_same_rows(rows_of(validate_input_files(spark, folder)), expected)
+
+
+def test_no_suffix_but_gz_means_compression(spark, tmp_path):
+    stored = [(f"in/a.{end}", b"plain\n") for end in "bz2 snappy GZ gzip zst deflate".split()]
+    (tmp_path / "in").mkdir()
+    for path, content in stored:
+        (tmp_path / path).write_bytes(content)
+    report = check_files(spark.createDataFrame(stored, "file_path string, file_bytes binary"))
+    assert {row[0] for row in rows_of(report.select("status"))} == {"ok"}
+    lines = read_text_files(spark, [tmp_path / "in"]).lines.select("name", "line")
+    assert_same_rows(rows_of(lines), [(path[3:], "plain") for path, _ in stored])
+
+
+def test_damage_late_in_any_archive_drops_all_its_lines(spark, tmp_path):
+    content = b"a line\n" * 400_000
+    codecs = {".gz": gzip, ".bz2": bz2, ".xz": lzma}
+    for suffix, codec in codecs.items():
+        (tmp_path / f"sound{suffix}").write_bytes(codec.compress(b"on") + codec.compress(b"e\n"))
+        (tmp_path / f"cut{suffix}").write_bytes(codec.compress(content)[:-4])
+    files = read_text_files(spark, [tmp_path], list(codecs))
+    # Archives are unpacked just once, so what happens to them afterwards cannot matter.
+    (tmp_path / "sound.gz").write_bytes(b"")
+    assert rows_of(files.lines.select("line")) == [("one",)] * 3
+    assert names(files.damaged) == ["cut.bz2", "cut.gz", "cut.xz"]
+
+
+def test_lines_survive_every_border_between_pieces(monkeypatch):
+    monkeypatch.setattr(file_tasks, "_CHUNK_BYTES", 5)
+    monkeypatch.setattr(file_tasks, "_PROBE_BYTES", 3)
+    chance = random.Random(0)
+    for step in list(range(1, 9)) * 20:
+        text = "".join(chance.choices(["\r", "\n", "\r\n", "ж", "long word", "\ufeff"], k=12))
+        content, found = text.encode(), []
+        for start in range(0, len(content), step):
+            piece = {"codec": None, "start": start, "stop": min(start + step, len(content))}
+            for block in file_tasks._read_piece(io.BytesIO(content), piece):
+                found += brute_force.lines(block["text"])
+        assert found == brute_force.lines(text.removeprefix("\ufeff"))

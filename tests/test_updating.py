@@ -1,5 +1,8 @@
+import pyarrow.parquet as pq
 import pytest
 
+from termloom.filesystem import SharedPath
+from termloom.jobs.serving import refresh_popular_results
 from termloom.jobs.updating import LiveIndex, StoredCorpus, split_by_arrival
 from termloom.sources import table_set
 from termloom.sources.table_set import TableSet, summing
@@ -65,15 +68,20 @@ def test_late_and_repeated_batches_do_not_disturb_the_corpus(spark, files, tmp_p
     assert_same_rows(rows_of(corpus.read().select("file_name", "text")), AFTER)
 
 
-def test_the_live_index_equals_a_rebuild(spark, files, tmp_path):
+@pytest.mark.parametrize("with_statistics", [False, True])
+def test_the_live_index_equals_a_rebuild(spark, files, tmp_path, with_statistics):
     def assert_holds(documents):
         found = index.read().postings.select("term", "doc_id", "tfidf")
         assert_same_rows(rows_of(found), brute_force.weights(documents))
         ranking = brute_force.ranking(brute_force.postings(documents), "sea fish")
         assert_same_rows(rows_of(index.search("sea fish")), [hit[:2] for hit in ranking])
+        frequencies = {term: len(held) for term, held in brute_force.postings(documents).items()}
+        assert dict(rows_of(index.vocabulary().select("term", "df"))) == frequencies
 
     index = LiveIndex(spark, tmp_path)
     index.create(files)
+    if with_statistics:
+        index.keep_statistics()
     with pytest.raises(InterruptedError), index.tables.update() as update:
         index.apply_within(update, spark.createDataFrame(NEWER, CHANGE_SCHEMA))
         raise InterruptedError
@@ -81,7 +89,7 @@ def test_the_live_index_equals_a_rebuild(spark, files, tmp_path):
 
     for batch in (NEWER, OLDER, NEWER):
         index.apply(spark.createDataFrame(batch, CHANGE_SCHEMA))
-    assert index.tables.latest().version == 3
+    assert index.tables.latest().version == 3 + with_statistics
     assert_holds(AFTER)
 
     index.compact()
@@ -93,3 +101,43 @@ def test_the_live_index_equals_a_rebuild(spark, files, tmp_path):
 def test_batches_hold_every_change_once_in_order(spark, rows):
     batches = split_by_arrival(spark.createDataFrame(rows, CHANGE_SCHEMA), 3)
     assert [row[0] for batch in batches for row in rows_of(batch)] == [row[0] for row in rows]
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_one_file_or_term_lies_in_few_row_groups(spark, tmp_path):
+    def share_to_read(table, column, value):
+        ranges = []
+        for uri in index.tables.read(table).inputFiles():
+            footer = pq.read_metadata(uri.removeprefix("file://"))
+            place = footer.schema.names.index(column)
+            groups = map(footer.row_group, range(footer.num_row_groups))
+            ranges += [group.column(place).statistics for group in groups]
+        to_read = sum(part.num_values for part in ranges if part.min <= value <= part.max)
+        return to_read / sum(part.num_values for part in ranges)
+
+    text = "concat_ws(' ', transform(sequence(1, 9), n -> 'w' || (id * n * 7 + n) % 997)) AS text"
+    name = "if(id % 3 = 0, 'index.html', string(id)) AS file_name"
+    index = LiveIndex(spark, tmp_path)
+    index.create(spark.range(3000).selectExpr("id * 7 % 3000 AS file_id", name, text))
+    index.apply(spark.createDataFrame(NEWER[:1], CHANGE_SCHEMA))
+    for _ in range(2):
+        assert 0 < share_to_read("files", "file_id", 1000) < 0.35
+        assert 0 < share_to_read("counts", "term", "w400") < 0.35
+        index.compact()
+
+
+def test_a_writer_that_saw_no_rival_still_cannot_overwrite_it(spark, tmp_path, monkeypatch):
+    manifest = SharedPath(spark, tmp_path / "1.json")
+    manifest.publish_json("first")
+    monkeypatch.setattr(SharedPath, "exists", lambda path: False)
+    with pytest.raises(FileExistsError):
+        manifest.publish_json("second")
+    assert manifest.read_json() == "first"
+
+
+def test_a_second_refresh_replaces_the_popular_results(spark, corpus_of, tmp_path):
+    tables = TableSet(spark, tmp_path)
+    for typed, expected in [("red", [("red", "a")]), ("blue", [("blue", "b")])]:
+        log = spark.createDataFrame([(1, typed)], "request_id long, query_text string")
+        refresh_popular_results(corpus_of(BEFORE), log, tables)
+        assert rows_of(tables.read("popular_results").select("query_text", "doc_id")) == expected
