@@ -48,11 +48,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def build_sequences(packed: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its padded ``ids``, ``n_tokens``, and the ``offsets`` of its pieces."""
+    """One row per sequence: its padded ``ids``, ``n_tokens``, and the ``offsets`` of its pieces.
+
+    A sequence whose length is a power of two can be batched as it is, and is not padded.
+    """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     sequences = packed.groupBy("sequence_id").agg(pieces, F.sum("length").alias("n_tokens"))
     pad = F.lit(pad_id.to_bytes(ID_TYPE.itemsize, "little").hex())
-    padding = F.unhex(F.repeat(pad, (capacity - F.col("n_tokens")).cast("int")))
+    n_pads = F.when(F.bit_count("n_tokens") == 1, 0).otherwise(capacity - F.col("n_tokens"))
+    padding = F.unhex(F.repeat(pad, n_pads.cast("int")))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda left, right: F.concat(left, right))
     offsets = F.col("pieces.offset").alias("offsets")
     return sequences.select("sequence_id", F.concat(ids, padding).alias("ids"), "n_tokens", offsets)

@@ -92,7 +92,9 @@ def test_sequences_hold_the_ids_of_any_tokenizer(docs_of):
     packed = packing.pack_pieces(tokenize_pieces(docs, file, 1, piece_tokens=20), 64)
     built = rows_of(packing.build_sequences(packed, 64, pad_id=9))
     sequences = {number: np.frombuffer(ids, "<u4") for number, ids, *_ in built}
-    assert all(sequences[number][n:].tolist() == [9] * (64 - n) for number, _, n, _ in built)
+    for number, _, n_tokens, _ in built:
+        n_pads = 0 if n_tokens.bit_count() == 1 else 64 - n_tokens
+        assert sequences[number][n_tokens:].tolist() == [9] * n_pads
     restored = defaultdict(list)
     for doc_id, _, length, *_, sequence, offset in sorted(rows_of(packed)):
         restored[doc_id] += sequences[sequence][offset : offset + length].tolist()

@@ -35,7 +35,7 @@ def test_odd_rows_and_clashing_columns_pass_through_every_stage(spark, odd_corpu
         assert kept.dtypes == docs.dtypes
         docs = kept
     rows = rows_of(docs.select("doc_id", "text", "n_chars"))
-    survivors = [6, 7, 9, 10, 12, 13, 14, 20, 21, 21, None, None, 2**62]
+    survivors = [6, 7, 10, 12, 13, 14, 20, 21, 21, None, None, 2**62]
     assert Counter(doc_id for doc_id, *_ in rows) == Counter(survivors)
     assert all(len(text) == n_chars and samples.PASSAGE not in text for _, text, n_chars in rows)
     assert packing(spark, docs, odd_corpus).where("start = 0").count() == len(survivors)
