@@ -94,6 +94,22 @@ def nearly_best_hits(
     return join(texts, measure(hits), "query_id").select("query_text", "rank", "doc_id", "score")
 
 
+def document_exposure(corpus: Corpus, log: DataFrame, limit: int = 10) -> DataFrame:
+    """How many requests and texts put each document on their first page, and its ``best_rank``.
+
+    Requests are counted per distinct query before any is searched, so each is searched once.
+    """
+    typed = distinct_requests(log.where(F.col("query_text").isNotNull()), "query_text")
+    demand = typed.groupBy("query_text").agg(F.count("*").alias("n_requests"))
+    texts, terms = pruning.distinct_queries(stage(demand.withColumn("n_queries", F.lit(1))))
+    totals = [F.sum(name).alias(name) for name in ("n_requests", "n_queries")]
+    pages = pruning.top_hits(index_corpus(corpus, needed=terms), terms, limit)
+    shown = join(stage(pages), measure(texts.groupBy("query_id").agg(*totals)), "query_id")
+    exposure = shown.groupBy("doc_id").agg(*totals, F.min("rank").alias("best_rank"))
+    every_document = corpus.doc_ids.distinct().join(exposure, "doc_id", "left")
+    return every_document.fillna(0, ["n_requests", "n_queries"])
+
+
 def _outcomes(corpus: Corpus, log: DataFrame) -> Measured:
     """For each ``query_text`` with terms, whether it ``succeeds``: the corpus holds any."""
     term = F.explode(F.array_distinct(text.query_terms(F.col("query_text")))).alias("term")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 def data_folder(scale: str) -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
-        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
     return str(Path(root, scale))
 
 
