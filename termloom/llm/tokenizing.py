@@ -1,12 +1,13 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from functools import cached_property, partial
 from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,21 +22,53 @@ from termloom.plans.partitioning import spread_files
 ID_TYPE = np.dtype("<u4")
 
 _BATCH_BYTES = 4 << 20
-_CACHED_WORDS = 1 << 20
-_LONGEST_CACHED_WORD = 64
+_CACHE_BYTES = 32 << 20
 _LETTERS = bytes(byte for byte in range(128) if bytes([byte]).isalpha())
 # Punctuation at which a word is cut, if it follows a letter.
 _MARKS = b".,;:!?#$%&*"
 _PROBE = "One two,  three.\n\tFour!? It's 5.50 e.g. here: café;x\r\n\x0b\x0cend#a$b%c&d*e "
 
 
+class _WordCache:
+    """Words and their ids in flat arrays, which take a quarter of the memory of a dictionary."""
+
+    def __init__(self):
+        # An entry of the highest hash ends every search. No word is empty, so none matches it.
+        self._words = self._ids = pa.array([b""], pa.large_binary())
+        self._hashes, self._rows = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    def look_up(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct words, of which only the unknown ones go to ``encode``."""
+        self._make_room()
+        hashes = arrays.hash_words(arrays.flatten(words))
+        places = self._hashes.searchsorted(hashes)
+        rows, words = self._rows[places], words.cast(pa.large_binary())
+        new = np.flatnonzero(pc.not_equal(self._words.take(rows), words))
+        rows[new] = len(self._words) + np.arange(len(new))
+        unknown = [words.take(new[first : first + 1000]) for first in range(0, len(new), 1000)]
+        self._words = pa.concat_arrays([self._words, *unknown])
+        self._ids = pa.concat_arrays([self._ids, *map(encode, unknown)])
+        new = new[np.argsort(hashes[new])]
+        self._hashes = np.insert(self._hashes, places[new], hashes[new])
+        self._rows = np.insert(self._rows, places[new], rows[new])
+        return self._ids.take(rows)
+
+    def _make_room(self) -> None:
+        """Common words are met early, so the later half is the one to give up."""
+        while self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
+            size = len(self._words) // 2
+            kept = self._rows < size
+            self._words, self._ids = self._words[:size], self._ids[:size]
+            self._hashes, self._rows = self._hashes[kept], self._rows[kept]
+
+
 class Encoder:
     """A tokenizer for batches of texts. As a broadcast value it keeps its cache between tasks."""
 
     def __init__(self, definition: str, by_word: bool):
         self._definition = definition
         self._by_word = by_word
-        self._cache: dict[bytes, bytes] = {}
+        self._cache = _WordCache()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -57,32 +90,16 @@ class Encoder:
         breaks = marks[arrays.is_one_of(texts.data[marks - 1], _LETTERS)]
         words, first_words = arrays.split_words(texts, arrays.NOT_WHITE_SPACE, breaks)
         words = words.to_arrow().dictionary_encode()
-        known = pa.array(self._look_up(words.dictionary.to_numpy(False).tolist()), pa.binary())
+        known = self._cache.look_up(words.dictionary, self._encode_words)
         ids = arrays.flatten(known.take(words.indices))
         return Texts(ids.data, ids.offsets[first_words])
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._cache.get, words))
-        missing = [number for number, ids in enumerate(found) if ids is None]
-        # Common words are met early, so the latest entries are the ones to give up.
-        for _ in range(min(len(self._cache) + len(missing) - _CACHED_WORDS, len(self._cache))):
-            self._cache.popitem()
-        for numbers in batched(missing, 1000):
-            unknown = [words[number] for number in numbers]
-            for number, word, ids in zip(numbers, unknown, self._encode_words(unknown)):
-                found[number] = ids
-                if len(word) <= _LONGEST_CACHED_WORD:
-                    self._cache[word] = ids
-        return found
-
-    def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
-        encoding = self._tokenizer.encode(
-            list(map(bytes.decode, words)), is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoding.ids, ID_TYPE).view(np.uint8)
         borders = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        borders = (borders * ID_TYPE.itemsize).tolist()
-        return [ids[start:stop] for start, stop in zip(borders, borders[1:])]
+        return Texts(ids, borders * ID_TYPE.itemsize).to_arrow().cast(pa.large_binary())
 
 
 def tokenize_pieces(

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from termloom.llm import packing, queries
+from termloom.llm import packing, queries, tokenizing
 from termloom.llm.tokenizing import Encoder, tokenize_pieces
 from tests.llm import samples
 from tests.support import assert_same_rows, rows_of
@@ -50,6 +50,13 @@ def test_encoding_by_word_equals_encoding_whole_texts(tokenizer, word_encoder, t
     assert encoded == [ids_of(tokenizer, text)[:-1].tobytes() for text in texts]
 
 
+def test_a_full_cache_changes_no_ids(tokenizer, word_encoder, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_CACHE_BYTES", 2000)
+    for text in (samples.prose(300, seed) for seed in range(5)):
+        encoded = word_encoder.encode(pa.array([text], pa.binary()))
+        assert encoded.data.tobytes() == ids_of(tokenizer, text)[:-1].tobytes()
+
+
 @settings(deadline=None, derandomize=True)
 @given(histograms, st.integers(0, 80))
 def test_the_subset_is_the_fullest_possible(available, room):
