@@ -112,7 +112,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     cell_steps = spark.createDataFrame(pa.table({"syndrome": syndromes, "step": steps}))
 
     value, syndrome, step = F.col("fingerprint"), F.col("syndrome"), F.col("step")
-    distinct = fingerprints.select(value).repartition(shuffle_partitions(spark), value).distinct()
+    distinct = fingerprints.select(value).distinct().repartition(shuffle_partitions(spark), value)
     located = distinct.withColumn("syndrome", covering_code.syndrome_column(value))
     flipped = F.call_function("shiftleft", (syndrome > 0).cast("long"), syndrome)
     copies = located.join(F.broadcast(cell_steps), "syndrome").select(
