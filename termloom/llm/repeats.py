@@ -34,6 +34,7 @@ from termloom.plans.scratch import frees_scratch, stage
 # Anchor lengths as shares of the window. At the last, a key stands for a single window.
 _ANCHOR_SHARES = (0.24, 0.64, 0.92, 1.0)
 _BATCH_BYTES = 4 << 20
+_KEYS_PER_SHARD = 16
 _SEPARATOR = 0xFF
 
 _RANGES = "id_hash long, text_hash long, start long, stop long"
@@ -130,13 +131,13 @@ def _unsettled_passages(texts: DataFrame, settled: Measured, window: int) -> Dat
 def _deal_segments(
     passages: DataFrame, window: int, anchors: list[int], shard_bytes: int
 ) -> DataFrame:
-    """Distinct segments, partitioned and sorted by keys that each fill half a shard at most."""
+    """Distinct segments, partitioned and sorted by keys that each fill little of a shard."""
     dealt = []
     for anchor in anchors:
         cut = passages.mapInArrow(partial(_cut_passages, window, anchor), _SEGMENTS)
         segments = stage(_merge_copies(cut, "key", "bytes"))
         loads = segments.groupBy("key").agg(F.sum(F.length("bytes")).alias("load"))
-        crowded = measure(loads.where(F.col("load") > shard_bytes // 2).select("key"))
+        crowded = measure(loads.where(F.col("load") > shard_bytes / _KEYS_PER_SHARD).select("key"))
         if not crowded.n_rows or anchor == window:
             dealt.append(segments)
             break

@@ -62,7 +62,8 @@ def test_the_query_matches_brute_force(spark, folder):
     assert_same_rows(rows_of(queries.repeated_substrings(spark, folder)), expected)
 
 
-def test_crowded_keys_are_split_and_nothing_needs_a_broadcast(docs_of, nothing_fits):
+@pytest.mark.parametrize("shard_bytes", [400, 3200])
+def test_crowded_keys_are_split_and_nothing_needs_a_broadcast(docs_of, nothing_fits, shard_bytes):
     rng = random.Random(0)
 
     def noise() -> str:
@@ -70,7 +71,7 @@ def test_crowded_keys_are_split_and_nothing_needs_a_broadcast(docs_of, nothing_f
 
     common = ["a line in most texts", "a passage that is longer than the window", ""]
     docs = [(number, noise() + rng.choice(common) + noise()) for number in range(400)]
-    found = repeats.find_repeats(docs_of(docs), min_length=25, shard_bytes=400).drop("text")
+    found = repeats.find_repeats(docs_of(docs), min_length=25, shard_bytes=shard_bytes).drop("text")
     assert_same_rows(rows_of(found), brute_force.repeats(docs, 25))
 
 
