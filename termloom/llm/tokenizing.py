@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from functools import cached_property, partial
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
