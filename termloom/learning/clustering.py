@@ -32,7 +32,8 @@ def cluster_documents(
     """
     folder = OutputFolder(corpus.texts.sparkSession, output)
     matrix = WordMatrix.of(corpus)
-    assignment = latent_clusters(matrix, n_clusters, seed)
+    # The first dimension is spent on the words that all documents share.
+    assignment = latent_clusters(matrix, n_clusters, n_clusters + 1, seed)
     while assignment is not None:
         members = measure(assignment)
         centres = _centres(matrix, members, n_clusters)
@@ -53,12 +54,11 @@ def assign_clusters(counts: DataFrame, model: str) -> DataFrame:
     return closeness.select("doc_id", _nearest().alias("cluster_id"))
 
 
-def latent_clusters(matrix: WordMatrix, n_clusters: int, seed: int) -> DataFrame:
+def latent_clusters(matrix: WordMatrix, n_clusters: int, n_dimensions: int, seed: int) -> DataFrame:
     """A rough ``cluster_id`` for each document, as a start for exact methods."""
     if not matrix.vocabulary.n_rows:
         return matrix.entries.select("doc_id", F.lit(0).alias("cluster_id"))
-    # The first dimension is spent on the words that all documents share.
-    documents = place_documents(matrix, n_clusters + 1, seed)
+    documents = place_documents(matrix, n_dimensions, seed)
     vectors = documents.rows.select("doc_id", array_to_vector("coordinates").alias("vector"))
     features = Normalizer(inputCol="vector", outputCol="features").transform(vectors)
     model = KMeans(k=n_clusters, maxIter=_LATENT_ITERATIONS, seed=seed).fit(features)

@@ -20,7 +20,6 @@ _N_TOP_WORDS = 8
 
 # At the start, a document has up to this share of topics other than its cluster's.
 _FOREIGN_SHARE = 0.4
-_SMOOTHING = 0.1
 _TINY = 1e-200
 
 
@@ -51,7 +50,7 @@ def model_topics(
 def _fit(
     matrix: WordMatrix, n_topics: int, min_gain: float, seed: int
 ) -> tuple[Measured, Measured, list[float]]:
-    """Expectation maximisation. The likelihood is bounded, so it cannot gain for ever."""
+    """Expectation maximisation. No step lowers the likelihood, which is bounded, so it ends."""
     value = F.col("value")
 
     def start(topic: int) -> Column:
@@ -59,25 +58,17 @@ def _fit(
         return (F.col("cluster_id") == topic).cast("double") + foreign
 
     def divided() -> DataFrame:
-        """An entry is no evidence for itself, or rare words would hold documents in place."""
         entries = join(join(matrix.entries, documents, "doc_id"), words, "term")
-        entries = entries.withColumn("pull", F.zip_with("mixture", F.lit(masses), _ratio))
-        with_own = _divide(entries, F.zip_with("pull", "amounts", _product))
-        with_own = with_own.withColumnRenamed("total", "likelihood")
+        return _divide(entries, F.zip_with("mixture", "probabilities", lambda p, q: p * q))
 
-        def of_others(amount: Column, own_share: Column) -> Column:
-            return F.greatest(amount - value * own_share, F.lit(0.0)) + value * _SMOOTHING
-
-        without_own = F.zip_with("amounts", "shares", of_others)
-        return _divide(with_own, F.zip_with("pull", without_own, _product))
-
-    clusters, first = latent_clusters(matrix, n_topics, seed), dense([*map(start, range(n_topics))])
+    clusters = latent_clusters(matrix, n_topics, n_dimensions=n_topics, seed=seed)
+    first = dense([start(topic) for topic in range(n_topics)])
     documents = measure(clusters.select("doc_id", first.alias("mixture")))
     by_cluster = _divide(join(matrix.entries, documents, "doc_id"), F.col("mixture"))
     amounts = weighted_sum("shares", "value", n_topics).alias("amounts")
-    words, masses = _learn_words(by_cluster.groupBy("term").agg(amounts), n_topics)
+    words, shares = _learn_words(by_cluster.groupBy("term").agg(amounts), n_topics)
 
-    evidence = F.sum(value * F.log("likelihood")).alias("evidence"), F.sum(value).alias("mass")
+    evidence = F.sum(value * F.log("total")).alias("evidence"), F.sum(value).alias("mass")
     mixture = F.transform("amounts", lambda amount: amount / F.col("mass")).alias("mixture")
     likelihood = float("-inf")
     while words.n_rows:
@@ -87,9 +78,8 @@ def _fit(
         before, likelihood = likelihood, fit.get["mean"]
         if likelihood - before < min_gain:
             break
-        words, masses = _learn_words(divided().groupBy("term").agg(amounts), n_topics)
-    probabilities = F.zip_with("amounts", F.lit(masses), _ratio).alias("probabilities")
-    return words.select("term", probabilities), documents, [mass / sum(masses) for mass in masses]
+        words, shares = _learn_words(divided().groupBy("term").agg(amounts), n_topics)
+    return words, documents, shares
 
 
 def _divide(entries: DataFrame, claims: Column) -> DataFrame:
@@ -100,20 +90,14 @@ def _divide(entries: DataFrame, claims: Column) -> DataFrame:
 
 
 def _learn_words(amounts: DataFrame, n_topics: int) -> tuple[Measured, list[float]]:
-    """Store each ``term``'s ``amounts`` in the topics, and sum them by topic."""
+    """Each ``term``'s ``probabilities`` in the topics, and the topics' shares of the corpus."""
     totals = Observation()
-    sums = (F.sum(F.col("amounts")[topic]).alias(str(topic)) for topic in range(n_topics))
-    words = measure(amounts.observe(totals, *sums))
-    by_topic = totals.get
-    return words, [by_topic[str(topic)] or _TINY for topic in range(n_topics)]
-
-
-def _product(left: Column, right: Column) -> Column:
-    return left * right
-
-
-def _ratio(left: Column, right: Column) -> Column:
-    return left / right
+    sums = dense([F.sum(F.col("amounts")[topic]) for topic in range(n_topics)])
+    words = measure(amounts.observe(totals, sums.alias("masses")))
+    masses = [mass or _TINY for mass in totals.get["masses"]]
+    probabilities = F.zip_with("amounts", F.lit(masses), lambda amount, mass: amount / mass)
+    shares = [mass / sum(masses) for mass in masses]
+    return words.select("term", probabilities.alias("probabilities")), shares
 
 
 def _describe(words: DataFrame, shares: list[float]) -> DataFrame:

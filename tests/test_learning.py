@@ -211,7 +211,7 @@ def test_common_and_rare_words_all_shape_the_topics(corpus_of, tmp_path):
     documents = [(f"{name}{n}", text) for name, text in themes.items() for n in range(20)]
     documents += [("sea0", "krill"), ("rare", "krill once"), ("empty", None)]
     mixtures = topics.model_topics(corpus_of(documents), tmp_path / "model", n_topics=2)
-    clear = mixtures.where("weight > if(doc_id = 'rare', 0.6, 0.9)")
+    clear = mixtures.where("weight > 0.9")
     main = {doc_id: topic for doc_id, topic, *_ in rows_of(clear)}
     assert main.keys() == dict(documents).keys() - {"empty"}
     assert all((topic == main["land0"]) == name.startswith("land") for name, topic in main.items())
