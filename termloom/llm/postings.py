@@ -117,8 +117,8 @@ class Segment:
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Phrases and starts that the lists of their rarest terms allow, in bounded batches."""
         rarest = terms[np.arange(len(terms)), places]
-        rounds = offsets_of(self._sizes[rarest] * (slop + 1))[:-1] // _CANDIDATES_AT_ONCE
-        for phrases in np.split(np.arange(len(terms)), run_starts(rounds)[1:]):
+        batches = offsets_of(self._sizes[rarest] * (slop + 1))[:-1] // _CANDIDATES_AT_ONCE
+        for phrases in np.split(np.arange(len(terms)), run_starts(batches)[1:]):
             number, turn = expand(self._sizes[rarest[phrases]] * (slop + 1))
             phrase, (entry, skipped) = phrases[number], np.divmod(turn, slop + 1)
             position = self._postings[self._firsts[rarest[phrase]] + entry] & 0xFFFFFFFF
