@@ -6,7 +6,7 @@ whose own name or whose folder's name starts with ``_`` or a dot are hidden. Tex
 leading byte-order mark is dropped and invalid bytes become U+FFFD. Lines end at CRLF, CR or LF.
 
 Tasks list the folders, level by level, into a stored manifest, and other tasks read what it
-names. No list of files passes through the driver.
+names. No single process ever holds the list of all files.
 """
 
 import logging
