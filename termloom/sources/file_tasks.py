@@ -1,6 +1,6 @@
 """Listing folders and reading text files, inside tasks.
 
-Spark's own readers list every file on the driver, pick a codec by a file's name, and either fail
+Spark's own readers list all files in one process, pick a codec by a file's name, and either fail
 on a damaged archive or keep its lines up to the damage. These functions stream files of any size
 in bounded chunks instead, through PyArrow's file systems.
 """
