@@ -34,7 +34,7 @@ from termloom.plans.scratch import frees_scratch, stage
 # Anchor lengths as shares of the window. At the last, a key stands for a single window.
 _ANCHOR_SHARES = (0.24, 0.64, 0.92, 1.0)
 _BATCH_BYTES = 4 << 20
-_KEYS_PER_SHARD = 16
+_KEYS_PER_SHARD = 2
 _SEPARATOR = 0xFF
 
 _RANGES = "id_hash long, text_hash long, start long, stop long"
@@ -131,7 +131,7 @@ def _unsettled_passages(texts: DataFrame, settled: Measured, window: int) -> Dat
 def _deal_segments(
     passages: DataFrame, window: int, anchors: list[int], shard_bytes: int
 ) -> DataFrame:
-    """Distinct segments, partitioned and sorted by keys that each fill little of a shard."""
+    """Distinct segments, partitioned and sorted by keys that each fill half a shard at most."""
     dealt = []
     for anchor in anchors:
         cut = passages.mapInArrow(partial(_cut_passages, window, anchor), _SEGMENTS)
