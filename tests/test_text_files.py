@@ -4,7 +4,9 @@ import io
 import lzma
 import random
 from collections import Counter
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 from termloom.jobs.folders import index_folders
@@ -133,3 +135,26 @@ def test_lines_survive_every_border_between_pieces(monkeypatch):
             for block in file_tasks._read_piece(io.BytesIO(content), piece):
                 found += brute_force.lines(block["text"])
         assert found == brute_force.lines(text.removeprefix("\ufeff"))
+
+
+def test_files_over_two_gigabytes_are_read_to_their_end(tmp_path):
+    line, n_lines = b"x" * (2**20 - 1) + b"\n", 2100
+    member, served = gzip.compress(line, compresslevel=0), 0
+
+    def read(n_bytes):
+        """An archive of many members, made as it is read."""
+        nonlocal served
+        number, start = divmod(served, len(member))
+        chunk = member[start : start + n_bytes] if number < n_lines else b""
+        served += len(chunk)
+        return chunk
+
+    blocks = file_tasks._read_piece(SimpleNamespace(read=read), {"codec": ".gz", "start": 0})
+    assert sum(len(block["text"]) for block in blocks) == n_lines * len(line) > 2**31
+
+    with (tmp_path / "sparse.txt").open("wb") as file:
+        file.seek(2**32)
+        file.write(b"\nlast line")
+    piece = {"path": f"file:{file.name}", "codec": None, "start": 2**32, "stop": 2**32 + 10}
+    (batch,) = file_tasks.read_blocks([pa.RecordBatch.from_pylist([piece])])
+    assert batch["text"].to_pylist() == ["last line"]
