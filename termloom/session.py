@@ -13,6 +13,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
+# Batch jobs want throughput rather than short pauses, and no full collections while starting up.
+LOCAL_JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages "
+    "-XX:MetaspaceSize=256m"
+)
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -29,6 +34,7 @@ def local_session(
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
+            "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
             "spark.sql.files.openCostInBytes": "1m",
