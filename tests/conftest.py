@@ -1,15 +1,28 @@
 import pytest
+from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
 
 from termloom.plans.joins import BROADCAST_SETTING
-from termloom.session import local_session, temporary_settings
+from termloom.plans.ordering import place_in_partition
+from termloom.session import LOCAL_JVM_OPTIONS, local_session, temporary_settings
 from termloom.sources.corpus import Corpus
 from tests.odd_tables import write_odd_tables
 
+SETTINGS = {
+    # A task that fails is tried again, as on a cluster.
+    "spark.master": "local[4,2]",
+    # Jobs this small end before the optimising compiler pays off.
+    "spark.driver.extraJavaOptions": (
+        f"{LOCAL_JVM_OPTIONS} -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+    ),
+    # Half an hour off UTC, so that any dependence on the session's time zone shows.
+    "spark.sql.session.timeZone": "Asia/Kolkata",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    # Half an hour off UTC, so that any dependence on the session's time zone shows.
-    session = local_session(4, "4g", {"spark.sql.session.timeZone": "Asia/Kolkata"})
+    session = local_session(4, "4g", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -42,6 +55,17 @@ def many_partitions(spark):
         yield
 
 
+@pytest.fixture
+def failing_tasks(spark, monkeypatch):
+    """Fail the first attempt of each task that reads a table, even scratch, at its third row."""
+    # An executor names its threads after their task's number and attempt.
+    thread = F.reflect(F.lit("java.lang.Thread"), F.lit("currentThread"))
+    fails = (place_in_partition() == 2) & thread.rlike(r"task \d+\.0 ")
+    survives = F.isnull(F.assert_true(~fails, "a failure made up for the test"))
+    read = DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda *paths: read(*paths).where(survives))
+
+
 @pytest.fixture(scope="session")
 def odd_folder(tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd_tables")
