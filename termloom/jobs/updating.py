@@ -124,12 +124,12 @@ class LiveIndex:
         snapshot = self.tables.latest()
         if "terms" in snapshot:
             return with_idf(summing("df", "n_tokens")(snapshot.read("terms")), _doc_ids(snapshot))
-        return with_idf(_statistics(_document_counts(snapshot)), _doc_ids(snapshot))
+        return with_idf(_statistics(_all_counts(snapshot)), _doc_ids(snapshot))
 
     def read(self) -> Index:
         """The whole index as of the last commit."""
         snapshot = self.tables.latest()
-        return index_counts(_document_counts(snapshot), _doc_ids(snapshot))
+        return index_counts(_all_counts(snapshot), _doc_ids(snapshot), stored=True)
 
     def search(self, query: str) -> DataFrame:
         """``doc_id`` and ``score`` of a query's hits, summing up its own terms' rows only."""
@@ -237,6 +237,21 @@ def _document_counts(snapshot: Snapshot) -> DataFrame:
     return summing("cnt")(snapshot.read("counts"))
 
 
+def _all_counts(snapshot: Snapshot) -> DataFrame:
+    """``_document_counts`` in a form that is cheap to read again.
+
+    Only the documents that changed since the last compaction have rows to sum up. If their names
+    can be broadcast, the counts of all others are read where they lie, without a shuffle or a copy.
+    """
+    changed = measure(snapshot.read_appended("counts").select("doc_id").distinct())
+    if not changed.small:
+        return stage(_document_counts(snapshot))
+    counts, names = snapshot.read("counts"), F.broadcast(changed.rows.toDF("changed"))
+    is_changed = F.col("doc_id").eqNullSafe(F.col("changed"))
+    summed = stage(summing("cnt")(counts.join(names, is_changed, "semi")))
+    return counts.join(names, is_changed, "anti").unionByName(summed)
+
+
 def _doc_ids(snapshot: Snapshot) -> DataFrame:
     files = deciding_changes(snapshot.read("files")).where(is_put())
     return files.select(F.col("file_name").alias("doc_id"))

@@ -47,6 +47,11 @@ class Snapshot:
     def read(self, table: str) -> DataFrame:
         return self._read(table, self._segments(table))
 
+    def read_appended(self, table: str) -> DataFrame:
+        """The rows that were appended since the table was last replaced."""
+        appended = [segment for segment in self._segments(table) if segment["level"] is not None]
+        return self._read(table, appended) if appended else self.read(table).limit(0)
+
     def folders(self) -> list[str]:
         """The folders that this version needs. Retention may remove the other segments."""
         tables = self._manifest["tables"]

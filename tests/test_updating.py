@@ -97,6 +97,25 @@ def test_the_live_index_equals_a_rebuild(spark, files, tmp_path, with_statistics
     assert_holds(AFTER)
 
 
+def test_reading_sums_up_only_the_documents_that_changed(spark, files, tmp_path, request):
+    def summed_documents(counts):
+        scratch = [file for file in counts.inputFiles() if str(tmp_path) not in file]
+        return {doc_id for _, doc_id, _ in rows_of(spark.read.parquet(*scratch))}
+
+    index = LiveIndex(spark, tmp_path)
+    index.create(files)
+    index.apply(spark.createDataFrame([change(1, 2, "put", "b", "fish fish", 30)], CHANGE_SCHEMA))
+    expected = [("red", "a", 2), ("fish", "a", 1), ("sea", "a", 1), ("fish", "b", 2)]
+    counts = index.read().counts
+    assert summed_documents(counts) == {"b"}
+    assert_same_rows(rows_of(counts), expected)
+
+    request.getfixturevalue("nothing_fits")
+    counts = index.read().counts
+    assert summed_documents(counts) == {"a", "b"}
+    assert_same_rows(rows_of(counts), expected)
+
+
 @pytest.mark.parametrize("rows", [NEWER + OLDER, NEWER[:1] * 4, []])
 def test_batches_hold_every_change_once_in_order(spark, rows):
     batches = split_by_arrival(spark.createDataFrame(rows, CHANGE_SCHEMA), 3)
