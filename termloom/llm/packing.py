@@ -4,20 +4,33 @@ Pieces of one length are interchangeable, so the plan needs only the histogram o
 has at most one row per token of a sequence however large the corpus is. The plan is a list of
 patterns with repeat counts. Pieces are numbered within their length, and a piece's number tells
 its pattern, sequence and offset.
+
+A common length may take part in most patterns. The numbers of a length are therefore cut into
+equal stretches, and a piece is compared only with the patterns that reach into its stretch.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.llm.frames import number_within, unwrap, wrap
 from termloom.llm.tokenizing import ID_TYPE
 from termloom.plans.joins import join, measure
 
-_PLACES = ("length", "first_number", "n_pieces", "per_sequence", "first_sequence", "first_offset")
+
+class Place(NamedTuple):
+    """Where one pattern puts a run of consecutively numbered pieces of one length."""
+
+    length: int
+    first_number: int
+    n_pieces: int
+    per_sequence: int
+    first_sequence: int
+    first_offset: int
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
@@ -36,11 +49,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces are not 1 to {capacity} tokens long")
 
-    schema = pa.schema([(name, pa.int64()) for name in _PLACES])
-    places = [dict(zip(_PLACES, place)) for place in _places(histogram, capacity)]
-    plan = pieces.sparkSession.createDataFrame(pa.Table.from_pylist(places, schema))
+    strides, entries = index_places(list(plan_places(histogram, capacity)))
+    plan = measure(_table(pieces.sparkSession, entries, "stretch", *Place._fields))
+    # One row per length, so no more than ``capacity``.
+    per_length = F.broadcast(_table(pieces.sparkSession, strides.items(), "length", "stride"))
+    located = numbered.join(per_length, "length").withColumn("stretch", F.expr("number DIV stride"))
     turn = F.col("number") - F.col("first_number")
-    placed = join(numbered, measure(plan), "length").withColumn("turn", turn)
+    placed = join(located, plan, ["length", "stretch"]).withColumn("turn", turn)
     placed = placed.where((F.col("turn") >= 0) & (F.col("turn") < F.col("n_pieces")))
     sequence_id = F.expr("first_sequence + turn DIV per_sequence")
     offset = F.expr("first_offset + turn % per_sequence * length")
@@ -107,12 +122,36 @@ def fullest_subset(available: Mapping[int, int], room: int) -> Counter:
     return chosen
 
 
-def _places(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
+def plan_places(histogram: Mapping[int, int], capacity: int) -> Iterator[Place]:
+    """The patterns laid out one after another, with the longest pieces first in each sequence."""
     used, sequence = Counter(), 0
     for pattern, repeats in plan_patterns(histogram, capacity):
         offset = 0
         for length, count in sorted(pattern.items(), reverse=True):
-            yield length, used[length], count * repeats, count, sequence, offset
+            yield Place(length, used[length], count * repeats, count, sequence, offset)
             used[length] += count * repeats
             offset += count * length
         sequence += repeats
+
+
+def index_places(places: Sequence[Place]) -> tuple[dict[int, int], list[tuple[int, ...]]]:
+    """The size of each length's stretches, and each place behind every stretch that it touches.
+
+    A length has about as many stretches as places, so on average a piece meets two places at most.
+    """
+    n_places, n_pieces = Counter(place.length for place in places), Counter()
+    for place in places:
+        n_pieces[place.length] += place.n_pieces
+    strides = {length: n_pieces[length] // n_places[length] for length in n_places}
+
+    def stretches(place: Place) -> range:
+        stride, last = strides[place.length], place.first_number + place.n_pieces - 1
+        return range(place.first_number // stride, last // stride + 1)
+
+    return strides, [(stretch, *place) for place in places for stretch in stretches(place)]
+
+
+def _table(spark: SparkSession, rows: Iterable[tuple[int, ...]], *names: str) -> DataFrame:
+    schema = pa.schema([(name, pa.int64()) for name in names])
+    records = [dict(zip(names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema))

@@ -78,6 +78,14 @@ def test_a_short_plan_uses_every_piece_once(histogram, scale):
     assert used == Counter(histogram) and len(plan) <= 4 * len(histogram)
 
 
+def test_pieces_of_a_hot_length_meet_few_of_its_places():
+    histogram = dict.fromkeys(range(1100, 2000), 1000) | {7: 450_000}
+    places = list(packing.plan_places(histogram, 2048))
+    strides, entries = packing.index_places(places)
+    n_met = sum(strides[length] for _, length, *_ in entries)
+    assert n_met <= 2 * sum(histogram.values()) < sum(histogram[place.length] for place in places)
+
+
 def test_the_query_packs_every_token_once_and_tightly(spark, folder, tokenizer):
     rows, expected = rows_of(queries.packed_documents(spark, folder)), []
     for doc_id, text in samples.stored_texts(folder):
