@@ -45,6 +45,7 @@ CONTENT_COLUMNS = "http_header binary, payload binary"
 _CONTENT = ("http_header", "payload")
 _SUFFIXES = (".warc", ".warc.gz", ".wet", ".wet.gz", ".wat", ".wat.gz")
 _BATCH_BYTES, _ROW_BYTES, _BUFFER_BYTES = 8 << 20, 1 << 10, 1 << 18
+_FILES_PER_PARTITION = 64
 _COMPARISONS = {
     api.EqualTo: operator.eq,
     api.GreaterThan: operator.gt,
@@ -98,7 +99,10 @@ class WarcReader(api.DataSourceReader):
         return [predicate for predicate in filters if not _is_on_header(predicate)]
 
     def partitions(self) -> list[api.InputPartition]:
-        """Largest files first. A file is never split, since gzip has no marks to start from."""
+        """Largest files first. A file is never split, since gzip has no marks to start from.
+
+        Opening a file takes time however small it is, so their number fills a partition too.
+        """
         store, root = _open_store(self._path)
         files = [store.get_file_info(root)]
         if not files[0].is_file:
@@ -106,7 +110,7 @@ class WarcReader(api.DataSourceReader):
             files = [file for file in found if file.is_file and _is_archive(file.path[len(root) :])]
         groups, room = [[]], self._partition_bytes
         for file in sorted(files, key=lambda file: (-file.size, file.path)):
-            if groups[-1] and file.size > room:
+            if groups[-1] and (file.size > room or len(groups[-1]) == _FILES_PER_PARTITION):
                 groups.append([])
                 room = self._partition_bytes
             groups[-1].append(file.path)

@@ -117,3 +117,11 @@ def test_small_files_share_partitions(tmp_path):
         (tmp_path / f"{name}.warc").write_bytes(bytes(size))
     partitions = WarcReader(str(tmp_path), None, partition_bytes=100).partitions()
     assert ["".join(path[-6] for path in part.value) for part in partitions] == ["a", "bc", "de"]
+
+
+def test_very_many_tiny_files_do_not_meet_in_one_partition(tmp_path):
+    for number in range(150):
+        (tmp_path / f"{number}.warc").write_bytes(FOREIGN[0])
+    partitions = WarcReader(str(tmp_path), None, partition_bytes=1 << 20).partitions()
+    assert [len(part.value) for part in partitions] == [64, 64, 22]
+    assert len({path for part in partitions for path in part.value}) == 150
