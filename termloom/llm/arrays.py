@@ -50,10 +50,15 @@ def blocks(values: pa.Array, n_bytes: int) -> Iterator[slice]:
 
 
 def split_batches(batches: Iterable[pa.RecordBatch], column: str, n_bytes: int) -> Batches:
-    """The same rows, in ``blocks`` of one of their columns."""
+    """The same rows, in ``blocks`` of one of their columns.
+
+    What Arrow freed during a block goes back to the system. A worker outlives its task, and
+    would otherwise hold that memory through all later jobs.
+    """
     for batch in batches:
         for block in blocks(batch[column], n_bytes):
             yield batch[block]
+            pa.default_memory_pool().release_unused()
 
 
 def is_one_of(data: np.ndarray, members: bytes) -> np.ndarray:

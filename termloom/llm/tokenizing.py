@@ -20,7 +20,7 @@ from termloom.plans.partitioning import spread_files
 
 ID_TYPE = np.dtype("<u4")
 
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 1 << 20
 _CACHE_BYTES = 32 << 20
 _LETTERS = bytes(byte for byte in range(128) if bytes([byte]).isalpha())
 # Punctuation at which a word is cut, if it follows a letter.
