@@ -31,16 +31,18 @@ def cluster_documents(
     end. ``centres`` and ``documents`` are stored.
     """
     folder = OutputFolder(corpus.texts.sparkSession, output)
-    matrix = WordMatrix.of(corpus)
-    # The first dimension is spent on the words that all documents share.
-    assignment = latent_clusters(matrix, n_clusters, n_clusters + 1, seed)
-    while assignment is not None:
-        members = measure(assignment)
-        centres = _centres(matrix, members, n_clusters)
-        fits = _cosines(matrix.entries, centres, n_clusters).join(members.rows, "doc_id")
-        fits = stage(fits.withColumn("similarity", F.get("cosines", "cluster_id")))
-        assignment = _improve(fits, n_clusters, max_misplaced)
-    folder.write_table(join(centres.rows, matrix.vocabulary, "term"), "centres")
+    with WordMatrix.of(corpus) as matrix:
+        # The first dimension is spent on the words that all documents share.
+        assignment = latent_clusters(matrix, n_clusters, n_clusters + 1, seed)
+        while assignment is not None:
+            members = measure(assignment)
+            centres = _centres(matrix, members, n_clusters)
+            cosines = matrix.tiles.sum_by("doc_id", n_clusters, centres)
+            fits = cosines.selectExpr("doc_id", "vector AS cosines").join(members.rows, "doc_id")
+            fits = stage(fits.withColumn("similarity", F.get("cosines", "cluster_id")))
+            assignment = _improve(fits, n_clusters, max_misplaced)
+    centres = centres.selectExpr("term", "vector AS centres")
+    folder.write_table(join(centres, matrix.vocabulary, "term"), "centres")
     return folder.write_table(fits.select("doc_id", "cluster_id", "similarity"), "documents")
 
 
@@ -57,25 +59,24 @@ def assign_clusters(counts: DataFrame, model: str) -> DataFrame:
 def latent_clusters(matrix: WordMatrix, n_clusters: int, n_dimensions: int, seed: int) -> DataFrame:
     """A rough ``cluster_id`` for each document, as a start for exact methods."""
     if not matrix.vocabulary.n_rows:
-        return matrix.entries.select("doc_id", F.lit(0).alias("cluster_id"))
-    documents = place_documents(matrix, n_dimensions, seed)
-    vectors = documents.rows.select("doc_id", array_to_vector("coordinates").alias("vector"))
+        return matrix.counts.select("doc_id", F.lit(0).alias("cluster_id"))
+    # K-means draws its start by position, which must not depend on how the tiles were cut.
+    documents = stage(place_documents(matrix, n_dimensions, seed).rows.orderBy("doc_id"))
+    vectors = documents.select("doc_id", array_to_vector("coordinates").alias("vector"))
     features = Normalizer(inputCol="vector", outputCol="features").transform(vectors)
     model = KMeans(k=n_clusters, maxIter=_LATENT_ITERATIONS, seed=seed).fit(features)
     return model.transform(features).select("doc_id", F.col("prediction").alias("cluster_id"))
 
 
-def _centres(matrix: WordMatrix, members: Measured, n_clusters: int) -> Measured:
-    """Per ``term``, its value in each of the ``centres``: the means, scaled to length 1."""
+def _centres(matrix: WordMatrix, members: Measured, n_clusters: int) -> DataFrame:
+    """Per ``term``, a ``vector`` of its value in each centre: the means, scaled to length 1."""
     clusters = range(n_clusters)
-    shares = (F.when(F.col("cluster_id") == cluster, F.col("value")) for cluster in clusters)
-    totals = [F.coalesce(F.sum(share), F.lit(0.0)) for share in shares]
-    per_word = join(matrix.entries, members, "doc_id").groupBy("term")
-    sums = measure(per_word.agg(dense(totals).alias("centres")))
-    values = [F.col("centres")[cluster] for cluster in clusters]
-    lengths = sums.rows.agg(*(F.sqrt(F.sum(value * value)) for value in values)).first()
+    membership = dense([F.col("cluster_id") == cluster for cluster in clusters]).alias("vector")
+    sums = stage(matrix.tiles.sum_by("term", n_clusters, members.rows.select("doc_id", membership)))
+    values = [F.col("vector")[cluster] for cluster in clusters]
+    lengths = sums.agg(*(F.sqrt(F.sum(value * value)) for value in values)).first()
     scaled = [value / (length or 1) for value, length in zip(values, lengths)]
-    return sums.select("term", dense(scaled).alias("centres"))
+    return sums.withColumn("vector", dense(scaled))
 
 
 def _cosines(entries: DataFrame, centres: Measured, n_clusters: int) -> DataFrame:

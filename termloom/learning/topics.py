@@ -5,17 +5,25 @@ so no word has to be left out. Counts are weighted as for searching (Wilson and
 keeps words that are everywhere, and huge documents, from shaping every topic.
 """
 
+import sys
+
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from termloom.learning.clustering import latent_clusters
-from termloom.learning.vectors import WordMatrix, dense, noise, weighted_sum
+from termloom.learning.tiles import Tile
+from termloom.learning.vectors import WordMatrix, dense, noise
 from termloom.plans.joins import Measured, join, measure
 from termloom.plans.ordering import top_k
 from termloom.plans.scratch import frees_scratch
 from termloom.sources.corpus import Corpus
 from termloom.sources.sinks import OutputFolder
 
+# Ships the helpers below with each task, so that executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _N_TOP_WORDS = 8
 
 # At the start, a document has up to this share of topics other than its cluster's.
@@ -36,7 +44,8 @@ def model_topics(
     if min_gain <= 0:
         raise ValueError(f"min_gain must be positive, got {min_gain}")
     folder = OutputFolder(corpus.texts.sparkSession, output)
-    words, documents, shares = _fit(WordMatrix.of(corpus), n_topics, min_gain, seed)
+    with WordMatrix.of(corpus) as matrix:
+        words, documents, shares = _fit(matrix, n_topics, min_gain, seed)
     stored_words = folder.write_table(words.rows, "words")
     topics = measure(folder.write_table(_describe(stored_words, shares), "topics"))
 
@@ -51,53 +60,59 @@ def _fit(
     matrix: WordMatrix, n_topics: int, min_gain: float, seed: int
 ) -> tuple[Measured, Measured, list[float]]:
     """Expectation maximisation. No step lowers the likelihood, which is bounded, so it ends."""
-    value = F.col("value")
 
     def start(topic: int) -> Column:
         foreign = (1.5 + noise("doc_id", seed, topic)) * (_FOREIGN_SHARE / 2 / n_topics)
         return (F.col("cluster_id") == topic).cast("double") + foreign
 
-    def divided() -> DataFrame:
-        entries = join(join(matrix.entries, documents, "doc_id"), words, "term")
-        return _divide(entries, F.zip_with("mixture", "probabilities", lambda p, q: p * q))
+    def learn_words(words: DataFrame) -> tuple[Measured, list[float]]:
+        amounts = tiles.sum_by("term", n_topics, documents.rows, words, kernel=_divide)
+        return _learn_words(amounts, n_topics)
 
+    tiles, vector = matrix.tiles, F.col("vector")
     clusters = latent_clusters(matrix, n_topics, n_dimensions=n_topics, seed=seed)
     first = dense([start(topic) for topic in range(n_topics)])
-    documents = measure(clusters.select("doc_id", first.alias("mixture")))
-    by_cluster = _divide(join(matrix.entries, documents, "doc_id"), F.col("mixture"))
-    amounts = weighted_sum("shares", "value", n_topics).alias("amounts")
-    words, shares = _learn_words(by_cluster.groupBy("term").agg(amounts), n_topics)
+    documents = measure(clusters.select("doc_id", first.alias("vector")))
+    words, shares = learn_words(tiles.sides["term"].withColumn("vector", F.lit([1.0] * n_topics)))
 
-    evidence = F.sum(value * F.log("total")).alias("evidence"), F.sum(value).alias("mass")
-    mixture = F.transform("amounts", lambda amount: amount / F.col("mass")).alias("mixture")
+    evidence, mass = vector[n_topics], vector[n_topics + 1]
+    mixture = dense([vector[topic] / mass for topic in range(n_topics)])
     likelihood = float("-inf")
     while words.n_rows:
-        fit, mean = Observation(), (F.sum("evidence") / F.sum("mass")).alias("mean")
-        learnt = divided().groupBy("doc_id").agg(amounts, *evidence).observe(fit, mean)
-        documents = measure(learnt.select("doc_id", mixture))
+        fit, mean = Observation(), (F.sum(evidence) / F.sum(mass)).alias("mean")
+        learnt = tiles.sum_by("doc_id", n_topics + 2, documents.rows, words.rows, kernel=_divide)
+        documents = measure(learnt.observe(fit, mean).withColumn("vector", mixture))
         before, likelihood = likelihood, fit.get["mean"]
         if likelihood - before < min_gain:
             break
-        words, shares = _learn_words(divided().groupBy("term").agg(amounts), n_topics)
-    return words, documents, shares
+        words, shares = learn_words(words.rows)
+    words = words.select("term", vector.alias("probabilities"))
+    return words, documents.select("doc_id", vector.alias("mixture")), shares
 
 
-def _divide(entries: DataFrame, claims: Column) -> DataFrame:
-    """Give the topics ``shares`` of each entry, in proportion to their claims."""
-    total = F.aggregate("claims", F.lit(_TINY), lambda so_far, claim: so_far + claim)
-    summed = entries.withColumn("claims", claims).withColumn("total", total)
-    return summed.withColumn("shares", F.transform("claims", lambda claim: claim / F.col("total")))
+def _divide(tile: Tile, key: str, values: np.ndarray) -> np.ndarray:
+    """Share out each entry in proportion to the topics' claims, and sum the shares by ``key``.
+
+    Documents get two sums more: the log-likelihood of their entries, and the entries themselves.
+    """
+    totals = np.full(len(values), _TINY)
+    for weights, probabilities in zip(tile.vectors["doc_id"], tile.vectors["term"]):
+        totals += weights.take(tile.places["doc_id"]) * probabilities.take(tile.places["term"])
+    amounts = tile.vectors[key] * tile.multiply(key, values / totals)
+    if key == "term":
+        return amounts
+    return np.vstack([amounts, tile.add_up(key, values * np.log(totals)), tile.add_up(key, values)])
 
 
 def _learn_words(amounts: DataFrame, n_topics: int) -> tuple[Measured, list[float]]:
-    """Each ``term``'s ``probabilities`` in the topics, and the topics' shares of the corpus."""
+    """Each ``term``'s ``vector`` of probabilities, and the topics' shares of the corpus."""
     totals = Observation()
-    sums = dense([F.sum(F.col("amounts")[topic]) for topic in range(n_topics)])
+    sums = dense([F.sum(F.col("vector")[topic]) for topic in range(n_topics)])
     words = measure(amounts.observe(totals, sums.alias("masses")))
     masses = [mass or _TINY for mass in totals.get["masses"]]
-    probabilities = F.zip_with("amounts", F.lit(masses), lambda amount, mass: amount / mass)
+    probabilities = F.zip_with("vector", F.lit(masses), lambda amount, mass: amount / mass)
     shares = [mass / sum(masses) for mass in masses]
-    return words.select("term", probabilities.alias("probabilities")), shares
+    return words.select("term", "tiles", "scale", probabilities.alias("vector")), shares
 
 
 def _describe(words: DataFrame, shares: list[float]) -> DataFrame:

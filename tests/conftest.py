@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
+from termloom.plans import joins
 from termloom.plans.joins import BROADCAST_SETTING
 from termloom.plans.ordering import place_in_partition
 from termloom.session import LOCAL_JVM_OPTIONS, local_session, temporary_settings
@@ -48,6 +49,19 @@ def nothing_fits(spark):
         yield
 
 
+@pytest.fixture
+def shuffled_joins(monkeypatch):
+    """The columns of each table that is salted and shuffled whole for a join."""
+    left, tables = joins._Salt.left, []
+
+    def noting(salt, rows):
+        tables.append(set(rows.columns))
+        return left(salt, rows)
+
+    monkeypatch.setattr(joins._Salt, "left", noting)
+    return tables
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Keep small results in several partitions and files, as large ones would be."""

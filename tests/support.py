@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -18,6 +19,15 @@ def data_folder(scale: str) -> str:
     return str(Path(root, scale))
 
 
+def made_up_documents() -> list[tuple[str, str]]:
+    """Texts of unevenly used words, with some copies and one document in many pieces."""
+    chance, words = random.Random(0), [f"w{number}" for number in range(40)]
+    uses = [1 / (number + 1) for number in range(40)]
+    texts = [" ".join(chance.choices(words, uses, k=chance.choice([4, 30, 90]))) for _ in range(60)]
+    named = [(f"d{number}", text) for number, text in enumerate(texts + texts[:1] * 5)]
+    return named + [("pieces", text) for text in texts[:6]]
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run a statement in DuckDB, with each Parquet table of the folder as a view."""
     with duckdb.connect() as database:
