@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.text import split_query, terms
-from termloom.operators.indexing import Index, index_counts, with_idf
+from termloom.operators.indexing import Index, count_corpus, index_counts, with_idf
 from termloom.operators.scoring import score_query
 from termloom.operators.versions import change_order, deciding_changes, is_put
 from termloom.plans.joins import Measured, join, measure, narrow_scan, prefilter
-from termloom.plans.partitioning import sort_by
+from termloom.plans.partitioning import sort_by, sort_stored
 from termloom.plans.scratch import frees_scratch, stage
+from termloom.sources.corpus import Corpus
 from termloom.sources.table_set import Snapshot, TableSet, Update, summing
 
 FILE_COLUMNS = ["file_id", "shelf", "folder", "file_name", "modified_at", "text"]
@@ -73,6 +74,7 @@ class LiveIndex:
     def __init__(self, spark: SparkSession, path: str):
         self.tables = TableSet(spark, path)
 
+    @frees_scratch
     def create(self, files: DataFrame) -> None:
         """Index the files as the first version. The folder must not hold one yet."""
         with self.tables.create() as update:
@@ -80,8 +82,9 @@ class LiveIndex:
             kind = F.lit("put").alias("change_kind")
             puts = files.select("file_id", "file_name", kind, never, _no_change_id(), "text")
             stored = update.replace("files", _with_terms(sort_by(puts, "file_id")))
-            update.replace("counts", _by_term(_count(stored, F.lit(1))))
+            update.replace("counts", sort_stored(_first_counts(stored), *_PAIR))
 
+    @frees_scratch
     def keep_statistics(self) -> None:
         """From now on keep each term's ``df`` and ``n_tokens`` current in the table ``terms``.
 
@@ -89,7 +92,7 @@ class LiveIndex:
         """
         with self.tables.update() as update:
             if "terms" not in update:
-                update.replace("terms", _statistics(_document_counts(update)))
+                update.replace("terms", _statistics(_all_counts(update)))
 
     @frees_scratch
     def apply(self, changes: DataFrame) -> None:
@@ -200,8 +203,11 @@ def _count(files: DataFrame, sign: Column) -> DataFrame:
     return summing("cnt")(files.select(term, doc_id, sign.alias("cnt")))
 
 
-def _by_term(counts: DataFrame) -> DataFrame:
-    return counts.orderBy(*_PAIR)
+def _first_counts(files: DataFrame) -> DataFrame:
+    """``_count`` for a whole collection, in which most documents are one file and need no sum."""
+    split = files.selectExpr("file_name AS doc_id", "terms AS text")
+    corpus = Corpus(split, split.select("doc_id"), id_per_text=True)
+    return stage(count_corpus(corpus, lambda found: found), compact=True)
 
 
 def _fold_files(files: DataFrame) -> DataFrame:
@@ -209,7 +215,7 @@ def _fold_files(files: DataFrame) -> DataFrame:
 
 
 def _fold_counts(counts: DataFrame) -> DataFrame:
-    return _by_term(summing("cnt")(counts))
+    return summing("cnt")(counts).orderBy(*_PAIR)
 
 
 def _statistics(counts: DataFrame) -> DataFrame:
@@ -217,9 +223,12 @@ def _statistics(counts: DataFrame) -> DataFrame:
 
 
 def _term_changes(stored: DataFrame, signed: DataFrame) -> DataFrame:
-    """How ``df`` and ``n_tokens`` move when ``signed`` counts are added to ``stored`` ones."""
-    pairs = measure(signed.select(*_PAIR))
-    old = prefilter(narrow_scan(stored, pairs, "term"), pairs, *_PAIR)
+    """How ``df`` and ``n_tokens`` move when ``signed`` counts are added to ``stored`` ones.
+
+    A batch has far fewer terms and documents than pairs of them, so those still fit a broadcast.
+    """
+    old = narrow_scan(stored, measure(signed.select("term").distinct()), "term")
+    old = prefilter(old, measure(signed.select("doc_id").distinct()), "doc_id")
     zero = F.lit(0).cast("long")
     both = old.select(*_PAIR, F.col("cnt").alias("old"), zero.alias("added")).union(
         signed.select(*_PAIR, zero, "cnt")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from termloom.filesystem import SharedPath
-from termloom.plans.scratch import PARQUET_OPTIONS
+from termloom.plans.scratch import COMPACT_OPTIONS
 
 Fold = Callable[[DataFrame], DataFrame]
 
@@ -103,7 +103,7 @@ class Update(Snapshot):
 
     def _write(self, table: str, rows: DataFrame, level: int | None) -> dict[str, Any]:
         segment = {"name": f"{self.version:08d}-{uuid.uuid4().hex}", "level": level}
-        rows.write.options(**PARQUET_OPTIONS).parquet(self._folder(table, segment))
+        rows.write.options(**COMPACT_OPTIONS).parquet(self._folder(table, segment))
         return segment
 
 
