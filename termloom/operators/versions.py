@@ -18,12 +18,13 @@ from termloom.functions.dates import utc_date
 from termloom.operators import scoring
 from termloom.operators.indexing import (
     Index,
+    count_corpus,
     count_given_terms,
     count_terms,
     index_counts,
     tokenize,
 )
-from termloom.plans.joins import join, measure, prefilter
+from termloom.plans.joins import join, measure, prefilter, split_repeated
 from termloom.plans.ordering import top_k
 from termloom.plans.scratch import stage
 from termloom.sources.corpus import Corpus
@@ -72,7 +73,7 @@ def ranking_drift(
 def vocabulary_drift(files: DataFrame, changes: DataFrame) -> DataFrame:
     """``old_df`` and ``new_df`` of each term that the changes bring to more or fewer documents."""
     corpus = _all_versions(files, changes)
-    index = _index_states(count_terms(tokenize(corpus)), corpus, changes, _before_and_after())
+    index = _index_states(count_corpus(corpus), corpus, changes, _before_and_after())
     frequencies = index.vocabulary.rows.groupBy("term").agg(*_old_and_new("df")).fillna(0)
     return frequencies.where(F.col("old_df") != F.col("new_df"))
 
@@ -91,7 +92,7 @@ def _old_and_new(value: str) -> list[Column]:
 def _all_versions(files: DataFrame, changes: DataFrame) -> Corpus:
     """Every text that a file ever had, once, however many states it is part of."""
     columns = ["file_id", "file_name", "text"]
-    puts = changes.where(is_put()).select(*columns, "change_id").distinct()
+    puts = stage(changes.where(is_put()).select(*columns, "change_id").distinct(), compact=True)
     versions = files.select(columns).unionByName(puts, allowMissingColumns=True)
     return Corpus.from_table(versions, "file_name", scope=["file_id", "change_id"])
 
@@ -113,9 +114,12 @@ def _index_states(
         candidates = join(rows, decisions, "file_id", "left").select("*", state)
         return candidates.where(F.get("deciding", "state_no").eqNullSafe(F.col("change_id")))
 
-    per_state = in_their_states(stage(counts)).groupBy("state", "term", "doc_id")
-    summed = per_state.agg(F.sum("cnt").alias("cnt"))
-    return index_counts(summed, in_their_states(corpus.doc_ids), ["state"])
+    members = stage(in_their_states(corpus.doc_ids).select("state", "doc_id"))
+    versions = in_their_states(stage(counts, compact=True)).select("state", "term", "doc_id", "cnt")
+    # Only a document of several files has counts to add up.
+    whole, pieces = split_repeated(versions, members)
+    summed = pieces.groupBy("state", "term", "doc_id").agg(F.sum("cnt").alias("cnt"))
+    return index_counts(summed.unionByName(whole), members, ["state"])
 
 
 def _is_effective() -> Column:

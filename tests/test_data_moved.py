@@ -52,3 +52,13 @@ def test_a_batch_looks_up_only_its_own_documents(spark, tmp_path, monkeypatch):
     assert kept == [{("b",)}]
     found = dict(rows_of(index.vocabulary().select("term", "df")))
     assert found == dict.fromkeys(text.split(), 2) | {"w0": 3}
+
+
+def test_drift_counts_each_version_in_place(spark, shuffled_documents):
+    rows = [change(1, 0, "put", "b", "fish new", 30), change(2, 9, "put", "e", "sea", 40)]
+    files = spark.createDataFrame(FILES, FILE_SCHEMA)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(versions, "count_terms", indexing.count_terms)
+        drift = versions.vocabulary_drift(files, spark.createDataFrame(rows * 2, CHANGE_SCHEMA))
+    assert sorted(rows_of(drift)) == [(",", 1, 0), ("fish", 2, 1), ("new", 0, 1), ("sea", 1, 2)]
+    assert not shuffled_documents
