@@ -19,3 +19,14 @@ def test_semantic_search(corpus_of, queries_of):
     hits = semantic.semantic_search(corpus_of(TWO_THEMES), queries_of(["net"]), 3, n_dimensions=2)
     found = sorted(rows_of(hits.select("doc_id", "n_shared_words")))
     assert found == [("sea0", 0), ("sea1", 0), ("sea2", 1)]
+
+
+def test_latent_dimensions(corpus_of, tmp_path):
+    documents = made_up_documents()[:5]
+    documents += [(f"copy of {doc_id}", text) for doc_id, text in documents]
+    _, words, matrix = brute_force.word_matrix(documents)
+    stored = latent.store_latent_index(corpus_of(documents), tmp_path / "model")
+    found = dict(rows_of(stored.select("word", "loadings")))
+    loadings = np.array([found[word] for word in words])
+    assert np.allclose(loadings.T @ loadings, np.eye(5), atol=1e-9)
+    assert np.square(matrix @ loadings).sum() == pytest.approx(len(documents), abs=1e-9)
