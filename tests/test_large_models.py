@@ -30,3 +30,12 @@ def test_latent_dimensions(corpus_of, tmp_path):
     loadings = np.array([found[word] for word in words])
     assert np.allclose(loadings.T @ loadings, np.eye(5), atol=1e-9)
     assert np.square(matrix @ loadings).sum() == pytest.approx(len(documents), abs=1e-9)
+
+
+def test_clusters(corpus_of, tmp_path):
+    found = sorted(rows_of(clustering.cluster_documents(corpus_of(TWO_THEMES), tmp_path / "m", 2)))
+    _, _, matrix = brute_force.word_matrix(TWO_THEMES)
+    clusters = [row[1] for row in found]
+    means = (np.eye(2)[clusters].T @ matrix)[clusters]
+    cosines = (matrix * means).sum(axis=1) / np.linalg.norm(means, axis=1)
+    assert np.allclose([row[2] for row in found], cosines)
