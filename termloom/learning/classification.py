@@ -11,9 +11,16 @@ from pyspark.sql import functions as F
 
 from termloom.functions import text
 from termloom.functions.weights import best_first
-from termloom.operators.indexing import Index, index_corpus, term_frequency, unit_vectors
-from termloom.plans.joins import Measured, join, measure
+from termloom.operators.indexing import (
+    Index,
+    document_frequency,
+    index_corpus,
+    term_frequency,
+    unit_vectors,
+)
+from termloom.plans.joins import Measured, join, join_by_frequency, measure
 from termloom.plans.ordering import top_k
+from termloom.plans.scratch import stage
 from termloom.sources.corpus import Corpus
 from termloom.sources.sinks import OutputFolder
 
@@ -33,7 +40,7 @@ def classify_documents(corpus: Corpus, labels: DataFrame, output: str) -> DataFr
     _store_model(index, examples, folder)
 
     others = corpus.doc_ids.distinct().join(examples.rows, "doc_id", "anti")
-    counts = join(index.counts, examples, "doc_id", "anti")
+    counts = _join_examples(index.counts, examples, "anti")
     actual = labels.select("doc_id", F.col("subject").alias("actual"))
     predicted = predict_subjects(counts, others, f"{output}/model")
     predictions = folder.write_table(predicted.join(actual, "doc_id", "left"), "predictions")
@@ -50,20 +57,29 @@ def predict_subjects(counts: DataFrame, doc_ids: DataFrame, model: str) -> DataF
     A document without a word that the model knows gets the commonest subject.
     """
     spark = counts.sparkSession
-    weights = measure(spark.read.parquet(f"{model}/weights"))
+    weights = spark.read.parquet(f"{model}/weights").join(document_frequency(counts), "term")
     subjects = spark.read.parquet(f"{model}/subjects")
     commonest = subjects.orderBy(F.desc("n_examples"), "subject").limit(1).select("subject")
 
-    evidence = join(term_frequency(counts), weights, "term").groupBy("doc_id", "subject")
+    # A word counts once for each of its subjects, so common words are weighed where they lie.
+    weighed = join_by_frequency(counts, measure(weights), ["term"], "df")
+    evidence = term_frequency(weighed).groupBy("doc_id", "subject")
     scores = evidence.agg(F.sum(F.col("tf") * F.col("weight")).alias("score"))
     best = top_k(scores, 1, best_first("score", "subject"), ["doc_id"])
     predicted = F.coalesce("subject", commonest.scalar()).alias("predicted")
     return doc_ids.join(best, "doc_id", "left").select("doc_id", predicted)
 
 
+def _join_examples(rows: DataFrame, examples: Measured, how: str) -> DataFrame:
+    """The result is read several times, so a join that takes a shuffle is stored."""
+    joined = join(rows, examples, "doc_id", how, hashed=True)
+    return joined if examples.small else stage(joined, compact=True)
+
+
 def _store_model(index: Index, examples: Measured, folder: OutputFolder) -> None:
     """Store unit-length centroids times IDF, so that plain frequencies suffice to predict."""
-    vectors = unit_vectors(join(index.postings, examples, "doc_id"))
+    postings = index.postings.select("doc_id", "term", "idf", "tfidf")
+    vectors = unit_vectors(_join_examples(postings, examples, "inner"))
     sums = measure(vectors.groupBy("subject", "term", "idf").agg(F.sum("value").alias("value")))
     length = F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("length")
     centroids = join(sums.rows, measure(sums.rows.groupBy("subject").agg(length)), "subject")

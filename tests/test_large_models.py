@@ -39,3 +39,14 @@ def test_clusters(corpus_of, tmp_path):
     means = (np.eye(2)[clusters].T @ matrix)[clusters]
     cosines = (matrix * means).sum(axis=1) / np.linalg.norm(means, axis=1)
     assert np.allclose([row[2] for row in found], cosines)
+
+
+def test_subjects(spark, tmp_path):
+    weights = [("fish", "sea", 2.0), ("fish", "land", 1.0), ("hay", "land", 3.0)]
+    spark.createDataFrame(weights, ["term", "subject", "weight"]).write.save(f"{tmp_path}/weights")
+    sizes = spark.createDataFrame([("sea", 2), ("land", 1)], ["subject", "n_examples"])
+    sizes.write.save(f"{tmp_path}/subjects")
+    rows = [("fish", "a", 1), ("fish", "b", 1), ("hay", "b", 1)]
+    counts = spark.createDataFrame(rows, ["term", "doc_id", "cnt"])
+    found = classification.predict_subjects(counts, counts.select("doc_id").distinct(), tmp_path)
+    assert sorted(rows_of(found)) == [("a", "sea"), ("b", "land")]
