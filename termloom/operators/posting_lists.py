@@ -1,15 +1,20 @@
 """The index regrouped by term, and as a numbered sparse matrix."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions import weights
-from termloom.operators.indexing import Index, count_documents, term_frequency
-from termloom.plans.joins import measure
+from termloom.operators.indexing import Index, count_documents, document_frequency, term_frequency
+from termloom.plans.joins import join, measure
 from termloom.plans.ordering import number_rows
+from termloom.plans.partitioning import partitions_to_fit
+from termloom.plans.scratch import stage
 
 _ASSEMBLY_BLOCK_SIZE = 1 << 14
 
+# One task sorts a list of up to this many postings. Longer ones are shared among tasks.
+_MAX_SHORT_LIST = 1 << 19
+
 
 def posting_blocks(counts: DataFrame, doc_ids: DataFrame, block_size: int = 128) -> DataFrame:
     """Each term's documents in id order, cut into blocks that are small enough to serve.
@@ -17,7 +22,12 @@ def posting_blocks(counts: DataFrame, doc_ids: DataFrame, block_size: int = 128)
     One row per ``term`` and ``block_no``, with the block's ``doc_ids``, their ``counts``
     and ``max_tfidf``, by which a reader can skip blocks that cannot change a top list.
     """
-    blocks = _blocks(counts, "cnt", block_size)
+    short, long = _by_length(counts)
+    firsts = F.sequence(F.lit(1), F.size("postings"), F.lit(block_size))
+    cuts = F.transform(firsts, lambda first: F.slice("postings", first, block_size))
+    block = F.posexplode(cuts).alias("block_no", "postings")
+    cut = _lists(short, "cnt").select("term", "df", block)
+    blocks = _blocks(long, "cnt", block_size).unionByName(cut)
     idf = weights.idf(count_documents(doc_ids), F.col("df"))
     return blocks.select(
         "term",
@@ -31,13 +41,15 @@ def posting_blocks(counts: DataFrame, doc_ids: DataFrame, block_size: int = 128)
 def inverted_index(counts: DataFrame) -> DataFrame:
     """``term``, ``df`` and ``postings``: all of the term's ``doc_id`` and ``tf``, in id order.
 
-    Sorting and packing are spread over blocks; a term's own task only strings them together.
+    Long lists are sorted and packed in blocks; a term's own task only strings them together.
     A row still has to hold the whole list, and Spark limits rows to 2 GB, which is some tens
     of millions of documents. Larger collections need ``posting_blocks``.
     """
-    blocks = _blocks(term_frequency(counts), "tf", _ASSEMBLY_BLOCK_SIZE)
+    short, long = _by_length(counts)
+    blocks = _blocks(term_frequency(long), "tf", _ASSEMBLY_BLOCK_SIZE)
     in_order = F.sort_array(F.collect_list(F.struct("block_no", "postings")))
-    return blocks.groupBy("term", "df").agg(F.flatten(in_order["postings"]).alias("postings"))
+    strung = blocks.groupBy("term", "df").agg(F.flatten(in_order["postings"]).alias("postings"))
+    return strung.unionByName(_lists(term_frequency(short), "tf"))
 
 
 def number_terms(index: Index) -> Index:
@@ -47,8 +59,23 @@ def number_terms(index: Index) -> Index:
     return Index(index.counts, vocabulary, index.scope)
 
 
+def _by_length(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The counts of the terms with short lists, and those of the few with long ones."""
+    stored = stage(counts, compact=True)
+    common = measure(document_frequency(stored).where(F.col("df") > _MAX_SHORT_LIST))
+    return join(stored, common, "term", "anti"), join(stored, common, "term", "semi")
+
+
+def _lists(rows: DataFrame, value: str) -> DataFrame:
+    by_term = rows.repartition(partitions_to_fit(rows), "term").groupBy("term")
+    return by_term.agg(_in_order(value)).withColumn("df", F.size("postings").cast("long"))
+
+
 def _blocks(rows: DataFrame, value: str, size: int) -> DataFrame:
     numbered = number_rows(rows.select("term", "doc_id", value), ["doc_id"], ["term"], "n", "df")
     block_no = F.floor((F.col("n") - 1) / size).alias("block_no")
-    postings = F.sort_array(F.collect_list(F.struct("doc_id", value))).alias("postings")
-    return numbered.groupBy("term", "df", block_no).agg(postings)
+    return numbered.groupBy("term", "df", block_no).agg(_in_order(value))
+
+
+def _in_order(value: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct("doc_id", value))).alias("postings")

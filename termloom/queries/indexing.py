@@ -91,7 +91,7 @@ FROM postings GROUP BY term, df
 
 def inverted_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One complete posting list per term."""
-    return posting_lists.inverted_index(indexing.count_terms(tokenize(spark, sf_dir)))
+    return posting_lists.inverted_index(indexing.count_corpus(read_corpus(spark, sf_dir)))
 
 
 POSTING_BLOCKS_SQL = f"""

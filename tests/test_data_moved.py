@@ -62,3 +62,13 @@ def test_drift_counts_each_version_in_place(spark, shuffled_documents):
         drift = versions.vocabulary_drift(files, spark.createDataFrame(rows * 2, CHANGE_SCHEMA))
     assert sorted(rows_of(drift)) == [(",", 1, 0), ("fish", 2, 1), ("new", 0, 1), ("sea", 1, 2)]
     assert not shuffled_documents
+
+
+def test_short_and_long_lists_are_whole(corpus_of, monkeypatch):
+    monkeypatch.setattr(posting_lists, "_MAX_SHORT_LIST", 1)
+    lists = posting_lists.inverted_index(indexing.count_corpus(corpus_of(DOCUMENTS[1:])))
+    found = sorted(rows_of(lists.select("term", "df", "postings.doc_id")))
+    assert found == [("fish", 1, ["b"]), ("red", 1, ["a"]), ("sea", 1, ["a"]), ("é", 1, ["b"])]
+    lists = posting_lists.inverted_index(indexing.count_corpus(corpus_of(DOCUMENTS)))
+    found = rows_of(lists.where("df > 1").select("term", "postings.doc_id"))
+    assert found == [("fish", ["a", "b"])]
