@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions import text
 from termloom.functions.weights import best_first
-from termloom.plans.joins import join, measure, repeated_join
+from termloom.plans.joins import commonest, join, join_by_frequency, measure, repeated_join
 from termloom.plans.ordering import top_k
 from termloom.plans.scratch import stage
 from termloom.sources.corpus import Corpus
@@ -24,7 +24,7 @@ def word_pairs(corpus: Corpus, reach: int) -> DataFrame:
     following = F.explode(F.slice("words", F.col("place") + 2, reach)).alias("second")
     pairs = places.select("first", following).where(F.col("first") != F.col("second"))
     ends = F.least("first", "second").alias("word"), F.greatest("first", "second").alias("other")
-    counted = stage(pairs.groupBy(*ends).agg(F.count("*").alias("n_pairs")))
+    counted = stage(pairs.groupBy(*ends).agg(F.count("*").alias("n_pairs")), compact=True)
     return counted.union(counted.select("other", "word", "n_pairs"))
 
 
@@ -48,22 +48,31 @@ def related_words(corpus: Corpus, limit: int = 5, reach: int = 3, min_pairs: int
 def word_centrality(corpus: Corpus, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank on the graph of successive words: ``word``, ``strength``, ``centrality``.
 
-    Words are numbered once, so that the iterations join and sum on integers.
+    Words are numbered once, so that the iterations join and sum on integers. The strongest get
+    odd numbers and their values are broadcast, so that only the few edges of the others move.
     """
     pairs = word_pairs(corpus, reach=1)
-    words = measure(_strengths(pairs).withColumn("node", F.monotonically_increasing_id()))
-    targets = words.select(F.col("word").alias("other"), F.col("node").alias("target"))
+    strengths = measure(_strengths(pairs).withColumn("node", F.monotonically_increasing_id()))
+    node = 2 * F.col("node") + commonest(strengths.rows, "strength").cast("long")
+    words = strengths.select("word", "strength", node.alias("node"))
+    names = {"word": "other", "strength": "of_other", "node": "target"}
+    targets = words.select(*(F.col(old).alias(new) for old, new in names.items()))
     share = (F.col("n_pairs") / F.col("strength")).alias("share")
-    numbered = join(join(pairs, words, "word"), targets, "other")
-    edges = stage(numbered.select("node", "target", share))
+    sources = join_by_frequency(pairs, words, ["word"], "strength").select("node", "other", share)
+    numbered = join_by_frequency(sources, targets, ["other"], "of_other")
+    edges = stage(numbered.select("node", "target", "share"), compact=True)
 
     even_share = 1 / max(words.n_rows, 1)
     values = words.select("node", F.lit(even_share).alias("centrality"))
     inflow = F.sum(F.col("centrality") * F.col("share"))
     centrality = ((1 - damping) * even_share + damping * inflow).alias("centrality")
-    with repeated_join(edges, values, "node") as edges_with:
+    is_strong = F.col("node") % 2 == 1
+    with repeated_join(edges.where(~is_strong), values, "node") as weak_edges_with:
         for _ in range(iterations):
-            received = edges_with(values).groupBy(F.col("target").alias("node"))
+            sent = edges.join(F.broadcast(values.rows.where(is_strong)), "node")
+            if not words.small:
+                sent = sent.unionByName(weak_edges_with(values.where(~is_strong)))
+            received = sent.groupBy(F.col("target").alias("node"))
             values = measure(received.agg(centrality))
     return join(words.rows, values, "node").select("word", "strength", "centrality")
 

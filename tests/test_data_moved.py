@@ -72,3 +72,11 @@ def test_short_and_long_lists_are_whole(corpus_of, monkeypatch):
     lists = posting_lists.inverted_index(indexing.count_corpus(corpus_of(DOCUMENTS)))
     found = rows_of(lists.where("df > 1").select("term", "postings.doc_id"))
     assert found == [("fish", ["a", "b"])]
+
+
+def test_centrality_is_the_same_when_only_strong_words_fit(spark, corpus_of, shuffled_joins):
+    corpus = corpus_of([(str(n), f"hub w{n} w{n // 2} other") for n in range(20)])
+    expected = rows_of(word_graph.word_centrality(corpus, iterations=2))
+    with temporary_settings(spark, {BROADCAST_SETTING: 300}):
+        assert_same_rows(rows_of(word_graph.word_centrality(corpus, iterations=2)), expected)
+    assert not any("other" in columns for columns in shuffled_joins)
