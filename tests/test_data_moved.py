@@ -33,6 +33,18 @@ def shuffled_documents(monkeypatch):
     return doc_ids
 
 
+def test_only_documents_in_pieces_are_shuffled(corpus_of, shuffled_documents):
+    postings = indexing.index_corpus(corpus_of(DOCUMENTS)).postings
+    found = rows_of(postings.select("term", "doc_id", "tfidf"))
+    assert_same_rows(found, brute_force.weights(DOCUMENTS))
+    assert shuffled_documents == {"a"}
+
+
+def test_pieces_without_an_id_add_up(corpus_of):
+    counts = indexing.count_corpus(corpus_of([(None, "x x"), (None, "x"), ("a", "x")]))
+    assert_same_rows(rows_of(counts), [("x", None, 3), ("x", "a", 1)])
+
+
 def test_a_batch_looks_up_only_its_own_documents(spark, tmp_path, monkeypatch):
     prefilter, kept = updating.prefilter, []
 
