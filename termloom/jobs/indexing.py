@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from termloom.operators import posting_lists
 from termloom.operators.indexing import (
+    count_corpus,
     count_terms,
     index_corpus,
     term_frequency,
@@ -16,6 +17,7 @@ from termloom.operators.indexing import (
 )
 from termloom.operators.validation import check_files
 from termloom.plans.ordering import sorted_once
+from termloom.plans.partitioning import sort_stored
 from termloom.plans.scratch import frees_scratch, stage
 from termloom.sources.corpus import Corpus
 from termloom.sources.sinks import DAMAGED_FILES, OutputFolder
@@ -78,7 +80,7 @@ def store_sorted_counts(corpus: Corpus, output: str) -> DataFrame:
 def store_posting_blocks(corpus: Corpus, output: str, block_size: int = 128) -> DataFrame:
     """Store the inverted index in blocks of at most ``block_size`` documents."""
     folder = open_output(corpus, output)
-    counts = count_terms(tokenize(corpus))
+    counts = count_corpus(corpus)
     return folder.write_table(posting_lists.posting_blocks(counts, corpus.doc_ids, block_size))
 
 

@@ -92,3 +92,11 @@ def test_centrality_is_the_same_when_only_strong_words_fit(spark, corpus_of, shu
     with temporary_settings(spark, {BROADCAST_SETTING: 300}):
         assert_same_rows(rows_of(word_graph.word_centrality(corpus, iterations=2)), expected)
     assert not any("other" in columns for columns in shuffled_joins)
+
+
+def test_blocks_of_short_and_long_lists(corpus_of, tmp_path, monkeypatch):
+    monkeypatch.setattr(posting_lists, "_MAX_SHORT_LIST", 3)
+    corpus = corpus_of([("d", "x"), ("c", "x y"), ("a", "x y y"), ("b", "x y")])
+    blocks = jobs.store_posting_blocks(corpus, tmp_path / "out", 2).drop("max_tfidf")
+    long = [("x", 0, ["a", "b"], [1, 1]), ("x", 1, ["c", "d"], [1, 1])]
+    assert sorted(rows_of(blocks)) == [*long, ("y", 0, ["a", "b"], [2, 1]), ("y", 1, ["c"], [1])]
