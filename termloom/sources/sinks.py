@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from termloom.filesystem import SharedPath
 from termloom.functions import records
 from termloom.plans.ordering import place_in_partition
+from termloom.plans.partitioning import sort_stored
 
 REJECTED = "_rejected"
 QUARANTINE = "_quarantine"
@@ -53,7 +54,7 @@ class OutputFolder:
     def _write_lines(self, rows: DataFrame, line: Column, fits: Column, order: Sequence[str]):
         """Sort in parallel: the files, read in name order, follow ``order``."""
         self.set_aside(rows.where(~fits), REJECTED)
-        in_order = rows.where(fits).orderBy(*order) if order else rows.where(fits)
+        in_order = sort_stored(rows.where(fits), *order) if order else rows.where(fits)
         in_order.select(_guard_first_line(line)).write.mode("append").text(self.path)
 
 

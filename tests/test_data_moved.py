@@ -100,3 +100,12 @@ def test_blocks_of_short_and_long_lists(corpus_of, tmp_path, monkeypatch):
     blocks = jobs.store_posting_blocks(corpus, tmp_path / "out", 2).drop("max_tfidf")
     long = [("x", 0, ["a", "b"], [1, 1]), ("x", 1, ["c", "d"], [1, 1])]
     assert sorted(rows_of(blocks)) == [*long, ("y", 0, ["a", "b"], [2, 1]), ("y", 1, ["c"], [1])]
+
+
+def test_large_exports_are_sorted_in_more_tasks(corpus_of, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioning, "_CLUSTER_BYTES", 500)
+    doc_ids = [f"d{number:03d}" for number in range(200)]
+    jobs.export_tfidf(corpus_of([(doc_id, "x") for doc_id in doc_ids]), tmp_path / "out")
+    keys = [line.partition("\t")[0] for line in written_lines(tmp_path / "out")]
+    assert keys == [f"x#####{doc_id}" for doc_id in doc_ids]
+    assert len(list(tmp_path.glob("out/part-*"))) > 4
