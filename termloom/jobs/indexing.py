@@ -66,7 +66,7 @@ def store_index(corpus: Corpus, output: str) -> DataFrame:
     """
     folder = open_output(corpus, output)
     postings = index_corpus(corpus).postings.select("term", "doc_id", "tfidf")
-    return folder.write_table(postings.orderBy("term", "doc_id"))
+    return folder.write_table(sort_stored(postings, "term", "doc_id"))
 
 
 def store_sorted_counts(corpus: Corpus, output: str) -> DataFrame:

@@ -109,3 +109,11 @@ def test_large_exports_are_sorted_in_more_tasks(corpus_of, tmp_path, monkeypatch
     keys = [line.partition("\t")[0] for line in written_lines(tmp_path / "out")]
     assert keys == [f"x#####{doc_id}" for doc_id in doc_ids]
     assert len(list(tmp_path.glob("out/part-*"))) > 4
+
+
+def test_large_indexes_are_sorted_in_more_tasks(corpus_of, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioning, "_CLUSTER_BYTES", 500)
+    documents = [(f"d{number}", "x") for number in range(200)]
+    stored = jobs.store_index(corpus_of(documents), tmp_path / "out")
+    assert_same_rows(rows_of(stored), brute_force.weights(documents))
+    assert len(stored.inputFiles()) > 4
