@@ -117,3 +117,10 @@ def test_large_indexes_are_sorted_in_more_tasks(corpus_of, tmp_path, monkeypatch
     stored = jobs.store_index(corpus_of(documents), tmp_path / "out")
     assert_same_rows(rows_of(stored), brute_force.weights(documents))
     assert len(stored.inputFiles()) > 4
+
+
+def test_a_new_live_index_sums_only_documents_in_pieces(spark, tmp_path, shuffled_documents):
+    index = updating.LiveIndex(spark, tmp_path)
+    index.create(spark.createDataFrame(FILES, FILE_SCHEMA))
+    assert_same_rows(rows_of(index.tables.read("counts")), COUNTS)
+    assert shuffled_documents == {"a"}

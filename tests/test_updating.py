@@ -100,7 +100,8 @@ def test_the_live_index_equals_a_rebuild(spark, files, tmp_path, with_statistics
 def test_reading_sums_up_only_the_documents_that_changed(spark, files, tmp_path, request):
     def summed_documents(counts):
         scratch = [file for file in counts.inputFiles() if str(tmp_path) not in file]
-        return {doc_id for _, doc_id, _ in rows_of(spark.read.parquet(*scratch))}
+        stored = spark.read.schema(counts.schema).parquet(*scratch)
+        return {doc_id for _, doc_id, _ in rows_of(stored)}
 
     index = LiveIndex(spark, tmp_path)
     index.create(files)
