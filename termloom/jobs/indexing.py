@@ -42,7 +42,7 @@ def export_counts(corpus: Corpus, output: str) -> DataFrame:
 def export_term_frequencies(corpus: Corpus, output: str) -> DataFrame:
     """Write the log-scaled frequency of each term in each document, as posting lines."""
     folder = open_output(corpus, output)
-    return _export(term_frequency(count_terms(tokenize(corpus))), "tf", folder)
+    return _export(term_frequency(count_corpus(corpus)), "tf", folder)
 
 
 @frees_scratch
@@ -101,6 +101,6 @@ def report_input_files(files: DataFrame, output: str) -> DataFrame:
 
 
 def _export(postings: DataFrame, value: str, folder: OutputFolder) -> DataFrame:
-    stored = stage(postings.select("term", "doc_id", value))
+    stored = stage(postings.select("term", "doc_id", value), compact=True)
     folder.write_postings(stored, value)
     return stored

@@ -124,3 +124,9 @@ def test_a_new_live_index_sums_only_documents_in_pieces(spark, tmp_path, shuffle
     index.create(spark.createDataFrame(FILES, FILE_SCHEMA))
     assert_same_rows(rows_of(index.tables.read("counts")), COUNTS)
     assert shuffled_documents == {"a"}
+
+
+def test_exported_frequencies_are_counted_in_place(corpus_of, tmp_path, shuffled_documents):
+    found = rows_of(jobs.export_term_frequencies(corpus_of(DOCUMENTS), tmp_path / "out"))
+    assert_same_rows(found, [(*pair, 1 + math.log10(count)) for *pair, count in COUNTS])
+    assert shuffled_documents == {"a"}
