@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions import text
-from termloom.operators.indexing import count_terms, document_frequency, tokenize
+from termloom.operators.indexing import count_corpus, document_frequency
 from termloom.operators.query_log import distinct_requests
 from termloom.plans.joins import join, measure, prefilter
 from termloom.plans.ordering import top_k
@@ -22,7 +22,7 @@ _MAX_PATTERN_LENGTH = 48
 
 def word_completions(corpus: Corpus, limit: int = 5, max_typed: int = 5) -> DataFrame:
     """The most widespread words for every ``prefix`` of up to ``max_typed`` characters."""
-    words = document_frequency(count_terms(tokenize(corpus, text.words)))
+    words = document_frequency(count_corpus(corpus, text.words))
     typed = F.explode(F.sequence(F.lit(1), F.least(F.length("term"), F.lit(max_typed))))
     entries = words.withColumn("typed", typed).select(
         F.left("term", "typed").alias("prefix"), F.col("term").alias("word"), "df"
@@ -35,7 +35,7 @@ def spelling_suggestions(corpus: Corpus, log: DataFrame) -> DataFrame:
 
     An edit inserts, deletes or replaces a character or swaps two neighbours.
     """
-    vocabulary = stage(document_frequency(count_terms(tokenize(corpus))))
+    vocabulary = stage(document_frequency(count_corpus(corpus)))
     term = F.explode(F.array_distinct(text.query_terms(F.col("query_text")))).alias("term")
     typed = distinct_requests(log, "query_text").select(term)
     demand = typed.groupBy("term").agg(F.count("*").alias("n_requests"))
@@ -58,7 +58,8 @@ def _by_patterns(terms: DataFrame, words: DataFrame) -> DataFrame:
     wanted = measure(_patterns(terms, _edits).select("term", "pattern"))
     filed = prefilter(_patterns(words, _openings), wanted, "pattern")
     offers = _best(filed.withColumnRenamed("term", "suggestion"), "pattern")
-    return join(wanted.rows, measure(offers), "pattern").select("term", "suggestion", "df")
+    taken = measure(offers.join(wanted.rows, "pattern", "semi"))
+    return join(wanted.rows, taken, "pattern").select("term", "suggestion", "df")
 
 
 def _by_halves(terms: DataFrame, words: DataFrame) -> DataFrame:

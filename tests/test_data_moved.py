@@ -130,3 +130,18 @@ def test_exported_frequencies_are_counted_in_place(corpus_of, tmp_path, shuffled
     found = rows_of(jobs.export_term_frequencies(corpus_of(DOCUMENTS), tmp_path / "out"))
     assert_same_rows(found, [(*pair, 1 + math.log10(count)) for *pair, count in COUNTS])
     assert shuffled_documents == {"a"}
+
+
+def test_suggestions_store_only_the_patterns_asked_for(spark, corpus_of, monkeypatch):
+    measure, tables = suggestions.measure, []
+
+    def noting(rows):
+        tables.append(measure(rows))
+        return tables[-1]
+
+    monkeypatch.setattr(suggestions, "measure", noting)
+    log = spark.createDataFrame([(1, "fosh")], ["request_id", "query_text"])
+    with temporary_settings(spark, {BROADCAST_SETTING: 300}):
+        found = rows_of(suggestions.spelling_suggestions(corpus_of(DOCUMENTS), log))
+    assert found == [("fosh", 1, "fish", 2)]
+    assert [table.n_rows for table in tables if "suggestion" in table.rows.columns] == [1]
