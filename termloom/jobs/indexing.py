@@ -35,7 +35,7 @@ def open_output(corpus: Corpus, output: str) -> OutputFolder:
 def export_counts(corpus: Corpus, output: str) -> DataFrame:
     """Write how often each term occurs in each document, as posting lines."""
     folder = open_output(corpus, output)
-    return _export(count_terms(tokenize(corpus)), "cnt", folder)
+    return _export(count_corpus(corpus), "cnt", folder)
 
 
 @frees_scratch

@@ -145,3 +145,8 @@ def test_suggestions_store_only_the_patterns_asked_for(spark, corpus_of, monkeyp
         found = rows_of(suggestions.spelling_suggestions(corpus_of(DOCUMENTS), log))
     assert found == [("fosh", 1, "fish", 2)]
     assert [table.n_rows for table in tables if "suggestion" in table.rows.columns] == [1]
+
+
+def test_exported_counts_are_counted_in_place(corpus_of, tmp_path, shuffled_documents):
+    assert_same_rows(rows_of(jobs.export_counts(corpus_of(DOCUMENTS), tmp_path / "out")), COUNTS)
+    assert shuffled_documents == {"a"}
