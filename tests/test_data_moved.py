@@ -150,3 +150,11 @@ def test_suggestions_store_only_the_patterns_asked_for(spark, corpus_of, monkeyp
 def test_exported_counts_are_counted_in_place(corpus_of, tmp_path, shuffled_documents):
     assert_same_rows(rows_of(jobs.export_counts(corpus_of(DOCUMENTS), tmp_path / "out")), COUNTS)
     assert shuffled_documents == {"a"}
+
+
+def test_postings_meet_their_norms_unsorted(spark, nothing_fits):
+    rows = [("a", "x", 3.0), ("a", "y", 4.0)]
+    postings = spark.createDataFrame(rows, ["doc_id", "term", "tfidf"])
+    vectors = indexing.unit_vectors(postings).select("term", "value")
+    assert "SortMergeJoin" not in physical_plan(vectors)
+    assert_same_rows(rows_of(vectors), [("x", 0.6), ("y", 0.8)])
