@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from termloom.learning import classification, clustering, latent, semantic
+from termloom.learning import classification, clustering, latent, semantic, tiles
 from tests import brute_force
 from tests.support import made_up_documents, rows_of
 from tests.test_learning import TWO_THEMES
@@ -50,3 +50,17 @@ def test_subjects(spark, tmp_path):
     counts = spark.createDataFrame(rows, ["term", "doc_id", "cnt"])
     found = classification.predict_subjects(counts, counts.select("doc_id").distinct(), tmp_path)
     assert sorted(rows_of(found)) == [("a", "sea"), ("b", "land")]
+
+
+def test_vectors_reach_the_tiles_in_single_precision(corpus_of, queries_of, monkeypatch):
+    sum_by, kinds = tiles.Tiles.sum_by, set()
+
+    def noting(matrix, key, width, vectors, **options):
+        if width > 1:
+            kinds.add(dict(vectors.dtypes)["vector"])
+        return sum_by(matrix, key, width, vectors, **options)
+
+    monkeypatch.setattr(tiles.Tiles, "sum_by", noting)
+    hits = semantic.semantic_search(corpus_of(TWO_THEMES), queries_of(["hay"]), 3, n_dimensions=2)
+    assert dict(rows_of(hits.select("doc_id", "score"))) == {"land0": 1, "land1": 1, "land2": 1}
+    assert kinds == {"array<float>"}
