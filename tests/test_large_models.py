@@ -64,3 +64,10 @@ def test_vectors_reach_the_tiles_in_single_precision(corpus_of, queries_of, monk
     hits = semantic.semantic_search(corpus_of(TWO_THEMES), queries_of(["hay"]), 3, n_dimensions=2)
     assert dict(rows_of(hits.select("doc_id", "score"))) == {"land0": 1, "land1": 1, "land2": 1}
     assert kinds == {"array<float>"}
+
+
+def test_loadings_are_stored_without_another_shuffle(corpus_of, tmp_path, shuffled_joins):
+    stored = latent.store_latent_index(corpus_of(TWO_THEMES), tmp_path / "model", n_dimensions=2)
+    found = rows_of(stored.where("word = 'fish'").select("df", "idf"))
+    assert found == [(2, pytest.approx(np.log10(1 + 6 / 2)))]
+    assert not any("loadings" in columns for columns in shuffled_joins)

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from termloom.learning import tiles, topics
+from termloom.learning import kernels, tiles, topics
 from termloom.learning.vectors import WordMatrix
 from tests import brute_force
 from tests.support import made_up_documents, physical_plan, rows_of
@@ -29,3 +29,13 @@ def test_topics_shuffle_no_entries(corpus_of, tmp_path, nothing_fits, shuffled_j
     mixtures = topics.model_topics(corpus_of(made_up_documents()), tmp_path / "model", n_topics=2)
     assert np.allclose([row[1] for row in rows_of(mixtures.groupBy("doc_id").sum("weight"))], 1)
     assert not any({"doc_id", "term"} <= columns for columns in shuffled_joins)
+
+
+def test_sparse_products_of_empty_short_and_long_rows(monkeypatch):
+    monkeypatch.setattr(kernels, "_VECTORS_AT_ONCE", 8)
+    chance = np.random.default_rng(0)
+    matrix = chance.normal(size=(60, 30)) * (chance.random((60, 30)) < np.c_[:60] / 50)
+    rows, columns = chance.permutation(np.argwhere(matrix)).T
+    factor = chance.normal(size=(30, 5))
+    product = kernels.sparse_product(rows, columns, matrix[rows, columns], factor, 60)
+    assert np.allclose(product, matrix @ factor, rtol=0, atol=1e-12)
