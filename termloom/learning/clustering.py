@@ -41,8 +41,8 @@ def cluster_documents(
             fits = cosines.selectExpr("doc_id", "vector AS cosines").join(members.rows, "doc_id")
             fits = stage(fits.withColumn("similarity", F.get("cosines", "cluster_id")))
             assignment = _improve(fits, n_clusters, max_misplaced)
-    centres = centres.selectExpr("term", "vector AS centres")
-    folder.write_table(join(centres, matrix.vocabulary, "term"), "centres")
+    centres = centres.selectExpr("term", "vector AS centres", "df", "scale AS idf")
+    folder.write_table(centres, "centres")
     return folder.write_table(fits.select("doc_id", "cluster_id", "similarity"), "documents")
 
 

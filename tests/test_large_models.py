@@ -71,3 +71,12 @@ def test_loadings_are_stored_without_another_shuffle(corpus_of, tmp_path, shuffl
     found = rows_of(stored.where("word = 'fish'").select("df", "idf"))
     assert found == [(2, pytest.approx(np.log10(1 + 6 / 2)))]
     assert not any("loadings" in columns for columns in shuffled_joins)
+
+
+def test_centres_are_stored_without_another_shuffle(spark, corpus_of, tmp_path, shuffled_joins):
+    clustering.cluster_documents(corpus_of(TWO_THEMES), tmp_path / "model", 2)
+    centres = spark.read.parquet(f"{tmp_path}/model/centres")
+    assert centres.columns == ["term", "centres", "df", "idf"]
+    found = rows_of(centres.where("term = 'fish'").select("df", "idf"))
+    assert found == [(2, pytest.approx(np.log10(1 + 6 / 2)))]
+    assert not any("centres" in columns for columns in shuffled_joins)

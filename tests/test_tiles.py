@@ -39,3 +39,13 @@ def test_sparse_products_of_empty_short_and_long_rows(monkeypatch):
     factor = chance.normal(size=(30, 5))
     product = kernels.sparse_product(rows, columns, matrix[rows, columns], factor, 60)
     assert np.allclose(product, matrix @ factor, rtol=0, atol=1e-12)
+
+
+def test_tiles_take_few_bytes_per_entry(spark):
+    columns = "id div 50 AS doc_id", "id % 97 AS term", "1D AS value"
+    entries = spark.range(40_000).selectExpr(*columns)
+    scales = spark.range(97).selectExpr("id AS term", "1D AS scale")
+    with tiles.unit_rows(entries, scales) as matrix:
+        size = "sum(length(doc_id_places) + length(term_places) + length(values))"
+        assert matrix.parts.selectExpr(size).first()[0] < 4 * 40_000
+        assert np.allclose(rows_of(matrix.sides["doc_id"].select("scale")), 50**-0.5)
