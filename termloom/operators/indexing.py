@@ -14,8 +14,9 @@ from termloom.plans.joins import (
     join_by_frequency,
     measure,
     prefilter,
-    split_repeated,
+    repeat_filters,
 )
+from termloom.plans.partitioning import lies_evenly
 from termloom.plans.scratch import stage
 from termloom.sources.corpus import Corpus
 
@@ -75,11 +76,14 @@ def count_terms(tokens: DataFrame) -> DataFrame:
 def count_corpus(corpus: Corpus, split: Splitter = text.terms) -> DataFrame:
     """``count_terms`` of all tokens, shuffling only those of documents that come in pieces.
 
-    A document of one row is counted in that row, as the runs of its sorted terms.
+    A document of one row is counted in that row, as the runs of its sorted terms. That takes
+    no memory beyond the row, so it is moved only if cores would otherwise be idle.
     """
     if not corpus.id_per_text:
         return count_terms(tokenize(corpus, split))
-    whole, pieces = split_repeated(corpus.texts, corpus.doc_ids)
+    single, repeated = repeat_filters(corpus.doc_ids)
+    stays = corpus.undealt is not None and lies_evenly(corpus.undealt)
+    whole, pieces = single(corpus.undealt if stays else corpus.texts), repeated(corpus.texts)
     terms, ends = F.col("_terms"), F.col("_ends")
 
     def end_of_run(term: Column, place: Column) -> Column:

@@ -24,7 +24,7 @@ from termloom.operators.indexing import (
     index_counts,
     tokenize,
 )
-from termloom.plans.joins import join, measure, prefilter, split_repeated
+from termloom.plans.joins import join, measure, prefilter, repeat_filters
 from termloom.plans.ordering import top_k
 from termloom.plans.scratch import stage
 from termloom.sources.corpus import Corpus
@@ -117,7 +117,7 @@ def _index_states(
     members = stage(in_their_states(corpus.doc_ids).select("state", "doc_id"))
     versions = in_their_states(stage(counts, compact=True)).select("state", "term", "doc_id", "cnt")
     # Only a document of several files has counts to add up.
-    whole, pieces = split_repeated(versions, members)
+    whole, pieces = (keep(versions) for keep in repeat_filters(members))
     summed = pieces.groupBy("state", "term", "doc_id").agg(F.sum("cnt").alias("cnt"))
     return index_counts(summed.unionByName(whole), members, ["state"])
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from termloom.plans.partitioning import cluster_by, shuffle_partitions
+from termloom.plans.partitioning import cluster_by, partitions_for, shuffle_partitions
 from termloom.plans.scratch import stage
 
 BROADCAST_SETTING = "spark.termloom.broadcastBytes"
@@ -24,6 +24,9 @@ _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 _KEY_BUCKETS = 1 << 16
 _MAX_PUSHED_KEYS = 1000
+_HASH_TABLE_BYTES = 16 << 20
+
+RowFilter = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -111,10 +114,17 @@ def join_by_frequency(
     is_common = commonest(side.rows, frequency)
     common = measure(side.rows.where(is_common))
     # No rare key can be hot: each of the many common ones is more frequent.
-    rare = join(rows, common, keys, "anti").join(side.rows.where(~is_common), list(keys))
+    rare = _hash_join(join(rows, common, keys, "anti"), side.where(~is_common), keys)
     return join(rows, common, keys).unionByName(stage(rare, compact=True))
 
 
+def _hash_join(rows: DataFrame, side: Measured, keys: Sequence[str]) -> DataFrame:
+    """A shuffled join without hot keys. It sorts nothing, so any number of ``rows`` fit a task."""
+    n_tasks = partitions_for(rows.sparkSession, side.n_bytes, _HASH_TABLE_BYTES)
+    table = side.rows.repartition(n_tasks, *keys).hint("shuffle_hash")
+    return rows.repartition(n_tasks, *keys).join(table, list(keys))
+
+
 def commonest(rows: DataFrame, frequency: str) -> Column:
     """A condition on ``frequency`` that as many rows meet as fit the broadcast limit."""
     magnitude = F.floor(F.log2(frequency))
@@ -169,8 +179,8 @@ def narrow_scan(stored: DataFrame, wanted: Measured, key: str) -> DataFrame:
     return prefilter(stored, wanted, key)
 
 
-def split_repeated(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows whose key surely occurs just once in the table ``keys``, and all other rows.
+def repeat_filters(keys: DataFrame) -> tuple[RowFilter, RowFilter]:
+    """Filters for rows whose key surely occurs just once in the table ``keys``, and for all others.
 
     No row is shuffled. If the repeated keys are too many to broadcast, no key is sure.
     """
@@ -178,9 +188,12 @@ def split_repeated(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFra
     counted = keys.groupBy(code.alias("_repeated")).count()
     repeated = measure(counted.where(F.col("count") > 1).select("_repeated"))
     if not repeated.small:
-        return rows.limit(0), rows
+        return lambda rows: rows.limit(0), lambda rows: rows
     codes, is_repeated = F.broadcast(repeated.rows), code == F.col("_repeated")
-    return rows.join(codes, is_repeated, "anti"), rows.join(codes, is_repeated, "semi")
+    return (
+        lambda rows: rows.join(codes, is_repeated, "anti"),
+        lambda rows: rows.join(codes, is_repeated, "semi"),
+    )
 
 
 class _Salt:

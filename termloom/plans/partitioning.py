@@ -3,6 +3,7 @@
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termloom.session import temporary_settings
 
@@ -39,6 +40,12 @@ def spread_files(rows: DataFrame) -> DataFrame:
     return rows if dealt is rows or len(rows.inputFiles()) >= cores(rows.sparkSession) else dealt
 
 
+def lies_evenly(rows: DataFrame) -> bool:
+    """Whether every task would get less than twice a core's share of the rows as they lie."""
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes, default=0) * cores(rows.sparkSession) < 2 * sum(sizes)
+
+
 def cluster_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition rows before a broadcast join or a split multiplies them.
 

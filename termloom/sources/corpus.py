@@ -27,6 +27,7 @@ class Corpus:
             corpus was read from files.
         id_per_text: Whether ``doc_ids`` has a row for each row of ``texts``, and so tells which
             documents come in several pieces.
+        undealt: ``texts`` as they lie in their table, for work that may not repay a shuffle.
     """
 
     texts: DataFrame
@@ -34,6 +35,7 @@ class Corpus:
     scope: tuple[str, ...] = ()
     damaged_files: DataFrame | None = None
     id_per_text: bool = False
+    undealt: DataFrame | None = None
 
     @classmethod
     def from_table(
@@ -46,4 +48,5 @@ class Corpus:
         """The corpus in which rows of equal ``id_column`` form one document."""
         doc_id, text = F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")
         texts = spread(table, _TASK_BYTES).select(*scope, doc_id, text)
-        return cls(texts, table.select(*scope, doc_id), tuple(scope), id_per_text=True)
+        undealt = table.select(*scope, doc_id, text)
+        return cls(texts, undealt.drop("text"), tuple(scope), id_per_text=True, undealt=undealt)

@@ -7,9 +7,10 @@ import pytest
 from termloom.jobs import indexing as jobs
 from termloom.jobs import updating
 from termloom.operators import indexing, posting_lists, suggestions, versions, word_graph
-from termloom.plans import partitioning
+from termloom.plans import joins, partitioning
 from termloom.plans.joins import BROADCAST_SETTING
 from termloom.session import temporary_settings
+from termloom.sources.corpus import Corpus
 from termloom.streaming.feeds import CHANGE_SCHEMA, FILE_SCHEMA
 from tests import brute_force
 from tests.odd_tables import change
@@ -158,3 +159,24 @@ def test_postings_meet_their_norms_unsorted(spark, nothing_fits):
     vectors = indexing.unit_vectors(postings).select("term", "value")
     assert "SortMergeJoin" not in physical_plan(vectors)
     assert_same_rows(rows_of(vectors), [("x", 0.6), ("y", 0.8)])
+
+
+@pytest.mark.parametrize(("n_splits", "n_deals"), [(4, 1), (1, 2)])
+def test_whole_texts_move_only_to_occupy_idle_cores(spark, n_splits, n_deals):
+    table = spark.range(0, 40, 1, n_splits).selectExpr("id % 39 AS doc_id", "'x x' AS text")
+    counts = indexing.count_corpus(Corpus.from_table(table))
+    assert physical_plan(counts).count("RoundRobinPartitioning") == n_deals
+    assert_same_rows(rows_of(counts), [("x", doc_id, 2 if doc_id else 4) for doc_id in range(39)])
+
+
+def test_rare_postings_meet_their_terms_unsorted(corpus_of, nothing_fits, monkeypatch):
+    index, stage, plans = indexing.index_corpus(corpus_of(DOCUMENTS)), joins.stage, []
+
+    def noting(rows, **options):
+        plans.append(physical_plan(rows))
+        return stage(rows, **options)
+
+    monkeypatch.setattr(joins, "stage", noting)
+    found = rows_of(index.postings.select("term", "doc_id", "tfidf"))
+    assert_same_rows(found, brute_force.weights(DOCUMENTS))
+    assert plans and not any("SortMergeJoin" in plan for plan in plans)
