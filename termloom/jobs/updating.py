@@ -15,7 +15,7 @@ from termloom.operators.indexing import Index, count_corpus, index_counts, with_
 from termloom.operators.scoring import score_query
 from termloom.operators.versions import change_order, deciding_changes, is_put
 from termloom.plans.joins import Measured, join, measure, narrow_scan, prefilter
-from termloom.plans.partitioning import sort_by, sort_stored
+from termloom.plans.partitioning import partitions_to_fit, place_by_range, short_scans, sort_stored
 from termloom.plans.scratch import frees_scratch, stage
 from termloom.sources.corpus import Corpus
 from termloom.sources.table_set import Snapshot, TableSet, Update, summing
@@ -81,7 +81,7 @@ class LiveIndex:
             never = F.lit(None).cast("timestamp").alias("changed_at")
             kind = F.lit("put").alias("change_kind")
             puts = files.select("file_id", "file_name", kind, never, _no_change_id(), "text")
-            stored = update.replace("files", _with_terms(sort_by(puts, "file_id")))
+            stored = update.replace("files", _with_terms(place_by_range(puts, "file_id")))
             update.replace("counts", sort_stored(_first_counts(stored), *_PAIR))
 
     @frees_scratch
@@ -104,13 +104,14 @@ class LiveIndex:
     def apply_within(update: Update, changes: DataFrame) -> None:
         """``apply`` as part of a commit that the caller has opened."""
         swaps = _swapped_versions(update.read("files"), changes)
-        if not swaps.n_rows:
+        if swaps.isEmpty():
             return
-        added = swaps.rows.where(F.col("sign") > 0).drop("sign")
+        added = swaps.where(F.col("sign") > 0).drop("sign")
         update.append("files", added.sortWithinPartitions("file_id"), _fold_files)
         stored = update.read("counts")
-        signed = _count(swaps.rows, F.col("sign")).sortWithinPartitions(*_PAIR)
-        signed = update.append("counts", signed, _fold_counts)
+        signed = _count(swaps, F.col("sign")).sortWithinPartitions(*_PAIR)
+        with short_scans(signed.sparkSession):
+            signed = update.append("counts", signed, _fold_counts)
         if "terms" in update:
             update.append("terms", _term_changes(stored, signed), summing("df", "n_tokens"))
 
@@ -187,15 +188,20 @@ def _with_terms(files: DataFrame) -> DataFrame:
     return files.select(*_DECISION_COLUMNS, F.when(is_put(), terms(F.col("text"))).alias("terms"))
 
 
-def _swapped_versions(stored: DataFrame, changes: DataFrame) -> Measured:
-    """The file versions that a batch brings, with ``sign`` 1, and those they replace, with -1."""
+def _swapped_versions(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The file versions that a batch brings, with ``sign`` 1, and those they replace, with -1.
+
+    Only the versions' keys are shuffled to decide that. Their terms stay where they lie.
+    """
     news = measure(deciding_changes(changes).select(*_DECISION_COLUMNS, "text"))
     known = narrow_scan(stored, news, "file_id").withColumn("sign", F.lit(-1))
     both = known.union(_with_terms(news.rows).withColumn("sign", F.lit(1)))
+    both = both.withColumn("version", F.struct("file_id", "changed_at", "change_id", "sign"))
     # A file has at most one version in each of the few segments. Of equal ones, the stored wins.
     newest_first = Window.partitionBy("file_id").orderBy(change_order().desc(), "sign")
-    is_swapped = (F.first("sign").over(newest_first) > 0) & (F.row_number().over(newest_first) <= 2)
-    return measure(both.withColumn("swapped", is_swapped).where("swapped").drop("swapped"))
+    is_swapped = (F.first("sign").over(newest_first) > 0) & (F.dense_rank().over(newest_first) <= 2)
+    idle = measure(both.withColumn("idle", ~is_swapped).where("idle").select("version"))
+    return stage(join(both, idle, "version", "anti").drop("version"), compact=True)
 
 
 def _count(files: DataFrame, sign: Column) -> DataFrame:
@@ -249,18 +255,25 @@ def _document_counts(snapshot: Snapshot) -> DataFrame:
 def _all_counts(snapshot: Snapshot) -> DataFrame:
     """``_document_counts`` in a form that is cheap to read again.
 
-    Only the documents that changed since the last compaction have rows to sum up. If their names
-    can be broadcast, the counts of all others are read where they lie, without a shuffle or a copy.
+    Only the documents that changed since the last compaction have rows to sum up. If the hashes of
+    their names can be broadcast, all other counts are read where they lie, without a copy.
     """
     changed = measure(snapshot.read_appended("counts").select("doc_id").distinct())
-    if not changed.small:
-        return stage(_document_counts(snapshot))
-    counts, names = snapshot.read("counts"), F.broadcast(changed.rows.toDF("changed"))
-    is_changed = F.col("doc_id").eqNullSafe(F.col("changed"))
-    summed = stage(summing("cnt")(counts.join(names, is_changed, "semi")))
+    if not changed.hashes_fit:
+        return _store_sums(snapshot.read("counts"))
+    counts, code = snapshot.read("counts"), F.xxhash64("doc_id")
+    names = F.broadcast(changed.rows.select(code.alias("changed")))
+    is_changed = code == F.col("changed")
+    summed = _store_sums(counts.join(names, is_changed, "semi"))
     return counts.join(names, is_changed, "anti").unionByName(summed)
 
 
+def _store_sums(counts: DataFrame) -> DataFrame:
+    """A pair comes once from each segment, so nothing could be combined before the shuffle."""
+    placed = counts.repartition(partitions_to_fit(counts), *_PAIR)
+    return stage(summing("cnt")(placed), compact=True)
+
+
 def _doc_ids(snapshot: Snapshot) -> DataFrame:
     files = deciding_changes(snapshot.read("files")).where(is_put())
     return files.select(F.col("file_name").alias("doc_id"))

@@ -42,6 +42,11 @@ class Measured:
         """Whether the table may be broadcast."""
         return self.n_bytes <= broadcast_limit(self.rows.sparkSession)
 
+    @property
+    def hashes_fit(self) -> bool:
+        """Whether one hash per row may be broadcast."""
+        return replace(self, n_bytes=self.n_rows * (_ROW_OVERHEAD_BYTES + _FIELD_BYTES)).small
+
     def select(self, *columns: str | Column) -> "Measured":
         """Project to columns that are no wider than the stored ones, so the bounds still hold."""
         return replace(self, rows=self.rows.select(*columns))
@@ -162,7 +167,7 @@ def prefilter(rows: DataFrame, wanted: Measured, *keys: str) -> DataFrame:
     This only saves work, so the steps that follow must be right either way. Keys are
     compared by their hashes, which are smaller to send and much faster to look up.
     """
-    if wanted.n_rows * (_ROW_OVERHEAD_BYTES + _FIELD_BYTES) > broadcast_limit(rows.sparkSession):
+    if not wanted.hashes_fit:
         return rows
     alike = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
     hashes = wanted.rows.select(F.xxhash64(*alike).alias("_wanted"))
@@ -207,7 +212,7 @@ class _Salt:
     def __init__(self, left: DataFrame, right: DataFrame, keys: list[str], cut_right: bool):
         self.keys = [*keys, "_left", "_right"]
         self._bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS)).alias("_bucket")
-        self._key_types = {key: left.schema[key].dataType for key in keys}
+        self._key_types = {key: left.schema.toNullable()[key].dataType for key in keys}
         both = left.select(self._bucket, F.lit(True).alias("is_left")).union(
             self._typed_like_left(right).select(self._bucket, F.lit(False))
         )

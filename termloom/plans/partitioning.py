@@ -1,6 +1,7 @@
 """Where the work per row is large, partitions are sized by that work, not by bytes."""
 
 from contextlib import AbstractContextManager
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +62,15 @@ def sort_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartitionByRange(_n_partitions(rows), *keys).sortWithinPartitions(*keys)
 
 
+def place_by_range(rows: DataFrame, key: str) -> DataFrame:
+    """``sort_by``, without its shuffle if partitions already hold separate ranges of ``key``."""
+    spans = rows.groupBy(F.spark_partition_id()).agg(F.min(key), F.max(key)).dropna().collect()
+    in_order = sorted((first, last) for _, first, last in spans)
+    if all(one[1] <= other[0] for one, other in pairwise(in_order)) and lies_evenly(rows):
+        return rows.sortWithinPartitions(key)
+    return sort_by(rows, key)
+
+
 def sort_stored(rows: DataFrame, *keys: str) -> DataFrame:
     """``orderBy`` for stored rows, in more partitions than the session's if those would spill."""
     n_partitions = partitions_to_fit(rows)

@@ -180,3 +180,28 @@ def test_rare_postings_meet_their_terms_unsorted(corpus_of, nothing_fits, monkey
     found = rows_of(index.postings.select("term", "doc_id", "tfidf"))
     assert_same_rows(found, brute_force.weights(DOCUMENTS))
     assert plans and not any("SortMergeJoin" in plan for plan in plans)
+
+
+@pytest.mark.parametrize(("key", "is_shuffled"), [("39 - id", False), ("id * 7 % 40", True)])
+def test_files_in_separate_ranges_are_sorted_in_place(spark, key, is_shuffled):
+    placed = partitioning.place_by_range(spark.range(40).selectExpr(f"{key} AS key"), "key")
+    assert ("Exchange" in physical_plan(placed)) == is_shuffled
+    parts = sorted(placed.rdd.map(tuple).glom().collect())
+    assert sum(parts, []) == [(number,) for number in range(40)]
+
+
+def test_a_batch_swaps_versions_without_shuffling_their_terms(spark, tmp_path, monkeypatch):
+    index, stage, plans = updating.LiveIndex(spark, tmp_path), joins.stage, []
+    index.create(spark.createDataFrame(FILES, FILE_SCHEMA))
+
+    def noting(rows, **options):
+        if "terms" in rows.columns:
+            plans.append(physical_plan(rows))
+        return stage(rows, **options)
+
+    monkeypatch.setattr(joins, "stage", noting)
+    monkeypatch.setattr(updating, "stage", noting)
+    index.apply(spark.createDataFrame([change(1, 2, "put", "b", "new", 30)], CHANGE_SCHEMA))
+    assert plans and not any("hashpartitioning" in plan for plan in plans)
+    expected = [("new", "b", 1), *(row for row in COUNTS if row[1] != "b")]
+    assert_same_rows(rows_of(index.read().counts), expected)
