@@ -91,7 +91,7 @@ def store_document_vectors(corpus: Corpus, output: str) -> DataFrame:
     index = posting_lists.number_terms(index_corpus(corpus))
     folder.write_table(index.vocabulary.rows.select("term_id", "term", "df", "idf"), "dictionary")
     matrix = unit_vectors(index.postings).select("doc_id", "term_id", "term", "value")
-    return folder.write_table(matrix, "matrix")
+    return folder.write_table(matrix, "matrix", compact=True)
 
 
 @frees_scratch

@@ -170,13 +170,20 @@ def index_corpus(
     return index_counts(counts, corpus.doc_ids, corpus.scope)
 
 
-def vector_norms(postings: DataFrame) -> Measured:
-    """``doc_id`` and ``norm``, the Euclidean length of the document's weights."""
+def vector_norms(postings: DataFrame, *further: Column) -> Measured:
+    """``doc_id``, ``norm`` (the Euclidean length of its weights) and ``further`` aggregates."""
     squares = F.sum(F.col("tfidf") * F.col("tfidf"))
-    return measure(postings.groupBy("doc_id").agg(F.sqrt(squares).alias("norm")))
+    return measure(postings.groupBy("doc_id").agg(F.sqrt(squares).alias("norm"), *further))
 
 
 def unit_vectors(postings: DataFrame) -> DataFrame:
-    """The postings with ``value``: the weight, scaled so that each document has length 1."""
-    normed = join(postings, vector_norms(postings), "doc_id", hashed=True)
-    return normed.withColumn("value", F.col("tfidf") / F.col("norm")).drop("norm")
+    """The postings with ``value``: the weight, scaled so that each document has length 1.
+
+    When the norms are too many to broadcast, those of the longest documents still are.
+    """
+    norms = vector_norms(postings, F.count("*").alias("_size"))
+    if (plain := measure(norms.rows.drop("_size"))).small:
+        normed = join(postings, plain, "doc_id")
+    else:
+        normed = join_by_frequency(postings, norms, ["doc_id"], "_size", read_once=True)
+    return normed.withColumn("value", F.col("tfidf") / F.col("norm")).drop("norm", "_size")

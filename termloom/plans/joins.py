@@ -107,12 +107,13 @@ def join(
 
 
 def join_by_frequency(
-    rows: DataFrame, side: Measured, keys: Sequence[str], frequency: str
+    rows: DataFrame, side: Measured, keys: Sequence[str], frequency: str, read_once: bool = False
 ) -> DataFrame:
     """An inner ``join`` for a ``side`` whose column ``frequency`` bounds each key's ``rows``.
 
     When it is too large to broadcast, its commonest keys still are. They account for most rows,
     so only the rows of rare keys are shuffled, and just once: the result is cheap to read again.
+    If it will be ``read_once``, those rows are not stored.
     """
     if side.small:
         return join(rows, side, keys)
@@ -120,7 +121,7 @@ def join_by_frequency(
     common = measure(side.rows.where(is_common))
     # No rare key can be hot: each of the many common ones is more frequent.
     rare = _hash_join(join(rows, common, keys, "anti"), side.where(~is_common), keys)
-    return join(rows, common, keys).unionByName(stage(rare, compact=True))
+    return join(rows, common, keys).unionByName(rare if read_once else stage(rare, compact=True))
 
 
 def _hash_join(rows: DataFrame, side: Measured, keys: Sequence[str]) -> DataFrame:

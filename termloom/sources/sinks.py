@@ -9,6 +9,7 @@ from termloom.filesystem import SharedPath
 from termloom.functions import records
 from termloom.plans.ordering import place_in_partition
 from termloom.plans.partitioning import sort_stored
+from termloom.plans.scratch import COMPACT_OPTIONS
 
 REJECTED = "_rejected"
 QUARANTINE = "_quarantine"
@@ -29,10 +30,13 @@ class OutputFolder:
         self._spark = spark
         self.path = str(path)
 
-    def write_table(self, rows: DataFrame, subfolder: str = "") -> DataFrame:
-        """Write ``rows`` as Parquet and return them as read from there."""
+    def write_table(self, rows: DataFrame, subfolder: str = "", compact: bool = False) -> DataFrame:
+        """Write ``rows`` as Parquet and return them as read from there.
+
+        ``compact`` spends more time on compression, which pays for tables as long as the index.
+        """
         path = f"{self.path}/{subfolder}"
-        rows.write.mode("append").parquet(path)
+        rows.write.options(**(COMPACT_OPTIONS if compact else {})).mode("append").parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def set_aside(self, rows: DataFrame, subfolder: str) -> None:

@@ -205,3 +205,18 @@ def test_a_batch_swaps_versions_without_shuffling_their_terms(spark, tmp_path, m
     assert plans and not any("hashpartitioning" in plan for plan in plans)
     expected = [("new", "b", 1), *(row for row in COUNTS if row[1] != "b")]
     assert_same_rows(rows_of(index.read().counts), expected)
+
+
+def test_long_documents_meet_their_norms_in_place(spark, shuffled_joins):
+    rows = [("long", f"w{n}", 2.0) for n in range(16)] + [(f"d{n}", "x", 3.0) for n in range(9)]
+    postings = spark.createDataFrame(rows, ["doc_id", "term", "tfidf"])
+    with temporary_settings(spark, {BROADCAST_SETTING: 100}):
+        found = rows_of(indexing.unit_vectors(postings))
+    assert_same_rows(found, [(*row, 0.25 if row[0] == "long" else 1.0) for row in rows])
+    assert not shuffled_joins
+
+
+def test_the_matrix_is_stored_compactly(corpus_of, tmp_path):
+    matrix = jobs.store_document_vectors(corpus_of(DOCUMENTS), tmp_path / "out")
+    assert matrix.count() == len(COUNTS)
+    assert all(file.endswith(".zstd.parquet") for file in matrix.inputFiles())
